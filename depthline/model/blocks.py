@@ -1,0 +1,133 @@
+"""One block of a model's training rows, and its share of each boosting pass."""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from depthline.config import ModelConfig
+from depthline.model.classifier import pack_arrays, starting_margins, unpack_arrays
+from depthline.model.trees import (
+    find_leaves,
+    grow,
+    leaf_score,
+    leaf_value,
+    margin_function,
+    reachable_leaves,
+    side_totals,
+    softmax,
+)
+from depthline.schema import CLASSES
+
+N_CLASSES = len(CLASSES)
+
+
+@dataclass
+class Block:
+    """A random share of one model's training rows, with the trees as far as they have come.
+
+    Attributes:
+        bins: The binned inputs, one row per bar.
+        labels: Each row's class, counted from 0.
+        class_weights: The weight of each class; 0 for one that the model never sees.
+        margins: Per class and row, the sum over all finished trees.
+        splits: Per class and round, the trees whose splits are known.
+        sums: Gradient and hessian per leaf over all blocks, for the finished ones among those.
+    """
+
+    bins: np.ndarray
+    labels: np.ndarray
+    class_weights: np.ndarray
+    margins: np.ndarray
+    splits: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def start(
+        cls, bins: np.ndarray, labels: np.ndarray, class_weights: np.ndarray, config: ModelConfig
+    ) -> "Block":
+        """A block before the first round."""
+        return cls(
+            bins,
+            labels.astype(np.uint8),
+            class_weights,
+            margins=np.repeat(starting_margins(class_weights > 0), len(labels), axis=1),
+            splits=np.empty((N_CLASSES, 0, config.max_leaves - 1, 3), np.int16),
+            sums=np.empty((2, N_CLASSES, 0, config.max_leaves)),
+        )
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> "Block":
+        """The inverse of `pack`."""
+        return cls(**unpack_arrays(packed))
+
+    def pack(self) -> bytes:
+        """The block as the value of a binary column."""
+        return pack_arrays(vars(self))
+
+    def report(self, is_own_round: list[bool], config: ModelConfig) -> np.ndarray:
+        """This block's leaf sums for the unfinished trees, then its splits for the next rounds.
+
+        Rounds are taken in order, each on margins moved by this block's own estimate of the ones
+        before. Rounds that other blocks grow are left at zero, so reports simply add up.
+        """
+        margins = self.margins.copy()
+        weight = self.class_weights[self.labels]
+        weighted_truth = (self.labels == np.arange(N_CLASSES)[:, None]) * weight
+
+        def derivatives() -> tuple[np.ndarray, np.ndarray]:
+            chance = softmax(margins)
+            weighted = chance * weight
+            return weighted - weighted_truth, weighted * (1 - chance) * (N_CLASSES / (N_CLASSES - 1))
+
+        def step(leaves: np.ndarray, *per_row: np.ndarray) -> np.ndarray:
+            slots = leaves + np.arange(N_CLASSES)[:, None] * config.max_leaves
+            n_slots = N_CLASSES * config.max_leaves
+            sums = np.array([np.bincount(slots.ravel(), d.ravel(), n_slots) for d in per_row])
+            margins[:] += leaf_value(*sums, config).take(slots)
+            return sums.reshape(2, N_CLASSES, -1)
+
+        leaves = self._leaves(self.splits[:, self.sums.shape[2] :])
+        sums = np.empty((2, N_CLASSES, leaves.shape[1], config.max_leaves))
+        for r in range(leaves.shape[1]):
+            sums[:, :, r] = step(leaves[:, r], *derivatives())
+
+        grown = np.zeros((N_CLASSES, len(is_own_round), config.max_leaves - 1, 3), np.int16)
+        for r in np.flatnonzero(is_own_round):
+            gradient, hessian = derivatives()
+            grown[:, r] = grow(self.bins, gradient, hessian, config)
+            step(self._leaves(grown[:, [r]])[:, 0], gradient, hessian)
+        return np.concatenate([sums.ravel(), grown.ravel()])
+
+    def absorb(self, total: np.ndarray, config: ModelConfig) -> None:
+        """Take in the sum of all blocks' reports: finish the measured trees, note the new ones."""
+        measured = self.splits[:, self.sums.shape[2] :]
+        shape = (2, N_CLASSES, measured.shape[1], config.max_leaves)
+        sums, grown = np.split(total, [np.prod(shape)])
+        sums, grown = sums.reshape(shape), grown.reshape(N_CLASSES, -1, config.max_leaves - 1, 3)
+        added = margin_function(measured, leaf_value(*sums, config), self.bins.shape[1])
+        self.margins += added(self.bins)
+        self.sums = np.concatenate([self.sums, sums], axis=2)
+        self.splits = np.concatenate([self.splits, grown.astype(np.int16)], axis=1)
+
+    def forget_finished(self) -> None:
+        """Drop the finished trees, which only one block of a model has to keep."""
+        self.splits, self.sums = self.splits[:, self.sums.shape[2] :], self.sums[:, :, :0]
+
+    def finished_trees(self, config: ModelConfig) -> dict[str, np.ndarray]:
+        """Splits, leaf values and split gains, once every tree is finished."""
+        splits = self.splits.reshape(-1, *self.splits.shape[2:])
+        sides = [side_totals(splits, sums.reshape(-1, config.max_leaves)) for sums in self.sums]
+        below, above = np.swapaxes(sides, 0, 1)
+        apart = leaf_score(*below, config) + leaf_score(*above, config)
+        gains = np.maximum(apart - leaf_score(*(below + above), config), 0) / 2
+        return {
+            "splits": self.splits,
+            "values": leaf_value(*self.sums, config),
+            "gains": gains.reshape(self.splits.shape[:3]),
+        }
+
+    def _leaves(self, splits: np.ndarray) -> np.ndarray:
+        """The leaf of each row per class and round."""
+        reachable = reachable_leaves(splits.reshape(-1, *splits.shape[2:]), self.bins.shape[1])
+        by_tree = np.ascontiguousarray(find_leaves(self.bins, reachable).T)
+        return by_tree.reshape(*splits.shape[:2], len(self.bins))

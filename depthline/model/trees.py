@@ -1,0 +1,175 @@
+"""Decision trees on binned inputs, as plain arrays: what one task does with one block of rows.
+
+A tree starts as leaf 0. Its s-th split, `(leaf, input, bin)`, moves the rows of that leaf whose
+input lies above that bin to the new leaf s + 1. Several trees are an array of shape
+`(trees, splits, 3)`; a tree with fewer splits is padded with splits above the last bin.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+
+from depthline.config import ModelConfig
+
+LAST_BIN = 255
+NO_SPLIT = (0, 0, LAST_BIN)
+
+# Rows times trees that are scored at once, chosen to stay in the processor's cache.
+SLAB_CELLS = 65_536
+
+
+def to_bins(inputs: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    """Replace each value by the number of its column's edges below it."""
+    columns = [np.searchsorted(cuts, values) for cuts, values in zip(edges, inputs.T)]
+    return np.column_stack(columns).astype(np.uint8)
+
+
+def softmax(margins: np.ndarray) -> np.ndarray:
+    """Class probabilities from margins of shape `(classes, rows)`."""
+    odds = np.exp(margins - margins.max(axis=0))
+    return odds / odds.sum(axis=0)
+
+
+def side_totals(splits: np.ndarray, per_leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of a per-leaf quantity over the leaves below and the leaves above every split."""
+    merged, trees = per_leaf.copy(), np.arange(len(splits))
+    below = np.empty_like(merged[:, 1:])
+    for s in reversed(range(splits.shape[1])):
+        leaf = splits[:, s, 0]
+        below[:, s] = merged[trees, leaf]
+        merged[trees, leaf] += merged[:, s + 1]
+    return below, merged[:, 1:]
+
+
+def reachable_leaves(splits: np.ndarray, n_inputs: int) -> np.ndarray:
+    """Per input, bin and tree: the leaves that a row with that bin can reach, as a bit mask.
+
+    With these, finding leaves is one lookup per input for all trees at once, with no walk down
+    any tree (after Lucchese et al., "QuickScorer", SIGIR 2015).
+    """
+    n_trees, n_splits, _ = splits.shape
+    kind = np.uint32 if n_splits < 32 else np.uint64
+    bits = np.tile(kind(1) << np.arange(n_splits + 1, dtype=kind), (n_trees, 1))
+    below, above = side_totals(splits, bits)
+    at_split = (splits[..., 1], splits[..., 2], np.arange(n_trees)[:, None])
+    shut_upward, shut_downward = np.zeros((2, n_inputs, LAST_BIN + 1, n_trees), kind)
+    np.bitwise_or.at(shut_upward, at_split, below)
+    np.bitwise_or.at(shut_downward, at_split, above)
+    for k in range(LAST_BIN):
+        shut_upward[:, k + 1] |= shut_upward[:, k]
+        shut_downward[:, -k - 2] |= shut_downward[:, -k - 1]
+    shut_downward[:, 1:] |= shut_upward[:, :-1]
+    return ~shut_downward & bits.sum(axis=1, dtype=kind)
+
+
+def find_leaves(bins: np.ndarray, reachable: np.ndarray) -> np.ndarray:
+    """The leaf of every row in every tree, of shape `(rows, trees)`."""
+    left = reachable[0][bins[:, 0]]
+    for masks, column in zip(reachable[1:], bins.T[1:]):
+        left &= masks[column]
+    return np.bitwise_count(left - 1)
+
+
+def margin_function(
+    splits: np.ndarray, values: np.ndarray, n_inputs: int
+) -> Callable[[np.ndarray], np.ndarray]:
+    """For trees laid out as `(classes, rounds)`: a function from bins to summed leaf values."""
+    n_classes, n_rounds, n_leaves = values.shape
+    reachable = reachable_leaves(splits.reshape(-1, n_leaves - 1, 3), n_inputs)
+    first_leaf, flat_values = np.arange(n_classes * n_rounds) * n_leaves, values.ravel()
+    slab = max(1, SLAB_CELLS // max(1, len(first_leaf)))
+
+    def margins(bins: np.ndarray) -> np.ndarray:
+        total = np.empty((n_classes, len(bins)))
+        for start in range(0, len(bins), slab):
+            leaves = find_leaves(bins[start : start + slab], reachable) + first_leaf
+            reached = flat_values.take(leaves).reshape(len(leaves), n_classes, n_rounds)
+            total[:, start : start + slab] = reached.sum(axis=2).T
+        return total
+
+    return margins
+
+
+def grow(
+    bins: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, config: ModelConfig
+) -> np.ndarray:
+    """One tree per class, from gradients and hessians of shape `(classes, rows)`.
+
+    All nodes of a level are searched together. A split ranks by the weakest gain on its path
+    from the root, and each tree keeps the best ranked, as growing leaf by leaf would.
+    """
+    n_trees, n_rows = gradient.shape
+    n_splits, n_bins = config.max_leaves - 1, int(bins.max()) + 1
+    cells = bins + np.arange(bins.shape[1]) * n_bins
+    depth = min(config.max_depth, n_splits) if config.max_depth > 0 else n_splits
+
+    # A member is one row in one tree. A node is (tree, path from the root, rank).
+    member = np.arange(n_trees * n_rows)
+    node_of = member // n_rows
+    nodes = [(tree, (), np.inf) for tree in range(n_trees)]
+    kept = [[] for _ in range(n_trees)]
+
+    def running_sums(members: np.ndarray, group: np.ndarray, n_groups: int) -> np.ndarray:
+        width = bins.shape[1] * n_bins
+        index = (cells[members % n_rows] + (group * width)[:, None]).ravel()
+        weights = [np.repeat(w.ravel()[members], bins.shape[1]) for w in (gradient, hessian)]
+        counts = [np.bincount(index, w, n_groups * width) for w in (*weights, None)]
+        return np.reshape(counts, (3, n_groups, -1, n_bins)).cumsum(axis=3)
+
+    sums = running_sums(member, node_of, n_trees)
+    for level in range(depth):
+        gain, column, cut = _best_splits(sums, config)
+        for i, (tree, path, rank) in enumerate(nodes):
+            if gain[i] > 0:
+                kept[tree].append((-min(rank, gain[i]), level, path, i, column[i], cut[i]))
+        kept = [sorted(candidates)[:n_splits] for candidates in kept]
+        parents = np.array([c[3] for candidates in kept for c in candidates if c[1] == level], int)
+        if level + 1 == depth or not len(parents):
+            break
+
+        # Only the smaller child is counted; the larger one is its parent minus that.
+        slot_of = np.full(len(nodes), -1)
+        slot_of[parents] = np.arange(len(parents))
+        goes_on = slot_of[node_of] >= 0
+        member, node_of = member[goes_on], node_of[goes_on]
+        upper_is_small = 2 * sums[2, np.arange(len(nodes)), column, cut] > sums[2, :, 0, -1]
+        is_upper = bins[member % n_rows, column[node_of]] > cut[node_of]
+        in_small, slot = is_upper == upper_is_small[node_of], slot_of[node_of]
+        small = running_sums(member[in_small], slot[in_small], len(parents))
+        sums = np.concatenate([small, sums[:, parents] - small], axis=1)
+        node_of = np.where(in_small, slot, slot + len(parents))
+        nodes = [
+            (nodes[i][0], (*nodes[i][1], upper_is_small[i] == is_small), min(nodes[i][2], gain[i]))
+            for is_small in (True, False)
+            for i in parents
+        ]
+
+    splits = np.full((n_trees, n_splits, 3), NO_SPLIT)
+    for tree, candidates in enumerate(kept):
+        leaf_at = {(): 0}
+        for s, (_, _, path, _, split_column, split_cut) in enumerate(candidates):
+            splits[tree, s] = leaf_at[path], split_column, split_cut
+            leaf_at[*path, False], leaf_at[*path, True] = leaf_at[path], s + 1
+    return splits
+
+
+def leaf_score(gradient: np.ndarray, hessian: np.ndarray, config: ModelConfig) -> np.ndarray:
+    """Twice the loss that the best value for a leaf with these sums would remove."""
+    return gradient * gradient / (hessian + config.l2_penalty)
+
+
+def leaf_value(gradient: np.ndarray, hessian: np.ndarray, config: ModelConfig) -> np.ndarray:
+    """The shrunken Newton step for a leaf with these sums."""
+    return -config.learning_rate * gradient / (hessian + config.l2_penalty)
+
+
+def _best_splits(sums: np.ndarray, config: ModelConfig) -> tuple[np.ndarray, ...]:
+    """Gain, input and bin of each node's best split, from running sums over the bins."""
+    total = sums[:, :, :1, -1:]
+    rest = total - sums
+    score = leaf_score(*sums[:2], config) + leaf_score(*rest[:2], config)
+    score *= np.minimum(sums[2], rest[2]) >= config.min_leaf_rows
+    score = score.reshape(len(score), -1)
+    best = score.argmax(axis=1)
+    gain = score[np.arange(len(best)), best] - leaf_score(*total[:2], config).ravel()
+    return gain, *np.divmod(best, sums.shape[3])
