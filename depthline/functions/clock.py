@@ -1,39 +1,39 @@
-"""UTC calendar arithmetic on epoch microseconds, independent of the session's time zone."""
+"""UTC calendar arithmetic on epoch microseconds, independent of the session's time zone.
+
+Times are given as column names or SQL expressions.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from depthline.functions.numeric import floor_div
-
 SECOND_MICROS = 1_000_000
 MINUTE_MICROS = 60 * SECOND_MICROS
 HOUR_MICROS = 60 * MINUTE_MICROS
 DAY_MICROS = 24 * HOUR_MICROS
 
 
-def period_index(time: Column | str, length: int) -> Column:
+def period_index(time: str, length: int) -> Column:
     """Number of the period of `length` microseconds that holds `time`, counted from the epoch."""
-    return floor_div(F.unix_micros(time), length)
+    return F.expr(f"{_floored(time, length)} div {length}")
 
 
-def period_start(time: Column | str, length: int, origin: Column | int = 0) -> Column:
+def period_start(time: str, length: int, origin: str = "0") -> Column:
     """Start of the period that holds `time`, on a grid through `origin` (epoch microseconds)."""
-    micros = F.unix_micros(time)
-    return F.timestamp_micros(micros - F.pmod(micros - origin, F.lit(length)))
+    return F.expr(f"timestamp_micros({_floored(time, length, origin)})")
 
 
-def utc_day(time: Column | str) -> Column:
+def utc_day(time: str) -> Column:
     """The UTC date of an instant."""
-    return F.date_from_unix_date(period_index(time, DAY_MICROS).cast("int"))
+    return F.expr(f"date_from_unix_date(int({_floored(time, DAY_MICROS)} div {DAY_MICROS}))")
 
 
-def day_label(time: Column | str) -> Column:
+def day_label(time: str) -> Column:
     """The UTC date as a chart label, like "Jan 05"."""
     day = utc_day(time)
     return F.concat(F.monthname(day), F.lit(" "), _padded(F.dayofmonth(day), 2))
 
 
-def iso_time(time: Column | str) -> Column:
+def iso_time(time: str) -> Column:
     """An instant written like 2024-01-31T09:05:00+00:00, with a fraction only if it has one."""
     hour = F.pmod(period_index(time, HOUR_MICROS), F.lit(24))
     minute = F.pmod(period_index(time, MINUTE_MICROS), F.lit(60))
@@ -48,5 +48,9 @@ def iso_time(time: Column | str) -> Column:
     )
 
 
+def _floored(time: str, length: int, origin: str = "0") -> str:
+    return f"(unix_micros({time}) - pmod(unix_micros({time}) - {origin}, {length}))"
+
+
 def _padded(number: Column, digits: int) -> Column:
     return F.lpad(number.cast("string"), digits, "0")

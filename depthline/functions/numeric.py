@@ -1,14 +1,21 @@
 """Arithmetic with one kind of missing value: NaN, infinity and division by zero are all null."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BPS_PER_UNIT = 10_000.0
 
 
+def quoted(name: str) -> str:
+    """A column name for use in SQL, even if it holds dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_named(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.expr(quoted(name))
 
 
 def finite(value: Column) -> Column:
@@ -16,15 +23,16 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def finite_double(name: str) -> Column:
-    """The named column widened to double, with NaN and infinity as null."""
-    return finite(F.col(name).cast("double"))
+@cache
+def finite_column(name: str, kind: str = "double") -> Column:
+    """The named column as a float or double, with NaN and infinity as null."""
+    return finite(column_named(name).cast(kind))
 
 
 def null_non_finite(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinity into null in every float and double column."""
-    floating = [name for name, kind in rows.dtypes if kind in ("float", "double")]
-    return rows.withColumns({name: finite(column_named(name)) for name in floating})
+    floating = [(name, kind) for name, kind in rows.dtypes if kind in ("float", "double")]
+    return rows.withColumns({name: finite_column(name, kind) for name, kind in floating})
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -14,8 +14,8 @@ from depthline.sources.snapshots import load_bars
 from depthline.sources.tables import PartitionedTable
 from depthline.sources.workspace import write_table
 
-# At this size a KLL sketch is off by under 0.02% in rank, however many are merged into it.
-SKETCH_SIZE = 16_384
+# At this size a KLL sketch is off by under 0.04% in rank, however many are merged into it.
+SKETCH_SIZE = 8192
 
 
 def study_imbalance(spark: SparkSession, features_path: str) -> DataFrame:
@@ -25,7 +25,7 @@ def study_imbalance(spark: SparkSession, features_path: str) -> DataFrame:
 
 def export_panels(spark: SparkSession, features_path: str, output_path: str) -> DataFrame:
     """Write the table behind the four market-regime charts, and read it back."""
-    storage.require_separate(spark, features_path, output_path)
+    storage.require_separate(spark, [features_path], output_path)
     return write_table(regime_panels(load_bars(spark, features_path)), output_path).rows
 
 

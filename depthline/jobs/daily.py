@@ -32,6 +32,7 @@ from depthline.sources.workspace import scratch_scope, stage, write_table
 log = logging.getLogger(__name__)
 
 SHARD = "shard"
+DEFAULT_SHARDS = 4
 MAX_CHUNK_BARS = 100_000
 CHANGE_KINDS = ("inserted", "updated", "deleted")
 
@@ -44,7 +45,7 @@ class DailyFeatureTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, config: FeatureConfig, n_shards: int = 4
+        self, spark: SparkSession, path: str, config: FeatureConfig, n_shards: int = DEFAULT_SHARDS
     ) -> None:
         self.spark, self.path, self.config, self.n_shards = spark, str(path), config, n_shards
         self._table = PartitionedTable(spark, self.path, (DAY, SHARD), config.output_compression)
@@ -163,7 +164,7 @@ class DailyFeatureTable:
         return stage_observed(snapshots, observed_bars(valid, self._grid.step)).rows
 
     def _chunks(self, observed: DataFrame) -> DataFrame:
-        chunk_start = F.timestamp_micros(F.col(CHUNK) * self._grid.span)
+        chunk_start = f"timestamp_micros({CHUNK} * {self._grid.span})"
         return grid_chunks(observed, self._grid).withColumn(DAY, utc_day(chunk_start))
 
     def _placed(self, bars: DataFrame) -> DataFrame:

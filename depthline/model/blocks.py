@@ -129,5 +129,7 @@ class Block:
     def _leaves(self, splits: np.ndarray) -> np.ndarray:
         """The leaf of each row per class and round."""
         reachable = reachable_leaves(splits.reshape(-1, *splits.shape[2:]), self.bins.shape[1])
-        by_tree = np.ascontiguousarray(find_leaves(self.bins, reachable).T)
+        by_tree = np.empty((reachable.shape[2], len(self.bins)), np.uint8)
+        for rows, leaves in find_leaves(self.bins, reachable):
+            by_tree[:, rows] = leaves.T
         return by_tree.reshape(*splits.shape[:2], len(self.bins))

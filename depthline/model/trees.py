@@ -5,7 +5,8 @@ input lies above that bin to the new leaf s + 1. Several trees are an array of s
 `(trees, splits, 3)`; a tree with fewer splits is padded with splits above the last bin.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -55,19 +56,20 @@ def reachable_leaves(splits: np.ndarray, n_inputs: int) -> np.ndarray:
     shut_upward, shut_downward = np.zeros((2, n_inputs, LAST_BIN + 1, n_trees), kind)
     np.bitwise_or.at(shut_upward, at_split, below)
     np.bitwise_or.at(shut_downward, at_split, above)
-    for k in range(LAST_BIN):
-        shut_upward[:, k + 1] |= shut_upward[:, k]
-        shut_downward[:, -k - 2] |= shut_downward[:, -k - 1]
-    shut_downward[:, 1:] |= shut_upward[:, :-1]
-    return ~shut_downward & bits.sum(axis=1, dtype=kind)
+    shut = np.bitwise_or.accumulate(shut_downward[:, ::-1], axis=1, dtype=kind)[:, ::-1]
+    shut[:, 1:] |= np.bitwise_or.accumulate(shut_upward[:, :-1], axis=1, dtype=kind)
+    return np.ascontiguousarray(~shut & bits.sum(axis=1, dtype=kind))
 
 
-def find_leaves(bins: np.ndarray, reachable: np.ndarray) -> np.ndarray:
-    """The leaf of every row in every tree, of shape `(rows, trees)`."""
-    left = reachable[0][bins[:, 0]]
-    for masks, column in zip(reachable[1:], bins.T[1:]):
-        left &= masks[column]
-    return np.bitwise_count(left - 1)
+def find_leaves(bins: np.ndarray, reachable: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Slab by slab: a range of rows, and the leaf of each of those rows in every tree."""
+    slab = max(1, SLAB_CELLS // max(1, reachable.shape[2]))
+    for start in range(0, len(bins), slab):
+        rows = slice(start, start + slab)
+        left = reachable[0].take(bins[rows, 0], axis=0)
+        for masks, column in zip(reachable[1:], bins[rows].T[1:]):
+            left &= masks.take(column, axis=0)
+        yield rows, np.bitwise_count(left - 1)
 
 
 def margin_function(
@@ -77,19 +79,29 @@ def margin_function(
     n_classes, n_rounds, n_leaves = values.shape
     reachable = reachable_leaves(splits.reshape(-1, n_leaves - 1, 3), n_inputs)
     first_leaf, flat_values = np.arange(n_classes * n_rounds) * n_leaves, values.ravel()
-    slab = max(1, SLAB_CELLS // max(1, len(first_leaf)))
 
     def margins(bins: np.ndarray) -> np.ndarray:
         total = np.empty((n_classes, len(bins)))
-        for start in range(0, len(bins), slab):
-            leaves = find_leaves(bins[start : start + slab], reachable) + first_leaf
-            reached = flat_values.take(leaves).reshape(len(leaves), n_classes, n_rounds)
-            total[:, start : start + slab] = reached.sum(axis=2).T
+        for rows, leaves in find_leaves(bins, reachable):
+            reached = flat_values.take(leaves + first_leaf)
+            total[:, rows] = reached.reshape(len(leaves), n_classes, n_rounds).sum(axis=2).T
         return total
 
     return margins
 
 
+class _Split(NamedTuple):
+    """A split that a tree may keep. Sorting puts the best first, and parents before children."""
+
+    weakness: float
+    level: int
+    path: tuple[bool, ...]
+    tree: int
+    node: int
+    input: int
+    bin: int
+
+
 def grow(
     bins: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, config: ModelConfig
 ) -> np.ndarray:
@@ -98,59 +110,50 @@ def grow(
     All nodes of a level are searched together. A split ranks by the weakest gain on its path
     from the root, and each tree keeps the best ranked, as growing leaf by leaf would.
     """
-    n_trees, n_rows = gradient.shape
+    (n_trees, n_rows), n_inputs = gradient.shape, bins.shape[1]
     n_splits, n_bins = config.max_leaves - 1, int(bins.max()) + 1
-    cells = bins + np.arange(bins.shape[1]) * n_bins
     depth = min(config.max_depth, n_splits) if config.max_depth > 0 else n_splits
-
-    # A member is one row in one tree. A node is (tree, path from the root, rank).
-    member = np.arange(n_trees * n_rows)
-    node_of = member // n_rows
-    nodes = [(tree, (), np.inf) for tree in range(n_trees)]
-    kept = [[] for _ in range(n_trees)]
-
-    def running_sums(members: np.ndarray, group: np.ndarray, n_groups: int) -> np.ndarray:
-        width = bins.shape[1] * n_bins
-        index = (cells[members % n_rows] + (group * width)[:, None]).ravel()
-        weights = [np.repeat(w.ravel()[members], bins.shape[1]) for w in (gradient, hessian)]
-        counts = [np.bincount(index, w, n_groups * width) for w in (*weights, None)]
-        return np.reshape(counts, (3, n_groups, -1, n_bins)).cumsum(axis=3)
-
-    sums = running_sums(member, node_of, n_trees)
+    cells = bins + np.arange(n_inputs) * n_bins
+
+    # A member is one row in one tree. Members of finished leaves all point past the last node.
+    row_of, node_of = np.tile(np.arange(n_rows), n_trees), np.repeat(np.arange(n_trees), n_rows)
+
+    def running_sums(members: np.ndarray, n_nodes: int) -> np.ndarray:
+        """Gradient, hessian and rows of each node, per input, up to each bin."""
+        index = cells.take(row_of[members], axis=0)
+        index += (node_of[members] * n_inputs * n_bins)[:, None]
+        weights = [np.repeat(w.take(members), n_inputs) for w in (gradient, hessian)] + [None]
+        sums = [np.bincount(index.ravel(), w, n_nodes * n_inputs * n_bins) for w in weights]
+        return np.reshape(sums, (3, n_nodes, n_inputs, n_bins)).cumsum(axis=3)
+
+    sums = running_sums(np.arange(len(row_of)), n_trees)
+    nodes = [(-np.inf, (), tree) for tree in range(n_trees)]
+    kept: list[list[_Split]] = [[] for _ in range(n_trees)]
     for level in range(depth):
-        gain, column, cut = _best_splits(sums, config)
-        for i, (tree, path, rank) in enumerate(nodes):
-            if gain[i] > 0:
-                kept[tree].append((-min(rank, gain[i]), level, path, i, column[i], cut[i]))
-        kept = [sorted(candidates)[:n_splits] for candidates in kept]
-        parents = np.array([c[3] for candidates in kept for c in candidates if c[1] == level], int)
-        if level + 1 == depth or not len(parents):
+        gains, inputs, cuts = _best_splits(sums, config)
+        for node in np.flatnonzero(gains > 0):
+            weakness, path, tree = nodes[node]
+            weakness = max(weakness, -gains[node].item())
+            kept[tree].append(_Split(weakness, level, path, tree, node, inputs[node], cuts[node]))
+        kept = [sorted(splits)[:n_splits] for splits in kept]
+        made = [split for splits in kept for split in splits if split.level == level]
+        if level + 1 == depth or not made:
             break
 
-        # Only the smaller child is counted; the larger one is its parent minus that.
-        slot_of = np.full(len(nodes), -1)
-        slot_of[parents] = np.arange(len(parents))
-        goes_on = slot_of[node_of] >= 0
-        member, node_of = member[goes_on], node_of[goes_on]
-        upper_is_small = 2 * sums[2, np.arange(len(nodes)), column, cut] > sums[2, :, 0, -1]
-        is_upper = bins[member % n_rows, column[node_of]] > cut[node_of]
-        in_small, slot = is_upper == upper_is_small[node_of], slot_of[node_of]
-        small = running_sums(member[in_small], slot[in_small], len(parents))
+        # The smaller children come first and are counted; the larger are their parents' rest.
+        parents, slots = np.array([split.node for split in made]), np.arange(len(made))
+        n_lower = sums[2, parents, inputs[parents], cuts[parents]]
+        upper_is_small = 2 * n_lower > sums[2, parents, 0, -1]
+        child = np.full(2 * len(nodes) + 2, 2 * len(made))
+        child[2 * parents + upper_is_small] = slots
+        child[2 * parents + ~upper_is_small] = slots + len(made)
+        own_bin = bins.take(row_of * n_inputs + inputs.take(node_of, mode="clip"))
+        node_of = child.take(2 * node_of + (own_bin > cuts.take(node_of, mode="clip")))
+        small = running_sums(np.flatnonzero(node_of < len(made)), len(made))
         sums = np.concatenate([small, sums[:, parents] - small], axis=1)
-        node_of = np.where(in_small, slot, slot + len(parents))
-        nodes = [
-            (nodes[i][0], (*nodes[i][1], upper_is_small[i] == is_small), min(nodes[i][2], gain[i]))
-            for is_small in (True, False)
-            for i in parents
-        ]
-
-    splits = np.full((n_trees, n_splits, 3), NO_SPLIT)
-    for tree, candidates in enumerate(kept):
-        leaf_at = {(): 0}
-        for s, (_, _, path, _, split_column, split_cut) in enumerate(candidates):
-            splits[tree, s] = leaf_at[path], split_column, split_cut
-            leaf_at[*path, False], leaf_at[*path, True] = leaf_at[path], s + 1
-    return splits
+        sides = zip(made + made, [*upper_is_small.tolist(), *(~upper_is_small).tolist()])
+        nodes = [(split.weakness, (*split.path, is_upper), split.tree) for split, is_upper in sides]
+    return np.array([_numbered(splits, n_splits) for splits in kept])
 
 
 def leaf_score(gradient: np.ndarray, hessian: np.ndarray, config: ModelConfig) -> np.ndarray:
@@ -163,6 +166,15 @@ def leaf_value(gradient: np.ndarray, hessian: np.ndarray, config: ModelConfig) -
     return -config.learning_rate * gradient / (hessian + config.l2_penalty)
 
 
+def _numbered(splits: list[_Split], length: int) -> list[tuple[int, int, int]]:
+    """A tree's splits with their leaves numbered, padded to `length`."""
+    leaf_at = {(): 0}
+    for new_leaf, split in enumerate(splits, 1):
+        leaf_at[*split.path, False], leaf_at[*split.path, True] = leaf_at[split.path], new_leaf
+    numbered = [(leaf_at[split.path], split.input, split.bin) for split in splits]
+    return numbered + [NO_SPLIT] * (length - len(splits))
+
+
 def _best_splits(sums: np.ndarray, config: ModelConfig) -> tuple[np.ndarray, ...]:
     """Gain, input and bin of each node's best split, from running sums over the bins."""
     total = sums[:, :, :1, -1:]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthline.functions.book import best_quotes, is_valid_book
-from depthline.functions.numeric import column_named, finite_double, null_non_finite
+from depthline.functions.numeric import column_named, finite_column, null_non_finite
 from depthline.operators.checks import require_columns
 from depthline.operators.series import CHUNK, even_cuts, number_rows, with_chunks
 from depthline.schema import BAR_COLUMNS, BAR_KEY, QUOTE_COLUMNS, SEQ, TIME
@@ -48,8 +48,8 @@ def valid_versions(quoted: DataFrame) -> DataFrame:
 
 def valid_snapshots(snapshots: DataFrame, precision: str = "float") -> DataFrame:
     """The `valid_versions` of raw snapshots: all their columns, and their best quotes."""
-    quoted = require_columns(snapshots).withColumns(best_quotes(precision))
-    return null_non_finite(valid_versions(quoted))
+    raw = null_non_finite(require_columns(snapshots))
+    return valid_versions(raw.withColumns(best_quotes(precision)))
 
 
 def ranked_versions(snapshots: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def ranked_versions(snapshots: DataFrame) -> DataFrame:
 def tidy_bars(bars: DataFrame, *other_columns: str) -> DataFrame:
     """Key and features of each bar, in double with NaN and infinity as null."""
     require_columns(bars, (*BAR_KEY, *BAR_COLUMNS))
-    features = [finite_double(name).alias(name) for name in BAR_COLUMNS]
+    features = [finite_column(name).alias(name) for name in BAR_COLUMNS]
     return bars.select(*BAR_KEY, *features, *other_columns)
 
 

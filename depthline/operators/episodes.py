@@ -35,19 +35,19 @@ def runs(bars: DataFrame, state: str, measures: Mapping[str, Measure]) -> DataFr
         )
     )
 
-    in_series = Window.partitionBy(SYMBOL).orderBy("start_time")
-    starts_anew = (F.col("_run") > 1) | _changes(state, in_series)
-    joined_up = (
-        _number_runs(pieces.where("_at_edge"), starts_anew, in_series)
-        .groupBy(SYMBOL, "_run", state)
+    # An instrument's edge pieces meet in one lane; the others stay in the lane of their day.
+    lanes = pieces.withColumn("_lane", F.when(~F.col("_at_edge"), F.col(DAY)))
+    in_lane = Window.partitionBy(SYMBOL, "_lane").orderBy("start_time")
+    starts_anew = (F.col("_run") > 1) | _changes(state, in_lane)
+    return (
+        _number_runs(lanes, starts_anew, in_lane)
+        .groupBy(SYMBOL, "_lane", "_run", state)
         .agg(
-            F.max("_is_last").alias("is_open"),
             *(combine(F.col(name)).alias(name) for name, (_, combine) in measures.items()),
+            F.max(F.col("_at_edge") & F.col("_is_last")).alias("is_open"),
         )
+        .drop("_lane", "_run")
     )
-    inside_a_day = pieces.where(~F.col("_at_edge")).withColumn("is_open", F.lit(False))
-    columns = [SYMBOL, state, *measures, "is_open"]
-    return inside_a_day.select(*columns).unionByName(joined_up.select(*columns))
 
 
 def _changes(state: str, order: WindowSpec) -> Column:

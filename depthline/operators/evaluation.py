@@ -18,74 +18,67 @@ from depthline.schema import BAR_KEY, BEARISH, BULLISH, CLASS_NAMES, CLASSES, DI
 PRECISION_FLOOR = 0.5
 
 METRICS = ("precision", "recall", "f1")
+ENTRY_TYPE = "struct<entry string, precision double, recall double, f1 double, support long>"
 
 
 def confusion_cells(judged: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per key whose `cells[i][j]` counts the i-th class predicted as the j-th."""
-
-    def count(target: int, prediction: int) -> Column:
-        return F.count_if((F.col("target") == target) & (F.col("prediction") == prediction))
-
-    cells = F.array(*(F.array(*(count(t, p) for p in CLASSES)) for t in CLASSES))
-    return judged.groupBy(*keys).agg(cells.alias("cells"))
+    rows = [
+        F.array(*(F.expr(f"count_if(target = {target} and prediction = {p})") for p in CLASSES))
+        for target in CLASSES
+    ]
+    return judged.groupBy(*keys).agg(F.array(*rows).alias("cells"))
 
 
 def confusion_table(cells: DataFrame, count_name: str) -> DataFrame:
     """Nine rows per key of `confusion_cells`, zeros included, with each target's `support`."""
-    rows = [
-        {
-            "target": F.lit(target),
-            "prediction": F.lit(prediction),
-            count_name: _cell(target, prediction),
-            "support": _n_actual(target),
-        }
-        for target in CLASSES
-        for prediction in CLASSES
-    ]
-    return _expand(cells, rows)
+    labels = F.lit(list(CLASSES))
+    return (
+        cells.select("*", F.posexplode("cells").alias("target", "row"))
+        .select("*", F.posexplode("row").alias("prediction", count_name))
+        .withColumns({name: F.get(labels, name) for name in ("target", "prediction")})
+        .withColumn("support", _sum_over_classes("row[{i}]"))
+        .drop("cells", "row")
+    )
 
 
 def class_report(cells: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support per class, their plain and weighted means, and accuracy."""
-    scores = {label: _scores(label) for label in CLASSES}
-    macro = {name: sum(scores[c][name] for c in CLASSES) / len(CLASSES) for name in METRICS}
-    weighted = {
-        name: ratio_or_zero(sum(scores[c][name] * _n_actual(c) for c in CLASSES), _n_total())
-        for name in METRICS
-    }
-    entries = [(CLASS_NAMES[label], scores[label], _n_actual(label)) for label in CLASSES]
-    entries += [("macro avg", macro, _n_total()), ("weighted avg", weighted, _n_total())]
-    rows = [
-        {"entry": F.lit(entry), **metrics, "support": support, "accuracy": _accuracy()}
-        for entry, metrics, support in entries
+
+    def mean(entry: str, weight: str, total_weight: Column | int) -> Column:
+        sums = [_sum_over_classes(f"classes[{{i}}].{name} * {weight}") for name in METRICS]
+        means = [ratio_or_zero(total, F.lit(total_weight)) for total in sums]
+        return F.struct(F.lit(entry), *means, "n_scores").cast(ENTRY_TYPE)
+
+    entries = [
+        *(
+            F.col("classes")[i].dropFields("n_predicted", "n_correct").cast(ENTRY_TYPE)
+            for i in range(len(CLASSES))
+        ),
+        mean("macro avg", "1", len(CLASSES)),
+        mean("weighted avg", "classes[{i}].support", F.col("n_scores")),
     ]
-    return _expand(cells, rows)
+    return _with_metrics(cells).select(*_keys(cells), F.inline(F.array(*entries)), "accuracy")
 
 
 def directional_metrics(cells: DataFrame) -> DataFrame:
     """One row per key with the Bullish and Bearish metrics, which decide trade-entry quality."""
-    scores = {label: _scores(label) for label in (BULLISH, BEARISH)}
-    metrics = {
-        f"{name}_{CLASS_NAMES[label].lower()}": scores[label][name]
+    metrics = [
+        _class(label)[name].alias(f"{name}_{CLASS_NAMES[label].lower()}")
         for name in METRICS
-        for label in scores
-    }
-    summary = {"n_scores": _n_total(), **metrics, "accuracy": _accuracy()}
-    return cells.withColumns(summary).drop("cells")
+        for label in (BULLISH, BEARISH)
+    ]
+    return _with_metrics(cells).select(*_keys(cells), "n_scores", *metrics, "accuracy")
 
 
 def directional_precision(cells: DataFrame, floor: float = PRECISION_FLOOR) -> DataFrame:
     """Bearish and Bullish precision per key, flagged as `low_precision` strictly below `floor`."""
-    rows = [
-        {
-            "class_name": F.lit(CLASS_NAMES[label]),
-            "n_predicted": _n_predicted(label),
-            "n_correct": _cell(label, label),
-            "precision": _scores(label)["precision"],
-        }
-        for label in DIRECTIONS
-    ]
-    return _expand(cells, rows).withColumn("low_precision", F.col("precision") < floor)
+    return (
+        _with_metrics(cells)
+        .select(*_keys(cells), F.inline(F.array(*map(_class, DIRECTIONS))))
+        .select(*_keys(cells), "class_name", "n_predicted", "n_correct", "precision")
+        .withColumn("low_precision", F.col("precision") < floor)
+    )
 
 
 def threshold_sweep(
@@ -96,12 +89,9 @@ def threshold_sweep(
     gates_passed = sum((F.col("confidence") >= percent / 100).cast("int") for percent in percents)
     counts = judged.groupBy(*keys, "target", "prediction", gates_passed.alias("n_gates")).count()
 
-    def total(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     happened = F.col("target") == F.col("direction")
     signalled = (F.col("prediction") == F.col("direction")) & (F.col("n_gates") > F.col("gate"))
-    n_signals, n_correct = total(signalled), total(signalled & happened)
+    n_signals, n_correct = _total(signalled), _total(signalled & happened)
     return (
         counts.select("*", F.posexplode(F.lit(percents)).alias("gate", "threshold_pct"))
         .withColumn("direction", F.explode(F.lit(list(DIRECTIONS))))
@@ -110,7 +100,7 @@ def threshold_sweep(
             n_signals.alias("n_signals"),
             n_correct.alias("n_correct"),
             ratio_or_zero(n_correct, n_signals).alias("precision"),
-            ratio_or_zero(n_correct, total(happened)).alias("recall"),
+            ratio_or_zero(n_correct, _total(happened)).alias("recall"),
         )
     )
 
@@ -157,49 +147,54 @@ def head_to_head(judged: DataFrame) -> DataFrame:
         "b", F.explode(later_votes)
     )
 
-    def total(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     a, b = F.col("a"), F.col("b")
     a_right, b_right = (vote["prediction"] == F.col("target") for vote in (a, b))
     return pairs.groupBy(a[MODEL].alias("model_a"), b[MODEL].alias("model_b")).agg(
         F.sum("count").alias("n_bars"),
-        total(a["prediction"] == b["prediction"]).alias("n_agree"),
-        total(a_right & b_right).alias("n_both_right"),
-        total(a_right & ~b_right).alias("n_only_a_right"),
-        total(~a_right & b_right).alias("n_only_b_right"),
+        _total(a["prediction"] == b["prediction"]).alias("n_agree"),
+        _total(a_right & b_right).alias("n_both_right"),
+        _total(a_right & ~b_right).alias("n_only_a_right"),
+        _total(~a_right & b_right).alias("n_only_b_right"),
     )
 
 
-def _expand(cells: DataFrame, rows: list[dict[str, Column]]) -> DataFrame:
-    structs = [F.struct(*(value.alias(name) for name, value in row.items())) for row in rows]
-    return cells.select("*", F.inline(F.array(*structs))).drop("cells")
-
-
-def _cell(target: int, prediction: int) -> Column:
-    return F.expr(f"cells[{CLASSES.index(target)}][{CLASSES.index(prediction)}]")
-
+def _with_metrics(cells: DataFrame) -> DataFrame:
+    """Add `classes`, an array of each class's counts and metrics, `n_scores` and `accuracy`."""
+
+    def metrics(index: int, name: str) -> Column:
+        correct = F.expr(f"cells[{index}][{index}]")
+        predicted = _sum_over_classes(f"cells[{{i}}][{index}]")
+        actual = _sum_over_classes(f"cells[{index}][{{i}}]")
+        return F.struct(
+            F.lit(name).alias("class_name"),
+            predicted.alias("n_predicted"),
+            correct.alias("n_correct"),
+            ratio_or_zero(correct, predicted).alias("precision"),
+            ratio_or_zero(correct, actual).alias("recall"),
+            ratio_or_zero(2 * correct, predicted + actual).alias("f1"),
+            actual.alias("support"),
+        )
 
-def _n_actual(label: int) -> Column:
-    return sum(_cell(label, prediction) for prediction in CLASSES)
+    classes = F.array(*(metrics(index, CLASS_NAMES[label]) for index, label in enumerate(CLASSES)))
+    n_correct = _sum_over_classes("classes[{i}].n_correct")
+    n_scores = _sum_over_classes("classes[{i}].support")
+    totals = {"n_scores": n_scores, "accuracy": ratio_or_zero(n_correct, n_scores)}
+    return cells.withColumn("classes", classes).withColumns(totals)
 
 
-def _n_predicted(label: int) -> Column:
-    return sum(_cell(target, label) for target in CLASSES)
+def _class(label: int) -> Column:
+    return F.col("classes")[CLASSES.index(label)]
 
 
-def _n_total() -> Column:
-    return sum(_n_actual(label) for label in CLASSES)
+def _keys(cells: DataFrame) -> list[str]:
+    return [name for name in cells.columns if name != "cells"]
 
 
-def _accuracy() -> Column:
-    return ratio_or_zero(sum(_cell(label, label) for label in CLASSES), _n_total())
+def _sum_over_classes(term: str) -> Column:
+    """The sum of a SQL term over each class's index `{i}`."""
+    return F.expr(" + ".join(term.format(i=i) for i in range(len(CLASSES))))
 
 
-def _scores(label: int) -> dict[str, Column]:
-    correct, predicted, actual = _cell(label, label), _n_predicted(label), _n_actual(label)
-    return {
-        "precision": ratio_or_zero(correct, predicted),
-        "recall": ratio_or_zero(correct, actual),
-        "f1": ratio_or_zero(2 * correct, predicted + actual),
-    }
+def _total(condition: Column) -> Column:
+    """Aggregate: the `count` of the pre-aggregated rows that meet the condition."""
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))

@@ -1,7 +1,6 @@
 """Microstructure features, on a time grid or on the snapshots themselves."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from depthline.config import FeatureConfig
 from depthline.functions.book import microstructure
@@ -9,8 +8,9 @@ from depthline.functions.clock import period_index
 from depthline.operators.cleaning import valid_snapshots
 from depthline.operators.resampling import Grid, fill_chunks, grid_chunks, observed_bars
 from depthline.operators.rolling import rolling_in_chunks, rolling_over_rows
-from depthline.operators.series import CHUNK, even_cuts
+from depthline.operators.series import CHUNK
 from depthline.schema import BAR_KEY, QUOTE_COLUMNS, TIME
+from depthline.sources.workspace import stage
 
 
 def valid_quotes(snapshots: DataFrame, precision: str = "float") -> DataFrame:
@@ -26,8 +26,7 @@ def snapshot_features(snapshots: DataFrame, precision: str = "float") -> DataFra
 def snapshot_z_scores(snapshots: DataFrame, config: FeatureConfig) -> DataFrame:
     """Mid price and its rolling statistics over valid snapshots, with no resampling."""
     mids = snapshot_features(snapshots, config.precision).select(*BAR_KEY, "mid_price")
-    cuts = even_cuts(snapshots, F.unix_micros(TIME))
-    return rolling_over_rows(mids, config.rolling_window, cuts)
+    return rolling_over_rows(stage(mids, "mids").rows, config.rolling_window)
 
 
 def feature_bars(snapshots: DataFrame, config: FeatureConfig) -> DataFrame:

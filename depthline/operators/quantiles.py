@@ -8,10 +8,9 @@ ranges of at most `SORT_LIMIT` rows are ever sorted.
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from depthline.functions.numeric import floor_div
 from depthline.operators.joins import attach
 from depthline.sources.workspace import Written, stage
 
@@ -22,16 +21,26 @@ SLOTS = 1024
 ESTIMATE_ACCURACY = 10_000
 
 
-def neighbouring_ranks(n_values: Column, share: Fraction) -> tuple[Column, Column]:
-    """The sorted positions, from 0, on either side of a quantile; equal if it falls on a value."""
-    scaled = (n_values - 1) * share.numerator
-    return floor_div(scaled, share.denominator), -floor_div(-scaled, share.denominator)
+def interpolated_quantile(
+    value: Column,
+    first_rank: Column,
+    last_rank: Column,
+    n_values: Column,
+    share: Fraction,
+    over: WindowSpec | None = None,
+) -> Column:
+    """Aggregate: the quantile at sorted position `share * (n_values - 1)`, counted from 0.
 
-
-def interpolate(n_values: Column, share: Fraction, lower: Column, upper: Column) -> Column:
-    """The quantile that lies between the values at its `neighbouring_ranks`."""
-    weight = (n_values - 1) * share.numerator % share.denominator / share.denominator
-    return lower + (upper - lower) * weight
+    Each row's value fills the positions `first_rank` to `last_rank`. Only the rows next to the
+    quantile need be there. Positions are scaled to integers, so a quantile that falls on a value
+    is exactly that value.
+    """
+    position, scale = (n_values - 1) * share.numerator, share.denominator
+    lower = F.max(F.when(first_rank * scale <= position, value))
+    upper = F.min(F.when(last_rank * scale >= position, value))
+    if over is not None:
+        lower, upper = lower.over(over), upper.over(over)
+    return lower + (upper - lower) * (position % scale / scale)
 
 
 def estimated_quantiles(
@@ -70,14 +79,8 @@ def exact_quantiles(
         slot = F.width_bucket(value, low, high, F.lit(SLOTS))
         ranges = stage(_narrow(values, ranges, keys, shares, slot), "ranges", metrics=too_wide)
 
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when(_holds(rank), low))
-
-    n_values = F.col("n_values")
-    quantiles = [
-        interpolate(n_values, share, *map(value_at, neighbouring_ranks(n_values, share)))
-        for share in shares
-    ]
+    ranks = F.col("n_below"), F.col("n_below") + F.col("n_inside") - 1
+    quantiles = [interpolated_quantile(low, *ranks, F.col("n_values"), share) for share in shares]
     single_values = _narrow(values, ranges, keys, shares, slot=value)
     return single_values.groupBy(*keys, "n_values").agg(F.array(*quantiles).alias("quantiles"))
 
@@ -89,7 +92,7 @@ def _narrow(
     shares: Sequence[Fraction],
     slot: Column,
 ) -> DataFrame:
-    """Cut each range into slots and keep, as the new ranges, the slots that hold a wanted rank."""
+    """Cut each range into slots and keep, as the new ranges, the slots that border a quantile."""
     slots = (
         _with_range(values, ranges, keys)
         .where(F.col("value").between(F.col("low"), F.col("high")))
@@ -98,11 +101,12 @@ def _narrow(
     )
     in_range = Window.partitionBy(*keys, "n_below").orderBy("slot")
     n_below = F.col("n_below") + F.sum("n_inside").over(in_range) - F.col("n_inside")
-    wanted = F.lit(False)
-    for share in shares:
-        lower, upper = neighbouring_ranks(F.col("n_values"), share)
-        wanted |= _holds(lower) | _holds(upper)
-    return slots.withColumn("n_below", n_below).where(wanted).drop("slot")
+    borders_a_quantile = " or ".join(
+        f"((n_values - 1) * {share.numerator} > (n_below - 1) * {share.denominator} and "
+        f"(n_values - 1) * {share.numerator} < (n_below + n_inside) * {share.denominator})"
+        for share in shares
+    )
+    return slots.withColumn("n_below", n_below).where(borders_a_quantile).drop("slot")
 
 
 def _with_range(values: DataFrame, ranges: Written, keys: Sequence[str]) -> DataFrame:
@@ -122,7 +126,3 @@ def _range_bounds() -> list[Column]:
         F.max("value").alias("high"),
         F.count("*").alias("n_inside"),
     ]
-
-
-def _holds(rank: Column) -> Column:
-    return (F.col("n_below") <= rank) & (rank < F.col("n_below") + F.col("n_inside"))

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthline.config import ModelConfig
@@ -17,8 +17,7 @@ from depthline.operators.joins import attach
 from depthline.operators.quantiles import (
     estimated_quantiles,
     exact_quantiles,
-    interpolate,
-    neighbouring_ranks,
+    interpolated_quantile,
 )
 from depthline.operators.series import all_rows, with_day
 from depthline.schema import BAR_KEY, CLASS_NAMES, DAY, SYMBOL, TIME
@@ -70,15 +69,11 @@ def hourly_extremes(bars: DataFrame) -> DataFrame:
 
 def daily_spread_caps(bars: DataFrame) -> DataFrame:
     """The exact spread cap per instrument and UTC day, with the bars above it and the worst."""
-    spread, n_bars = F.col("spread"), F.col("n_bars")
+    spread, rank = F.col("spread"), F.col("rank")
     ascending = Window.partitionBy(SYMBOL, DAY).orderBy("spread")
     whole_day = all_rows(ascending)
-
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when(F.col("rank") == rank, spread)).over(whole_day)
-
     ranks = {"rank": F.row_number().over(ascending) - 1, "n_bars": F.count("*").over(whole_day)}
-    cap = interpolate(n_bars, SPREAD_CAP, *map(value_at, neighbouring_ranks(n_bars, SPREAD_CAP)))
+    cap = interpolated_quantile(spread, rank, rank, F.col("n_bars"), SPREAD_CAP, over=whole_day)
     return (
         with_day(tidy_bars(bars).where(spread.isNotNull()))
         .withColumns(ranks)

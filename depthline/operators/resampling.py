@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from depthline.functions.clock import DAY_MICROS, period_index, period_start
-from depthline.functions.numeric import column_named, floor_div
+from depthline.functions.numeric import floor_div, quoted
 from depthline.operators.joins import attach
 from depthline.operators.series import CHUNK, rows_so_far
 from depthline.schema import BAR_KEY, SEQ, SYMBOL, TIME
 from depthline.sources.workspace import stage
 
-CHUNK_BARS = 4096
+# Spark keeps window partitions of up to 4,096 rows in a plain array, which is the fastest.
+CHUNK_BARS = 4000
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ class Grid:
     @classmethod
     def of(cls, step: int, warm_up: int = 0) -> "Grid":
         """A grid whose chunks are long enough for warm-up to add at most an eighth to the work."""
-        return cls(step, step * max(CHUNK_BARS, 8 * warm_up), warm_up)
+        return cls(step, step * max(CHUNK_BARS - warm_up, 8 * warm_up), warm_up)
 
     def owns(self) -> Column:
         """True for the rows that lie in their chunk, false for its warm-up and its end mark."""
@@ -48,9 +49,9 @@ def observed_bars(snapshots: DataFrame, step: int, **aggregates: Column) -> Data
     UTC midnight of the instrument's first day. `aggregates` add columns of the caller's own.
     """
     values = [name for name in snapshots.columns if name not in (*BAR_KEY, SEQ)]
-    origin: Column | int = 0
+    origin = "0"
     if DAY_MICROS % step:
-        snapshots, origin = _with_first_midnight(snapshots), F.col("_origin")
+        snapshots, origin = _with_first_midnight(snapshots), "_origin"
     return (
         snapshots.groupBy(SYMBOL, period_start(TIME, step, origin).alias("_start"))
         .agg(*_latest_values(values), *(value.alias(name) for name, value in aggregates.items()))
@@ -121,7 +122,7 @@ def _chunk_marks(observed: DataFrame, grid: Grid) -> DataFrame:
     ends = marks(
         period_index("_first", grid.span), period_index("_goes_on_to", grid.span) - 1, grid.span
     )
-    return summary.select(SYMBOL, *map(column_named, values), F.inline(F.concat(openings, ends)))
+    return summary.select(SYMBOL, *map(quoted, values), F.inline(F.concat(openings, ends)))
 
 
 def _last_chunk_reached(grid: Grid) -> Column:
@@ -130,19 +131,19 @@ def _last_chunk_reached(grid: Grid) -> Column:
 
 
 def _latest_values(names: list[str]) -> list[Column]:
-    def latest(value: Column) -> Column:
-        return F.max_by(value, F.when(value.isNotNull(), F.col(TIME)))
-
-    return [latest(column_named(name)).alias(name) for name in names]
+    return [
+        F.expr(f"max_by({name}, if({name} is null, null, {TIME})) as {name}")
+        for name in map(quoted, names)
+    ]
 
 
 def _carried_forward(names: list[str], window: WindowSpec) -> dict[str, Column]:
     so_far = rows_so_far(window)
-    return {name: F.last(column_named(name), ignorenulls=True).over(so_far) for name in names}
+    return {name: F.last(quoted(name), ignorenulls=True).over(so_far) for name in names}
 
 
 def _with_first_midnight(snapshots: DataFrame) -> DataFrame:
     snapshots = stage(snapshots, "snapshots").rows
-    midnight = F.unix_micros(period_start(F.min(TIME), DAY_MICROS)).alias("_origin")
+    midnight = F.unix_micros(period_start(f"min({TIME})", DAY_MICROS)).alias("_origin")
     origins = stage(snapshots.groupBy(SYMBOL).agg(midnight), "origins")
     return attach(snapshots, origins, [SYMBOL], spread_by=TIME)

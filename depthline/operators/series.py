@@ -77,16 +77,19 @@ def number_rows(rows: DataFrame, chunk: str) -> DataFrame:
     )
     in_chunk = F.row_number().over(Window.partitionBy(SYMBOL, chunk).orderBy(TIME))
     return (
-        rows.join(offsets, [SYMBOL, chunk])
+        _with_summary(rows, offsets, chunk)
         .withColumn("position", F.col("_rows_before") + in_chunk)
         .drop("_rows_before")
     )
 
 
-def with_running_max(rows: DataFrame, value: Column, order: str, chunk: str) -> DataFrame:
+def with_running_max(
+    rows: DataFrame, value: Column, order: str, chunk: str, drop_copies: bool = False
+) -> DataFrame:
     """Add an instrument's highest `value` before each row in `order`, and its highest of all.
 
-    The columns are `max_before` and `max_overall`.
+    The columns are `max_before` and `max_overall`. Copies of a row change no maximum, so with
+    `drop_copies` they are shuffled away once, and not also for the summary.
     """
     chunks = Window.partitionBy(SYMBOL).orderBy(chunk)
     carried = (
@@ -100,7 +103,7 @@ def with_running_max(rows: DataFrame, value: Column, order: str, chunk: str) ->
         )
     )
     in_chunk = F.max(value).over(rows_before(Window.partitionBy(SYMBOL, chunk).orderBy(order)))
-    joined = rows.join(carried, [SYMBOL, chunk])
+    joined = _with_summary(rows.distinct() if drop_copies else rows, carried, chunk)
     return joined.withColumn("max_before", F.greatest("max_before", in_chunk))
 
 
@@ -178,6 +181,11 @@ def _pad_days(bars: DataFrame, before: int, after: int) -> DataFrame:
 
     # One bar of each day brings the copies along, which spares the shuffle that a union needs.
     hosted = F.when(F.col(TIME) == F.col("_host"), F.array_append("_padding", bar))
-    return days.join(padding, [SYMBOL, DAY]).select(
+    return _with_summary(days, padding, DAY).select(
         SYMBOL, DAY, F.inline(hosted.otherwise(F.array(bar)))
     )
+
+
+def _with_summary(rows: DataFrame, summary: DataFrame, chunk: str) -> DataFrame:
+    """Join each chunk's summary row on, in the partitioning that the chunk's window needs anyway."""
+    return rows.join(summary.hint("shuffle_hash"), [SYMBOL, chunk])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from depthline.config import ModelConfig
 from depthline.functions.clock import iso_time
 from depthline.functions.direction import class_name, confidence, gated_signal, likeliest_class
-from depthline.functions.numeric import finite_double
+from depthline.functions.numeric import finite_column
 from depthline.operators.cleaning import first_per_key
 from depthline.operators.dataset import with_target
 from depthline.schema import BAR_KEY, PROBABILITY_COLUMNS, TIME
@@ -27,7 +27,7 @@ def current_predictions(log: DataFrame) -> DataFrame:
     does not take its place.
     """
     latest = first_per_key(log, SCORE_KEY, F.desc("score_id"))
-    scores = latest.withColumns({name: finite_double(name) for name in PROBABILITY_COLUMNS})
+    scores = latest.withColumns({name: finite_column(name) for name in PROBABILITY_COLUMNS})
     return with_prediction(scores).where(F.col("confidence").isNotNull())
 
 

@@ -6,12 +6,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depthline.functions.direction import price_return
 from depthline.functions.numeric import BPS_PER_UNIT, correlation, pair_count, rounded_bps
 from depthline.operators.cleaning import tidy_bars
 from depthline.operators.dataset import with_returns
 from depthline.operators.joins import attach
 from depthline.operators.quantiles import estimated_quantiles, exact_quantiles
-from depthline.schema import BAR_KEY, DAY, QUINTILE_NAMES, SYMBOL, TIME, return_name
+from depthline.operators.series import with_offsets
+from depthline.schema import BAR_KEY, DAY, QUINTILE_NAMES, SYMBOL, TIME, lead_name, return_name
 from depthline.sources.workspace import stage
 
 # Horizons, in bars, of the correlations, and of the mean return per quintile.
@@ -124,17 +126,19 @@ def signal_decay(bars: DataFrame, max_horizon: int = 60) -> DataFrame:
 def _correlation_by_horizon(
     bars: DataFrame, horizons: Sequence[int], keys: Sequence[str]
 ) -> DataFrame:
-    pairs = [column for h in horizons for column in (F.lit(h), F.col(return_name(h)))]
-    stacked = F.stack(F.lit(len(horizons)), *pairs).alias("horizon", "future_return")
+    narrow = tidy_bars(bars).select(*BAR_KEY, "mid_price", "imbalance")
+    later_mids = F.array(*(lead_name("mid_price", horizon) for horizon in horizons))
     imbalance, future_return = F.col("imbalance"), F.col("future_return")
     return (
-        with_returns(bars, horizons, keep=["imbalance"])
-        .select(*keys, "imbalance", stacked)
+        with_offsets(narrow, leads={"mid_price": horizons})
+        .select(*keys, "mid_price", "imbalance", F.posexplode(later_mids).alias("horizon", "later"))
+        .withColumn("future_return", price_return(F.col("mid_price"), F.col("later")))
         .groupBy(*keys, "horizon")
         .agg(
             pair_count(imbalance, future_return).alias("n_pairs"),
             correlation(imbalance, future_return).alias("correlation"),
         )
+        .withColumn("horizon", F.get(F.lit(list(horizons)), "horizon"))
     )
 
 

@@ -60,8 +60,7 @@ def etl_stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejected_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store accepted and rejected snapshots apart, and list the rejected with their reason."""
     snapshots = read_table(spark, data_dir, "book_snapshots")
-    paths = scratch_path(spark, "accepted"), scratch_path(spark, "rejected")
-    rejected = quarantine_snapshots(snapshots, *paths).rejected
+    rejected = quarantine_snapshots(snapshots, scratch_path(spark, "quarantine")).rejected
     return rejected.select(SEQ, "reason", *BAR_KEY, "n_rows")
 
 

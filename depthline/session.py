@@ -8,6 +8,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # pandas writes nanosecond timestamps, which Spark reads only as integers.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Filling and scoring are heavy for the bytes that they read, so small partitions stay apart.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Live jobs and boosting passes repeat the same plans, which are then not compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

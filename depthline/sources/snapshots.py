@@ -69,7 +69,8 @@ def load_snapshots(
         return Loaded(snapshots, no_rows(spark, REFUSAL_SCHEMA))
     captures = Captures.scan(spark, [path], timestamp_column)
     if captures.n_refused:
-        _report_refusals(captures.refused())
+        is_one_file = captures.files.n_rows == 1 and not storage.is_folder(spark, path)
+        _report_refusals(captures.refused(), strict=is_one_file)
     snapshots = captures.snapshots(extra_types).drop("path", "file_id", "row_index")
     return Loaded(snapshots, captures.refused())
 
@@ -138,8 +139,11 @@ def _as_instant(rows: DataFrame, name: str) -> Column:
     return read_time(time.cast("string"))
 
 
-def _report_refusals(refused: DataFrame) -> None:
+def _report_refusals(refused: DataFrame, strict: bool) -> None:
+    """Log one line per cause. With `strict`, missing columns are an error."""
     causes = refused.groupBy("status", "missing_columns").agg(F.count("*"), F.min("path"))
     for status, missing, n_files, example in causes.collect():
         cause = f"{status} ({missing})" if status == "missing_columns" else status
+        if strict and status == "missing_columns":
+            raise ValueError(f"{example} lacks required columns: {missing}")
         log.warning("Skipped %d file(s) as %s, such as %s", n_files, cause, example)

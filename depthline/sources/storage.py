@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
+from collections.abc import Iterable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -76,8 +78,9 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def require_separate(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Refuse an output whose replacement would take the input with it."""
-    source, target = (qualified(spark, path).rstrip("/") for path in (input_path, output_path))
-    if f"{source}/".startswith(f"{target}/"):
-        raise ValueError(f"Output {output_path} would replace the input {input_path}")
+def require_separate(spark: SparkSession, input_paths: Iterable[str], output_path: str) -> None:
+    """Refuse an output whose replacement would take an input with it."""
+    output_folder = qualified(spark, output_path).rstrip("/") + "/"
+    for path in input_paths:
+        if f"{qualified(spark, path)}/".startswith(output_folder):
+            raise ValueError(f"Output {output_path} would replace the input {path}")

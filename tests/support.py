@@ -1,12 +1,14 @@
 """Builders for small tables, and comparisons of results."""
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,23 @@ BAR_SCHEMA = (
 )
 
 
+class Stopped(Exception):
+    """Raised by a test in place of a crash."""
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def data_dir(size: str) -> str:
     """The folder of the shared tables of one size, such as "sf0.01"."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
@@ -54,6 +73,11 @@ def column(rows: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in records(rows, *(order or ("symbol", "system_time")))]
 
 
+def mean_recall(rows: pd.DataFrame) -> float:
+    """The share of right predictions per target, averaged over the targets."""
+    return (rows.prediction == rows.target).groupby(rows.target).mean().mean()
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables in a folder."""
     with duckdb.connect() as connection:

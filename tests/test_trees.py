@@ -1,0 +1,95 @@
+"""The vectorised tree code against plain loops."""
+
+from dataclasses import replace
+
+import numpy as np
+import pytest
+
+from depthline.config import ModelConfig
+from depthline.model.blocks import Block
+from depthline.model.trees import LAST_BIN, grow, margin_function, softmax
+
+
+def walk(splits, bins):
+    """Each row's leaf, by applying the splits one after another."""
+    leaves = np.zeros(len(bins), int)
+    for new_leaf, (leaf, column, cut) in enumerate(splits, 1):
+        leaves[(leaves == leaf) & (bins[:, column] > cut)] = new_leaf
+    return leaves
+
+
+def grow_leaf_by_leaf(bins, gradient, hessian, config):
+    """The row sets of a tree that always makes the best of all possible splits next."""
+
+    def score(rows):
+        return gradient[rows].sum() ** 2 / (hessian[rows].sum() + config.l2_penalty)
+
+    def with_best_split(rows, depth):
+        options = [(0, None)]
+        for values in bins[rows].T if depth < config.max_depth or config.max_depth <= 0 else ():
+            for cut in np.unique(values):
+                sides = rows[values <= cut], rows[values > cut]
+                if min(map(len, sides)) >= config.min_leaf_rows:
+                    options.append((sum(map(score, sides)) - score(rows), sides))
+        return *max(options, key=lambda option: option[0]), depth, rows
+
+    leaves = [with_best_split(np.arange(len(bins)), 0)]
+    while len(leaves) < config.max_leaves and leaves[-1][0] > 0:
+        _, sides, depth, _ = leaves.pop()
+        leaves += [with_best_split(side, depth + 1) for side in sides]
+        leaves.sort(key=lambda leaf: leaf[0])
+    return {frozenset(rows) for *_, rows in leaves}
+
+
+@pytest.mark.parametrize(
+    "max_depth, max_leaves, min_leaf_rows",
+    [(6, 31, 20), (2, 31, 20), (6, 5, 20), (0, 64, 10), (6, 31, 700), (6, 31, 2000)],
+)
+def test_growing_by_level_equals_growing_leaf_by_leaf(max_depth, max_leaves, min_leaf_rows):
+    config = ModelConfig(max_depth=max_depth, max_leaves=max_leaves, min_leaf_rows=min_leaf_rows)
+    rng = np.random.default_rng(max_leaves)
+    bins = rng.choice([0, 1, 2, 3, 50, 51, 200, 254, 255], (2000, 4)).astype(np.uint8)
+    gradient, hessian = rng.normal(size=(3, 2000)) + (bins[:, 1] > 2), rng.random((3, 2000))
+    for splits, *derivatives in zip(grow(bins, gradient, hessian, config), gradient, hessian):
+        leaves = walk(splits, bins)
+        row_sets = {frozenset(np.flatnonzero(leaves == leaf)) for leaf in set(leaves)}
+        assert row_sets == grow_leaf_by_leaf(bins, *derivatives, config)
+
+
+@pytest.mark.parametrize("n_leaves", [2, 31, 32, 33, 64])
+def test_mask_lookup_equals_walking_the_trees(n_leaves):
+    rng = np.random.default_rng(n_leaves)
+    shape = (3, 40, n_leaves - 1)
+    limits = np.arange(1, n_leaves), 5, LAST_BIN + 1
+    splits = np.stack([rng.integers(0, limit, shape) for limit in limits], axis=-1)
+    values = rng.normal(size=(3, 40, n_leaves))
+    bins = rng.integers(0, LAST_BIN + 1, (1500, 5)).astype(np.uint8)
+    expected = [
+        sum(leaf_values[walk(tree, bins)] for tree, leaf_values in zip(*of_class))
+        for of_class in zip(splits, values)
+    ]
+    np.testing.assert_allclose(margin_function(splits, values, 5)(bins), expected, atol=1e-12)
+
+
+def test_a_single_block_is_sequential_boosting():
+    config = replace(ModelConfig(), learning_rate=0.3, max_leaves=6)
+    rng = np.random.default_rng(0)
+    bins = rng.integers(0, 30, (900, 3)).astype(np.uint8)
+    labels = np.clip((bins[:, 0] + rng.normal(0, 8, 900)) // 10, 0, 2).astype(int)
+    class_weights = np.array([0.5, 2.0, 1.0])
+
+    margins, weight = np.zeros((3, 900)), class_weights[labels]
+    for _ in range(7):
+        chance = softmax(margins)
+        gradient = (chance - np.eye(3)[labels].T) * weight
+        hessian = 1.5 * chance * (1 - chance) * weight
+        for c, tree in enumerate(grow(bins, gradient, hessian, config)):
+            leaves = walk(tree, bins)
+            step = np.bincount(leaves, gradient[c]) / (np.bincount(leaves, hessian[c]) + 1)
+            margins[c] -= config.learning_rate * step[leaves]
+
+    block = Block.start(bins, labels, class_weights, config)
+    for n_grown in (4, 3, 0):
+        block = Block.unpack(block.pack())
+        block.absorb(block.report([True] * n_grown, config), config)
+    np.testing.assert_allclose(block.margins, margins, atol=1e-12)
