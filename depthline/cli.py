@@ -14,6 +14,7 @@ from depthline.jobs.daily import DEFAULT_SHARDS, DailyFeatureTable
 from depthline.session import build_session
 from depthline.sources import storage
 from depthline.sources.snapshots import load_bars, load_snapshots
+from depthline.sources.tables import write_table
 from depthline.streaming.bar_feed import LiveForecasts
 from depthline.streaming.job import LiveJob
 from depthline.streaming.landing import CaptureIngest
@@ -30,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("depthline").setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except (ValueError, LookupError, FileNotFoundError) as error:
+    except (ValueError, LookupError, FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -182,7 +183,8 @@ def _live_options(parser: ArgumentParser) -> None:
 def _config_options(parser: ArgumentParser, defaults: object, flags: dict[str, str]) -> None:
     """An option for each setting of a config, named after it unless `flags` has a shorter name."""
     for name, default in vars(defaults).items():
-        kind = {"type": int, "nargs": "*"} if isinstance(default, tuple) else {"type": type(default)}
+        is_list = isinstance(default, tuple)
+        kind = {"type": int, "nargs": "*"} if is_list else {"type": type(default)}
         flag = flags.get(name, "--" + name.replace("_", "-"))
         parser.add_argument(flag, dest=name, default=default, help=name.replace("_", " "), **kind)
 
@@ -203,7 +205,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         inputs = [vars(args)[name] for name in ("input", "features", "model") if name in args]
         storage.require_separate(result.sparkSession, inputs, args.output)
-        result.write.parquet(args.output, mode="overwrite")
+        write_table(result, args.output)
     else:
         result.show(ROWS_SHOWN, truncate=False)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from depthline.functions.numeric import finite
 
-# A field and the comma before it. Quotes are doubled inside quotes, and a cut line may leave one open.
+# A field and the comma before it. Quotes are doubled inside quotes; a cut line may leave one open.
 FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
 QUOTED_FIELD = r'(?s)^"((?:[^"]++|"")*+)"?(.*)\z'
 

@@ -11,8 +11,7 @@ from depthline.operators.studies import return_study
 from depthline.schema import DAY, SYMBOL
 from depthline.sources import storage
 from depthline.sources.snapshots import load_bars
-from depthline.sources.tables import PartitionedTable
-from depthline.sources.workspace import write_table
+from depthline.sources.tables import PartitionedTable, write_table
 
 # At this size a KLL sketch is off by under 0.04% in rank, however many are merged into it.
 SKETCH_SIZE = 8192

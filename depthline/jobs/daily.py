@@ -2,46 +2,44 @@
 
 import json
 import logging
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depthline.config import FeatureConfig
-from depthline.functions.clock import (
-    DAY_MICROS,
-    HOUR_MICROS,
-    MINUTE_MICROS,
-    SECOND_MICROS,
-    utc_day,
-)
-from depthline.functions.numeric import column_named
+from depthline.functions.clock import period_start, utc_day
 from depthline.jobs.etl import stage_observed
-from depthline.operators.changes import touched_instruments, with_delivery
+from depthline.operators.changes import CHANGE_TYPES, changed_bars, with_delivery
 from depthline.operators.cleaning import valid_snapshots
-from depthline.operators.features import feature_bars, features_of_chunks, features_of_observed
+from depthline.operators.features import (
+    RESUMED_AT,
+    features_of_chunks,
+    features_of_observed,
+    is_new,
+    resumed,
+)
 from depthline.operators.joins import attach
 from depthline.operators.resampling import Grid, grid_chunks, observed_bars
-from depthline.operators.series import CHUNK
+from depthline.operators.series import CHUNK, latest_bars
 from depthline.schema import BAR_KEY, DAY, SEQ, SYMBOL, TIME
 from depthline.sources import storage
-from depthline.sources.tables import Partition, PartitionedTable
-from depthline.sources.workspace import scratch_scope, stage, write_table
+from depthline.sources.tables import PartitionedTable, write_table
+from depthline.sources.workspace import scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
 SHARD = "shard"
 DEFAULT_SHARDS = 4
-MAX_CHUNK_BARS = 100_000
-CHANGE_KINDS = ("inserted", "updated", "deleted")
 
 
 class DailyFeatureTable:
     """Feature bars under `utc_day=<date>/shard=<n>`, where an instrument stays in one shard.
 
     However the table was reached, its bars equal those of one full build from the same snapshots.
-    More shards let a late delivery rewrite a smaller share of each day.
+    Each bar also has the `quote_time` of its prices. More shards let a late delivery rewrite a
+    smaller share of each day.
     """
 
     def __init__(
@@ -49,9 +47,13 @@ class DailyFeatureTable:
     ) -> None:
         self.spark, self.path, self.config, self.n_shards = spark, str(path), config, n_shards
         self._table = PartitionedTable(spark, self.path, (DAY, SHARD), config.output_compression)
-        spans = (DAY_MICROS, HOUR_MICROS, MINUTE_MICROS)
-        span = next((s for s in spans if s <= MAX_CHUNK_BARS * config.step), SECOND_MICROS)
-        self._grid = Grid(config.step, span, warm_up=config.rolling_window - 1)
+        self._grid = Grid.within_days(config.step, warm_up=config.rolling_window - 1)
+        self._settings = {
+            "step": config.step,
+            "rolling_window": config.rolling_window,
+            "precision": config.precision,
+            "n_shards": n_shards,
+        }
 
     def read(self) -> DataFrame:
         """The stored bars."""
@@ -59,139 +61,158 @@ class DailyFeatureTable:
 
     def complete_days(self) -> list[date]:
         """The days that `extend` has written in full."""
-        return [date.fromisoformat(day) for day in storage.child_names(self.spark, self._marks)]
+        marks = storage.child_names(self.spark, f"{self.path}/_complete")
+        return [date.fromisoformat(day) for day in marks]
 
     def build(self, snapshots: DataFrame) -> None:
         """Write the whole table, replacing any that is there."""
         with scratch_scope(self.spark):
-            bars = self._placed(features_of_observed(self._observed(snapshots), self.config))
+            observed = stage_observed(snapshots, self._observed(snapshots)).rows
+            bars = self._placed(features_of_observed(observed, self.config))
             spread_out = bars.hint("rebalance", DAY, SHARD)
             write_table(spread_out, self.path, (DAY, SHARD), self.config.output_compression)
             self._describe(bars.schema)
 
     def backfill(self, snapshots: DataFrame, day: date) -> None:
-        """Rebuild one day and touch no other.
+        """Rebuild one day from the snapshots alone, and touch no other.
 
         The rest of the history only warms up fills and windows and says whether a series goes on.
         """
         self._table.recover()
-        observed = observed_bars(valid_snapshots(snapshots, self.config.precision), self._grid.step)
-        self._write_day(self._chunks(observed), day)
+        self._note_tails(None)
+        self._write_day(self._chunks(self._observed(snapshots)), day)
 
     def extend(self, snapshots: DataFrame, through: date | None = None) -> list[date]:
-        """Write, one by one, the days up to `through` that are not complete, and return them.
+        """Write, one by one, the days after the last complete one up to `through`; return them.
 
+        Only the snapshots after the last complete day are read; earlier ones belong in `merge`.
         A day is marked only after it is written, so one that a stop left half written is redone.
-        Snapshots for a day that is already complete belong in `merge` or `backfill`.
+        An instrument that resumes also gets the filled bars back to where it fell silent.
         """
         self._table.recover()
-        complete = self.complete_days()
+        done = max(self.complete_days(), default=None)
         with scratch_scope(self.spark):
-            due = self._chunks(self._observed(snapshots)).where(
-                ~F.col(DAY).isin(complete) & (F.col(DAY) <= (through or date.max))
-            )
-            chunks = stage(due, "chunks", (DAY,), {"first": F.min(DAY), "last": F.max(DAY)})
-            first, last = chunks.metrics["first"], chunks.metrics["last"]
-            span = range((last - first).days + 1) if chunks.n_rows else ()
-            days = sorted({first + timedelta(n) for n in span}.difference(complete))
+            due = self._chunks(self._observed_after(done, snapshots))
+            # A chunk that holds nothing but warm-up lies beyond the end of its series.
+            day_with_bars = F.when(utc_day(TIME) >= F.col(DAY), F.col(DAY))
+            span = {"first": F.min(day_with_bars), "last": F.max(day_with_bars)}
+            chunks = stage(due.where(F.col(DAY) <= (through or date.max)), "chunks", (DAY,), span)
+            if not chunks.n_rows:
+                return []
+            if done:
+                self._add_missing(self._bars(chunks.rows.where(F.col(DAY) <= done)).where(is_new()))
+            first = done + timedelta(1) if done else chunks.metrics["first"]
+            days = [first + timedelta(n) for n in range((chunks.metrics["last"] - first).days + 1)]
             for day in days:
-                self._write_day(chunks.rows, day)
-                storage.write_text(self.spark, f"{self._marks}/{day}", "")
+                self._write_day(chunks.rows.drop(RESUMED_AT), day)
+                storage.write_text(self.spark, f"{self.path}/_complete/{day}", "")
                 log.info("Day %s of %s is complete", day, self.path)
         return days
 
     def merge(self, history: DataFrame, delivery: DataFrame) -> dict[str, int]:
         """Apply a late delivery, and count the bars that it inserts, updates and deletes.
 
-        `history` is every snapshot delivered before. Only the delivery's instruments are computed
-        again, and only partitions in which a bar differs are rewritten. So merging a delivery
-        twice writes nothing, and a merge that was stopped can simply be run again.
+        `history` is every snapshot delivered before. The delivery's instruments are computed again
+        from the first bar that it touches, and only partitions in which a bar differs are
+        rewritten. So merging twice writes nothing, and a stopped merge can simply be run again.
         """
         self._table.recover()
-        stored = self.read()
+        self._note_tails(None)
         with scratch_scope(self.spark):
-            touched = touched_instruments(delivery)
-            snapshots = with_delivery(attach(history, touched, [SYMBOL], SEQ, "left_semi"), delivery)
-            bars = self._placed(feature_bars(snapshots, self.config))
-            rebuilt = stage(bars.select(*map(column_named, stored.columns)), "rebuilt").rows
-            changes = _count_changes(attach(stored, touched, [SYMBOL], TIME, "left_semi"), rebuilt)
-            if changes:
-                partitions = sorted(changes)
-                in_place = self._table.read(stored.schema, partitions)
-                untouched = attach(in_place, touched, [SYMBOL], TIME, "left_anti")
-                is_due = F.concat_ws("/", DAY, SHARD).isin(["/".join(p) for p in partitions])
-                self._table.rewrite(rebuilt.where(is_due).unionByName(untouched), partitions)
-        totals = {kind: sum(counts[kind] for counts in changes.values()) for kind in CHANGE_KINDS}
-        log.info("Merged into %s: %s", self.path, totals)
-        return totals
-
-    @property
-    def _marks(self) -> str:
-        return f"{self.path}/_complete"
-
-    @property
-    def _description(self) -> str:
-        return f"{self.path}/_table.json"
-
-    @property
-    def _settings(self) -> dict[str, object]:
-        return {
-            "step": self.config.step,
-            "rolling_window": self.config.rolling_window,
-            "precision": self.config.precision,
-            "n_shards": self.n_shards,
-        }
-
-    def _describe(self, schema: StructType) -> None:
-        """Note how the table is built, or check that it is still being built that way."""
-        if not storage.exists(self.spark, self._description):
-            text = json.dumps({"settings": self._settings, "schema": schema.jsonValue()})
-            storage.write_text(self.spark, f"{self._description}.new", text)
-            storage.move(self.spark, f"{self._description}.new", self._description)
-        elif set(self._stored_schema().names) != set(schema.names):
-            raise ValueError(f"The snapshots have other columns than the table at {self.path}")
-
-    def _stored_schema(self) -> StructType:
-        if not storage.exists(self.spark, self._description):
-            raise FileNotFoundError(f"No daily feature table at {self.path}")
-        description = json.loads(storage.read_text(self.spark, self._description))
-        if description["settings"] != self._settings:
-            raise ValueError(f"The table at {self.path} is built with {description['settings']}")
-        return StructType.fromJson(description["schema"])
+            counts = {kind: F.count_if(F.col("change_type") == kind) for kind in CHANGE_TYPES}
+            changes = stage(self._changes(history, delivery), "changes", metrics=counts)
+            keys = self._placed(changes.rows.select(*BAR_KEY))
+            rows = changes.rows.where(F.col("new").isNotNull()).select(*BAR_KEY, "new.*")
+            self._table.upsert(self._placed(rows), keys)
+        log.info("Merged into %s: %s", self.path, changes.metrics)
+        return changes.metrics
+
+    def _changes(self, history: DataFrame, delivery: DataFrame) -> DataFrame:
+        first_touched = period_start(f"min({TIME})", self.config.step).alias("_from")
+        touched = stage(delivery.groupBy(SYMBOL).agg(first_touched).dropna(), "touched")
+        stored = attach(self.read().drop(DAY, SHARD), touched, [SYMBOL], spread_by=TIME)
+        due = attach(history, touched, [SYMBOL], spread_by=SEQ).where(F.col(TIME) >= F.col("_from"))
+
+        safe = stored.where(F.col(TIME) < F.col("_from")).drop("_from")
+        tails = stage(self._last_observed(safe), "tails").rows
+        observed = self._observed(with_delivery(due.drop("_from"), delivery))
+        new = features_of_observed(resumed(tails, observed), self.config).where(is_new())
+
+        ends = stage(tails.groupBy(SYMBOL).agg(F.max(TIME).alias(RESUMED_AT)), "tail-ends")
+        old = attach(stored, ends, [SYMBOL], TIME, "left").where(is_new())
+        return changed_bars(old, new, safe.drop(*BAR_KEY).columns)
 
     def _observed(self, snapshots: DataFrame) -> DataFrame:
         valid = valid_snapshots(snapshots, self.config.precision)
-        return stage_observed(snapshots, observed_bars(valid, self._grid.step)).rows
+        return observed_bars(valid, self.config.step, quote_time=F.max(TIME))
+
+    def _observed_after(self, day: date | None, snapshots: DataFrame) -> DataFrame:
+        """The observed bars after `day`, behind the stored tails of their instruments."""
+        if day is None:
+            return stage_observed(snapshots, self._observed(snapshots)).rows
+        since = datetime.combine(day + timedelta(1), time(), UTC)
+        new = stage(self._observed(snapshots.where(F.col(TIME) >= since)), "observed-bars").rows
+        active = new.select(SYMBOL).distinct()
+        return resumed(self._tails(day).join(active, SYMBOL, "left_semi"), new)
+
+    def _add_missing(self, bars: DataFrame) -> None:
+        """Store those of `bars` that are not stored yet."""
+        bars, keys = stage(bars.drop(RESUMED_AT), "filled").rows, [*BAR_KEY, DAY, SHARD]
+        stored = self._table.read(bars.schema, self._table.partitions_of(bars))
+        missing = bars.join(stored, keys, "left_anti")
+        self._table.upsert(missing, missing.select(keys))
+
+    def _last_observed(self, bars: DataFrame) -> DataFrame:
+        """Each instrument's last observed bars: enough to resume its fills and windows."""
+        observed = bars.where(F.col("quote_time") >= F.col(TIME))
+        return latest_bars(observed, self.config.rolling_window).drop("age")
+
+    def _tails(self, day: date) -> DataFrame:
+        """`_last_observed` up to `day`, saved so that the next call reads only the days after."""
+        saved_day = storage.read_text(self.spark, f"{self.path}/_tails/day")
+        if saved_day != str(day):
+            bars = self.read().where(F.col(DAY) <= day)
+            if saved_day:
+                saved = self.spark.read.parquet(f"{self.path}/_tails/bars")
+                bars = bars.where(F.col(DAY) > date.fromisoformat(saved_day)).unionByName(saved)
+            tails = stage(self._last_observed(bars), "tails").rows
+            self._note_tails(None)
+            write_table(tails, f"{self.path}/_tails/bars")
+            self._note_tails(day)
+        return self.spark.read.parquet(f"{self.path}/_tails/bars")
+
+    def _note_tails(self, day: date | None) -> None:
+        storage.write_text(self.spark, f"{self.path}/_tails/day", str(day or ""))
 
     def _chunks(self, observed: DataFrame) -> DataFrame:
         chunk_start = f"timestamp_micros({CHUNK} * {self._grid.span})"
         return grid_chunks(observed, self._grid).withColumn(DAY, utc_day(chunk_start))
 
+    def _bars(self, chunks: DataFrame) -> DataFrame:
+        return self._placed(features_of_chunks(chunks.drop(DAY), self._grid))
+
     def _placed(self, bars: DataFrame) -> DataFrame:
         shard = F.pmod(F.hash(SYMBOL), F.lit(self.n_shards))
         return bars.withColumns({DAY: utc_day(TIME), SHARD: shard})
 
     def _write_day(self, chunks: DataFrame, day: date) -> None:
-        of_day = chunks.where(F.col(DAY) == day).drop(DAY)
-        bars = self._placed(features_of_chunks(of_day, self._grid))
+        bars = self._bars(chunks.where(F.col(DAY) == day))
         self._describe(bars.schema)
         self._table.replace(bars, [(str(day), str(shard)) for shard in range(self.n_shards)])
 
+    def _describe(self, schema: StructType) -> None:
+        """Note how the table is built, or check that it is still being built that way."""
+        if not storage.read_text(self.spark, f"{self.path}/_table.json"):
+            text = json.dumps({"settings": self._settings, "schema": schema.jsonValue()})
+            storage.write_text(self.spark, f"{self.path}/_table.json", text)
+        elif set(self._stored_schema().names) != set(schema.names):
+            raise ValueError(f"The snapshots have other columns than the table at {self.path}")
 
-def _count_changes(old: DataFrame, new: DataFrame) -> dict[Partition, dict[str, int]]:
-    """Per partition in which any bar differs: the number of bars of each kind of change."""
-    keys = [*BAR_KEY, DAY, SHARD]
-    values = F.struct(*(column_named(name) for name in new.columns if name not in keys))
-    before, after = F.col("before"), F.col("after")
-    kinds = (before.isNull(), before.isNotNull() & after.isNotNull(), after.isNull())
-    counts = (
-        old.select(*keys, values.alias("before"))
-        .join(new.select(*keys, values.alias("after")), keys, "full")
-        .where(~before.eqNullSafe(after))
-        .groupBy(DAY, SHARD)
-        .agg(*map(F.count_if, kinds))
-    )
-    return {
-        (str(day), str(shard)): dict(zip(CHANGE_KINDS, per_kind))
-        for day, shard, *per_kind in counts.collect()
-    }
+    def _stored_schema(self) -> StructType:
+        text = storage.read_text(self.spark, f"{self.path}/_table.json")
+        if not text:
+            raise FileNotFoundError(f"No daily feature table at {self.path}")
+        description = json.loads(text)
+        if description["settings"] != self._settings:
+            raise ValueError(f"The table at {self.path} is built with {description['settings']}")
+        return StructType.fromJson(description["schema"])

@@ -20,6 +20,9 @@ from depthline.schema import CLASSES
 
 N_CLASSES = len(CLASSES)
 
+# The classes step at once, which overshoots by this factor unless the hessians allow for it.
+DAMPING = N_CLASSES / (N_CLASSES - 1)
+
 
 @dataclass
 class Block:
@@ -77,7 +80,7 @@ class Block:
         def derivatives() -> tuple[np.ndarray, np.ndarray]:
             chance = softmax(margins)
             weighted = chance * weight
-            return weighted - weighted_truth, weighted * (1 - chance) * (N_CLASSES / (N_CLASSES - 1))
+            return weighted - weighted_truth, weighted * (1 - chance) * DAMPING
 
         def step(leaves: np.ndarray, *per_row: np.ndarray) -> np.ndarray:
             slots = leaves + np.arange(N_CLASSES)[:, None] * config.max_leaves

@@ -1,24 +1,22 @@
 """What a late delivery of corrections and new snapshots does to the bars."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depthline.config import FeatureConfig
+from depthline.functions.numeric import quoted
 from depthline.operators.features import valid_quotes
 from depthline.operators.joins import attach
 from depthline.operators.resampling import fill_grid, observed_bars
-from depthline.schema import BAR_KEY, QUOTE_COLUMNS, SEQ, SYMBOL, TIME
-from depthline.sources.workspace import Written, stage
+from depthline.schema import BAR_KEY, QUOTE_COLUMNS, SEQ, SYMBOL
+from depthline.sources.workspace import stage
 
+INSERT, UPDATE, DELETE = CHANGE_TYPES = ("insert", "update", "delete")
 SHORT_QUOTE_NAMES = dict(zip(QUOTE_COLUMNS, ("bid", "ask", "bq", "aq")))
 
 
-def touched_instruments(delivery: DataFrame) -> Written:
-    """The instruments for which a delivery holds a timed row."""
-    timed = delivery.where(F.col(TIME).isNotNull())
-    return stage(timed.select(SYMBOL).distinct(), "touched")
-
-
 def with_delivery(history: DataFrame, delivery: DataFrame) -> DataFrame:
     """Both inputs as one, with a `seq` under which the delivery wins a tie."""
 
@@ -28,28 +26,34 @@ def with_delivery(history: DataFrame, delivery: DataFrame) -> DataFrame:
     return ranked(history, False).unionByName(ranked(delivery, True), allowMissingColumns=True)
 
 
+def changed_bars(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The bars that differ in `columns`, with `change_type` and the structs `old` and `new`."""
+    values, before, after = F.struct(*map(quoted, columns)), F.col("old"), F.col("new")
+    change = F.when(before.isNull(), INSERT).when(after.isNull(), DELETE).otherwise(UPDATE)
+    return (
+        old.select(*BAR_KEY, values.alias("old"))
+        .join(new.select(*BAR_KEY, values.alias("new")), list(BAR_KEY), "full")
+        .where(~before.eqNullSafe(after))
+        .withColumn("change_type", change)
+    )
+
+
 def quote_changes(history: DataFrame, delivery: DataFrame, config: FeatureConfig) -> DataFrame:
     """The bars whose best quotes a delivery inserts, updates or deletes, with both sides' values.
 
     Only the instruments in the delivery are built.
     """
-    history = attach(history, touched_instruments(delivery), [SYMBOL], SEQ, "left_semi")
+    touched = stage(delivery.select(SYMBOL).distinct(), "touched")
+    history = attach(history, touched, [SYMBOL], SEQ, "left_semi")
 
-    def bars(snapshots: DataFrame, side: str) -> DataFrame:
+    def bars(snapshots: DataFrame) -> DataFrame:
         observed = observed_bars(valid_quotes(snapshots, config.precision), config.step)
-        quotes = F.struct(*QUOTE_COLUMNS).alias(side)
-        return fill_grid(observed, config.step).select(*BAR_KEY, quotes)
+        return fill_grid(observed, config.step)
 
-    old, new = F.col("old"), F.col("new")
-    change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     values = [
         F.col(side)[name].alias(f"{side}_{short}")
         for side in ("old", "new")
         for name, short in SHORT_QUOTE_NAMES.items()
     ]
-    return (
-        bars(history, "old")
-        .join(bars(with_delivery(history, delivery), "new"), list(BAR_KEY), "full")
-        .where(~old.eqNullSafe(new))
-        .select(*BAR_KEY, change.alias("change_type"), *values)
-    )
+    changes = changed_bars(bars(history), bars(with_delivery(history, delivery)), QUOTE_COLUMNS)
+    return changes.select(*BAR_KEY, "change_type", *values)

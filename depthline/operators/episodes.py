@@ -56,4 +56,5 @@ def _changes(state: str, order: WindowSpec) -> Column:
 
 def _number_runs(rows: DataFrame, starts: Column, order: WindowSpec) -> DataFrame:
     marks = {"_starts": starts, "_is_last": F.lead(SYMBOL).over(order).isNull()}
-    return rows.withColumns(marks).withColumn("_run", F.count_if("_starts").over(rows_so_far(order)))
+    number = F.count_if("_starts").over(rows_so_far(order))
+    return rows.withColumns(marks).withColumn("_run", number)

@@ -1,17 +1,21 @@
 """Microstructure features, on a time grid or on the snapshots themselves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from depthline.config import FeatureConfig
 from depthline.functions.book import microstructure
 from depthline.functions.clock import period_index
+from depthline.functions.numeric import quoted
 from depthline.operators.cleaning import valid_snapshots
 from depthline.operators.resampling import Grid, fill_chunks, grid_chunks, observed_bars
 from depthline.operators.rolling import rolling_in_chunks, rolling_over_rows
 from depthline.operators.series import CHUNK
-from depthline.schema import BAR_KEY, QUOTE_COLUMNS, TIME
+from depthline.schema import BAR_KEY, QUOTE_COLUMNS, SYMBOL, TIME
 from depthline.sources.workspace import stage
 
+RESUMED_AT = "_resumed_at"
+
 
 def valid_quotes(snapshots: DataFrame, precision: str = "float") -> DataFrame:
     """The best quotes of each valid snapshot, without the raw columns."""
@@ -46,3 +50,19 @@ def features_of_chunks(chunks: DataFrame, grid: Grid) -> DataFrame:
     bars = fill_chunks(chunks, grid).withColumns(microstructure())
     rolled = rolling_in_chunks(bars, period_index(TIME, grid.step), grid.warm_up + 1)
     return rolled.where(grid.owns()).drop(CHUNK)
+
+
+def resumed(tails: DataFrame, observed: DataFrame) -> DataFrame:
+    """New observed bars behind the last few finished bars of their instruments.
+
+    The tails warm up fills and windows. Among the bars made from the result, `is_new` tells
+    those that come after them.
+    """
+    tail_end = F.max(TIME).over(Window.partitionBy(SYMBOL)).alias(RESUMED_AT)
+    marked = tails.select(*map(quoted, observed.columns), tail_end)
+    return marked.unionByName(observed, allowMissingColumns=True)
+
+
+def is_new() -> Column:
+    """True for a bar that comes after the tail from which its instrument was `resumed`."""
+    return F.col(RESUMED_AT).isNull() | (F.col(TIME) > F.col(RESUMED_AT))

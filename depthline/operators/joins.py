@@ -3,31 +3,48 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from depthline.sources.workspace import Written
+from depthline.sources.tables import Written
+from depthline.sources.workspace import stage
 
-BROADCAST_ROWS = 500_000
-SALTS = 256
+BROADCAST_BYTES = 64 * 2**20
+
+# Beyond the busiest thousand, no key holds over a thousandth of the rows; nor does any salt.
+HOT_KEYS = SALTS = 1000
 
 
 def attach(
-    rows: DataFrame, lookup: Written, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: Written,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    row_bytes: int = 128,
 ) -> DataFrame:
-    """Join a narrow lookup table onto rows of which one key may hold any share.
+    """Join a lookup table, of about `row_bytes` a row, onto rows where one key may hold any share.
 
-    A lookup that was counted at `BROADCAST_ROWS` or fewer is broadcast and the rows stay where
-    they are. A larger one is repeated under `SALTS` salts, and each key's rows are spread over
-    those by their `spread_by` column.
+    A lookup whose counted rows fit in `BROADCAST_BYTES` is broadcast, and the rows stay where they
+    are. With a larger one both sides are shuffled, and the rows of the busiest keys are spread
+    over salts by their `spread_by` column.
     """
-    if lookup.n_rows <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup.rows), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    repeated = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    keys = list(keys)
+    if lookup.n_rows * row_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup.rows), keys, how)
+
+    busiest = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
+    hot = stage(busiest.select(*keys, F.lit(SALTS).alias("_salt")), "hot-keys").rows
+    n_salts = F.coalesce("_salt", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt)
+
+    spread_out = salted(rows, F.pmod(F.hash(spread_by), n_salts))
+    repeated = salted(lookup.rows, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return spread_out.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def map_paired_groups(

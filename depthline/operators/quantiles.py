@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from depthline.operators.joins import attach
-from depthline.sources.workspace import Written, stage
+from depthline.sources.tables import Written
+from depthline.sources.workspace import stage
 
 SORT_LIMIT = 200_000
 SLOTS = 1024

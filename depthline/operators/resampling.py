@@ -10,7 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from depthline.functions.clock import DAY_MICROS, period_index, period_start
+from depthline.functions.clock import (
+    DAY_MICROS,
+    HOUR_MICROS,
+    MINUTE_MICROS,
+    SECOND_MICROS,
+    period_index,
+    period_start,
+)
 from depthline.functions.numeric import floor_div, quoted
 from depthline.operators.joins import attach
 from depthline.operators.series import CHUNK, rows_so_far
@@ -19,6 +26,7 @@ from depthline.sources.workspace import stage
 
 # Spark keeps window partitions of up to 4,096 rows in a plain array, which is the fastest.
 CHUNK_BARS = 4000
+LONGEST_DAILY_CHUNK = 100_000
 
 
 @dataclass(frozen=True)
@@ -37,11 +45,25 @@ class Grid:
         """A grid whose chunks are long enough for warm-up to add at most an eighth to the work."""
         return cls(step, step * max(CHUNK_BARS - warm_up, 8 * warm_up), warm_up)
 
+    @classmethod
+    def within_days(cls, step: int, warm_up: int) -> "Grid":
+        """A grid none of whose bars or chunks crosses UTC midnight."""
+        require_whole_bars_per_day(step)
+        spans = (DAY_MICROS, HOUR_MICROS, MINUTE_MICROS)
+        fitting = (span for span in spans if span <= LONGEST_DAILY_CHUNK * step)
+        return cls(step, next(fitting, SECOND_MICROS), warm_up)
+
     def owns(self) -> Column:
         """True for the rows that lie in their chunk, false for its warm-up and its end mark."""
         return period_index(TIME, self.span) == F.col(CHUNK)
 
 
+def require_whole_bars_per_day(step: int) -> None:
+    """Refuse a bar length whose grid would depend on an instrument's very first snapshot."""
+    if DAY_MICROS % step:
+        raise ValueError("Bars that are built piece by piece need an interval that divides the day")
+
+
 def observed_bars(snapshots: DataFrame, step: int, **aggregates: Column) -> DataFrame:
     """One bar for each instrument and period with snapshots, labelled by the period's start.
 

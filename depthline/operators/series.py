@@ -187,5 +187,5 @@ def _pad_days(bars: DataFrame, before: int, after: int) -> DataFrame:
 
 
 def _with_summary(rows: DataFrame, summary: DataFrame, chunk: str) -> DataFrame:
-    """Join each chunk's summary row on, in the partitioning that the chunk's window needs anyway."""
+    """Join on each chunk's summary row, in the partitioning that its window needs anyway."""
     return rows.join(summary.hint("shuffle_hash"), [SYMBOL, chunk])

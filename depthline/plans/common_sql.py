@@ -147,7 +147,8 @@ def forward_return(horizon: int | str, order: str = IN_TIME_ORDER) -> str:
 def with_inputs_and_target(bars: str) -> str:
     """Tidy bars with the ten model inputs, the 5-bar return `r`, `target` and their `position`."""
     return f"""(
-    SELECT *, CASE WHEN r > 2e-4 THEN 1 WHEN r < -2e-4 THEN -1 WHEN r IS NOT NULL THEN 0 END AS target
+    SELECT *,
+        CASE WHEN r > 2e-4 THEN 1 WHEN r < -2e-4 THEN -1 WHEN r IS NOT NULL THEN 0 END AS target
     FROM (
         SELECT *, {forward_return(5)} AS r, row_number() OVER w AS position,
             {each("imbalance - lag(imbalance, {0}) OVER w AS imbalance_delta_{0}", [1, 3, 5])},

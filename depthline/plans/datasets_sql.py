@@ -21,7 +21,8 @@ _BARS_PER_SETTING = f"""(
         {forward_return("target_horizon_min", "PARTITION BY config_id, symbol ORDER BY position")}
             AS own_return
     FROM (SELECT * EXCLUDE (setting), setting.* FROM (
-        SELECT *, unnest((SELECT list(ml_configs) FROM ml_configs)) AS setting FROM {LABELLED_BARS}))
+        SELECT *, unnest((SELECT list(ml_configs) FROM ml_configs)) AS setting
+        FROM {LABELLED_BARS}))
     WHERE target_horizon_min >= 1)"""
 
 FORWARD_RETURNS = f"""
@@ -38,7 +39,8 @@ SELECT symbol, target, count(*) AS n_bars,
 FROM {LABELLED_BARS} WHERE target IS NOT NULL GROUP BY symbol, target"""
 
 LABEL_BALANCE_PER_SETTING = f"""
-SELECT config_id, {each("coalesce(n_{0}, 0) AS n_{0}", ["bearish", "neutral", "bullish", "unlabelled"])}
+SELECT config_id,
+    {each("coalesce(n_{0}, 0) AS n_{0}", ["bearish", "neutral", "bullish", "unlabelled"])}
 FROM ml_configs LEFT JOIN (
     SELECT config_id, count(*) FILTER (own_return < -return_threshold_bps / 1e4) AS n_bearish,
         count(*) FILTER (abs(own_return) <= return_threshold_bps / 1e4) AS n_neutral,
@@ -47,7 +49,8 @@ FROM ml_configs LEFT JOIN (
     FROM {_BARS_PER_SETTING} GROUP BY config_id) USING (config_id)
 WHERE target_horizon_min >= 1 AND return_threshold_bps >= 0 AND isfinite(return_threshold_bps)"""
 
-COMPLETE_INPUTS = f"SELECT symbol, system_time, {INPUTS} FROM {LABELLED_BARS} WHERE {HAS_ALL_INPUTS}"
+COMPLETE_INPUTS = f"""
+SELECT symbol, system_time, {INPUTS} FROM {LABELLED_BARS} WHERE {HAS_ALL_INPUTS}"""
 
 LAGGED_VALUES = f"""
 SELECT symbol, system_time, lag_bars, lag(imbalance, lag_bars) OVER w AS imbalance_lag,
@@ -60,7 +63,8 @@ WINDOW w AS (PARTITION BY symbol, lag_bars ORDER BY system_time)"""
 
 SPLIT_MATRIX = f"""
 SELECT symbol, system_time, {INPUTS}, target,
-    CASE WHEN row_number() OVER ({IN_TIME_ORDER}) <= floor(8e-1 * count(*) OVER (PARTITION BY symbol))
+    CASE WHEN row_number() OVER ({IN_TIME_ORDER})
+            <= floor(8e-1 * count(*) OVER (PARTITION BY symbol))
         THEN 'train' ELSE 'test' END AS split
 FROM {LABELLED_BARS} WHERE target IS NOT NULL AND {HAS_ALL_INPUTS}"""
 

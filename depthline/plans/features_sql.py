@@ -68,8 +68,10 @@ QUOTE_CHANGES = f"""
 SELECT symbol, system_time,
     CASE WHEN a.is_filled IS NULL THEN 'insert' WHEN b.is_filled IS NULL THEN 'delete'
         ELSE 'update' END AS change_type,
-    a.bid_price_1 AS old_bid, a.ask_price_1 AS old_ask, a.bid_qty_1 AS old_bq, a.ask_qty_1 AS old_aq,
-    b.bid_price_1 AS new_bid, b.ask_price_1 AS new_ask, b.bid_qty_1 AS new_bq, b.ask_qty_1 AS new_aq
+    a.bid_price_1 AS old_bid, a.ask_price_1 AS old_ask,
+    a.bid_qty_1 AS old_bq, a.ask_qty_1 AS old_aq,
+    b.bid_price_1 AS new_bid, b.ask_price_1 AS new_ask,
+    b.bid_qty_1 AS new_bq, b.ask_qty_1 AS new_aq
 FROM {grid(KEPT_SNAPSHOTS)} AS a
 FULL JOIN {grid(_KEPT_WITH_DELIVERY)} AS b USING (symbol, system_time)
 WHERE {" OR ".join(f"a.{name} IS DISTINCT FROM b.{name}" for name in QUOTES)}"""

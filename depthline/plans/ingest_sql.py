@@ -22,7 +22,8 @@ _FIELDS = """[
     FOR field IN regexp_extract_all(',' || {0}, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1)]"""
 
 _FILES = rf"""(
-    SELECT *, [name FOR name IN {sorted(REQUIRED_COLUMNS)} IF NOT list_contains(header, name)] AS absent
+    SELECT *,
+        [name FOR name IN {sorted(REQUIRED_COLUMNS)} IF NOT list_contains(header, name)] AS absent
     FROM (
         SELECT *, {_FIELDS.format("coalesce(lines[1], '')")} AS header
         FROM (
@@ -119,7 +120,8 @@ FROM (
 GROUP BY symbol"""
 
 FEED_GAPS = f"""
-SELECT symbol, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) // 60000000 AS n_minutes,
+SELECT symbol, gap_start, gap_end,
+    (epoch_us(gap_end) - epoch_us(gap_start)) // 60000000 AS n_minutes,
     (SELECT count(DISTINCT system_time) FROM book_snapshots AS sent
         WHERE sent.symbol = gaps.symbol AND system_time >= gap_start AND system_time < gap_end
     ) AS n_rejected,

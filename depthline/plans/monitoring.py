@@ -39,7 +39,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def directional_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bullish and Bearish metrics, and accuracy, per model and instrument."""
-    return evaluation.directional_metrics(confusion_cells(_judged(spark, data_dir), [MODEL, SYMBOL]))
+    cells = confusion_cells(_judged(spark, data_dir), [MODEL, SYMBOL])
+    return evaluation.directional_metrics(cells)
 
 
 def low_precision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

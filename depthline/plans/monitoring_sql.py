@@ -73,7 +73,9 @@ SELECT model_name, 'weighted avg', {each("sum({0} * support) / n_scores", _METRI
     accuracy
 FROM classes GROUP BY model_name, n_scores, accuracy"""
 
-_BY_DIRECTION = "max({0}) FILTER (label = 1) AS {0}_bullish, max({0}) FILTER (label = -1) AS {0}_bearish"
+_BY_DIRECTION = (
+    "max({0}) FILTER (label = 1) AS {0}_bullish, max({0}) FILTER (label = -1) AS {0}_bearish"
+)
 
 DIRECTIONAL_METRICS = f"""
 SELECT model_name, symbol, n_scores, {each(_BY_DIRECTION, _METRICS)}, accuracy

@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # pandas writes nanosecond timestamps, which Spark reads only as integers.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # Unlike the default INT96, this lets readers skip row groups by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Filling and scoring are heavy for the bytes that they read, so small partitions stay apart.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

@@ -17,7 +17,8 @@ from depthline.functions.numeric import column_named
 from depthline.functions.text import read_field, read_number, split_fields
 from depthline.operators.joins import attach
 from depthline.schema import REQUIRED_COLUMNS, SEQ, SYMBOL, TIME
-from depthline.sources.workspace import Written, stage
+from depthline.sources.tables import Written
+from depthline.sources.workspace import stage
 
 # A capture is named <symbol>_<file id>.<suffix>, the symbol percent-encoded where needed.
 # The id gives the order of delivery. Without one, the whole stem is the symbol.
@@ -169,13 +170,12 @@ class Captures:
         positions = F.transform(
             F.lit(in_header), lambda name: (F.array_position("columns", name) - 1).cast("short")
         )
-        layouts = self.files.rows.where(F.col("status") == "ok").select(
-            "uri", *FILE_COLUMNS, F.xxhash64("header").alias("header"), positions.alias("positions")
-        )
+        header = F.when(F.col("status") == "ok", F.xxhash64("header")).alias("header")
+        layouts = self.files.select("uri", *FILE_COLUMNS, header, positions.alias("positions"))
         lines = self.lines.select("uri", _line_text().alias("line")).where(_is_filled())
         records = (
-            attach(lines, Written(layouts, self.files.n_rows, {}), ["uri"], spread_by="line")
-            .where(F.xxhash64("line") != F.col("header"))
+            attach(lines, layouts, ["uri"], spread_by="line", row_bytes=512 + 2 * len(in_header))
+            .where(F.col("header").isNotNull() & (F.xxhash64("line") != F.col("header")))
             .withColumn("fields", split_fields(F.col("line")))
         )
         values = [

@@ -120,7 +120,7 @@ def _parquet_snapshots(spark: SparkSession, path: str, timestamp_column: str) ->
 
 
 def _with_symbol(rows: DataFrame, path: str) -> DataFrame:
-    """Name the instrument of rows that name none: after each file of a glob, else after the path."""
+    """Give rows without a `symbol` that of their file in a glob, else that of the path."""
     if SYMBOL in rows.columns:
         return rows
     is_glob = re.search(r"[*?\[{]", str(path))

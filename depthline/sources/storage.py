@@ -1,44 +1,56 @@
 """Small file operations on any file system that Spark can reach."""
 
+import uuid
 from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system that holds `path`, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+class OwnFolder:
+    """A new folder with a unique name. These are the only folders that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = qualified(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was put in it."""
+        self._system.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._system.deleteOnExit(self._location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as an absolute location with its scheme."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`, or matches it as a glob."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     return system.exists(location) or bool(system.globStatus(location))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a folder is at `path`."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     system.mkdirs(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of what lies directly in a folder; none if the folder does not exist."""
-    system, location = locate(spark, folder)
+    system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -46,21 +58,21 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def version_of(spark: SparkSession, path: str) -> tuple[int, int]:
     """Modification time and total size, which change when a file or table is rewritten."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     modified = system.getFileStatus(location).getModificationTime()
     return modified, system.getContentSummary(location).getLength()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is not taken."""
-    system, location = locate(spark, source)
-    if not system.rename(location, locate(spark, target)[1]):
+    system, location = _locate(spark, source)
+    if not system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, creating its folders."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(text.encode())
@@ -69,8 +81,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small UTF-8 file."""
-    system, location = locate(spark, path)
+    """Read a small UTF-8 file. One that does not exist reads as empty."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return ""
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -84,3 +98,9 @@ def require_separate(spark: SparkSession, input_paths: Iterable[str], output_pat
     for path in input_paths:
         if f"{qualified(spark, path)}/".startswith(output_folder):
             raise ValueError(f"Output {output_path} would replace the input {path}")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `path`, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,18 +1,39 @@
-"""Parquet tables: reading them, and replacing some of their partitions."""
+"""Parquet tables: reading them, writing them, and replacing some of their partitions."""
 
 import json
+import logging
+import re
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depthline.sources import storage
 
+log = logging.getLogger(__name__)
+
 # The values of a partition's columns as they are written in its path.
 Partition = tuple[str, ...]
 
+# What lies in a table that Spark wrote: data files, partitions, checksums and bookkeeping.
+TABLE_ENTRY = re.compile(r"part-.*|\w+=.*|\..*\.crc|\.spark-staging-.*|_.*")
+
+
+@dataclass(frozen=True)
+class Written:
+    """A table that was just written: its rows read back, and what was measured on the way."""
+
+    rows: DataFrame
+    n_rows: int
+    metrics: dict[str, Any]
+
+    def select(self, *columns: Column | str) -> "Written":
+        """Some columns of the table, still with its row count."""
+        return replace(self, rows=self.rows.select(*columns))
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name` in a folder of Parquet tables."""
@@ -38,6 +59,28 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def write_table(
+    rows: DataFrame,
+    path: str,
+    partition_by: tuple[str, ...] = (),
+    compression: str = "snappy",
+    metrics: dict[str, Column] | None = None,
+) -> Written:
+    """Write Parquet, creating folders. An earlier table is replaced; anything else is refused.
+
+    The row count and the aggregates in `metrics` are taken during the write, at no extra pass.
+    """
+    spark, seen = rows.sparkSession, Observation()
+    if not all(map(TABLE_ENTRY.fullmatch, storage.child_names(spark, path))):
+        raise FileExistsError(f"{path} holds something other than earlier output")
+    measures = [value.alias(name) for name, value in (metrics or {}).items()]
+    observed = rows.observe(seen, F.count("*").alias("_n_rows"), *measures)
+    observed.write.parquet(str(path), "overwrite", list(partition_by), compression)
+    measured = dict(seen.get)
+    stored = spark.read.schema(rows.schema).parquet(str(path))
+    return Written(stored, measured.pop("_n_rows"), measured)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A plain Parquet folder, partitioned by dates or integers, with a single writer."""
@@ -75,38 +118,43 @@ class PartitionedTable:
         )
         filled = {tuple(row) for row in seen.get["partitions"]}
         for partition in set(partitions) - filled:
-            nothing = rows.drop(*self.partition_by).limit(0)
-            nothing.write.parquet(self._folder(partition), "overwrite")
+            if storage.exists(self.spark, self._folder(partition)):
+                write_table(rows.drop(*self.partition_by).limit(0), self._folder(partition))
         return sorted(filled)
 
-    def rewrite(self, rows: DataFrame, partitions: list[Partition]) -> None:
-        """Like `replace`, for rows that are made from the table's own.
+    def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Take out the stored rows that match `keys` and put in `rows`, whose keys are among those.
 
-        They cannot be made again once a partition is half replaced, so they are set down in full
-        first. `recover` completes a rewrite that was stopped after that.
+        `keys` include the partition columns, and no other partition is touched. The rows that stay
+        could not be read again from a half-replaced partition, so the new content is set down in
+        full first. `recover` completes an upsert that was stopped after that.
         """
-        rows.write.parquet(self._pending_rows, "overwrite")
-        storage.write_text(self.spark, self._pending_list, json.dumps(partitions) + "\n")
-        self.recover()
+        partitions = self.partitions_of(keys)
+        if not partitions:
+            return
+        staying = self.read(rows.schema, partitions).join(keys, keys.columns, "left_anti")
+        pending = storage.OwnFolder(self.spark, f"{self.path}/_pending", "rows")
+        write_table(staying.unionByName(rows), pending.path)
+        note = {"rows": pending.path, "partitions": partitions}
+        storage.write_text(self.spark, self._pending_note, json.dumps(note) + "\n")
+        self._publish(note)
+        pending.remove()
 
     def recover(self) -> None:
-        """Complete a stopped `rewrite`, if there is one."""
-        if not storage.exists(self.spark, self._pending_list):
-            return
-        listed = storage.read_text(self.spark, self._pending_list)
-        if listed.endswith("\n"):
-            rows = self.spark.read.parquet(self._pending_rows)
-            self.replace(rows, map(tuple, json.loads(listed)))
-            storage.write_text(self.spark, self._pending_list, "")
-            self.spark.range(0).write.parquet(self._pending_rows, "overwrite")
+        """Complete a stopped `upsert`, if there is one."""
+        text = storage.read_text(self.spark, self._pending_note)
+        if text.endswith("\n"):
+            note = json.loads(text)
+            self._publish(note)
+            log.warning("Completed a stopped upsert; %s is no longer needed", note["rows"])
 
-    @property
-    def _pending_rows(self) -> str:
-        return f"{self.path}/_pending/rows"
+    def _publish(self, note: dict[str, Any]) -> None:
+        self.replace(self.spark.read.parquet(note["rows"]), map(tuple, note["partitions"]))
+        storage.write_text(self.spark, self._pending_note, "")
 
     @property
-    def _pending_list(self) -> str:
-        return f"{self.path}/_pending/partitions.json"
+    def _pending_note(self) -> str:
+        return f"{self.path}/_pending/upsert.json"
 
     def _folder(self, partition: Partition) -> str:
         levels = [f"{name}={value}" for name, value in zip(self.partition_by, partition)]

@@ -10,46 +10,24 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
-from functools import cache
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from depthline.sources import storage
+from depthline.sources.storage import OwnFolder
+from depthline.sources.tables import Written, write_table
 
+_application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
-@dataclass(frozen=True)
-class Written:
-    """A table that was just written: its rows read back, and what was measured on the way."""
-
-    rows: DataFrame
-    n_rows: int
-    metrics: dict[str, Any]
-
-
 def application_folder(spark: SparkSession) -> str:
     """This application's own folder on shared storage."""
-    shared = spark.conf.get("spark.checkpoint.dir", None)
-    return _make_application_folder(spark, shared or "")
-
-
-@cache
-def _make_application_folder(spark: SparkSession, shared: str) -> str:
-    context = spark.sparkContext
-    if not shared and re.match(r"local($|\[|-cluster)", context.master):
-        shared = f"file://{tempfile.gettempdir()}"
-    shared = shared or context.getCheckpointDir()
-    if not shared:
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    folder = storage.qualified(spark, f"{shared}/depthline-{uuid.uuid4().hex}")
-    system, location = storage.locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+    key = spark.sparkContext.applicationId, _shared_folder(spark)
+    if key not in _application_folders:
+        folder = OwnFolder(spark, key[1], "depthline")
+        folder.remove_on_exit()
+        _application_folders[key] = folder.path
+    return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -59,37 +37,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove whatever is staged inside the block when it ends, so live jobs leave no trail."""
-    folder = scratch_path(spark, "scope")
-    token = _scope_folder.set(folder)
+    """Remove whatever is staged inside the block when it ends, so long jobs leave no trail."""
+    folder = OwnFolder(spark, application_folder(spark), "scope")
+    token = _scope_folder.set(folder.path)
     try:
         yield
     finally:
         _scope_folder.reset(token)
-        system, location = storage.locate(spark, folder)
-        system.delete(location, True)
-
-
-def write_table(
-    rows: DataFrame,
-    path: str,
-    partition_by: tuple[str, ...] = (),
-    compression: str = "snappy",
-    metrics: dict[str, Column] | None = None,
-) -> Written:
-    """Write Parquet, creating folders and replacing earlier output.
-
-    The row count and the aggregates in `metrics` are taken during the write, at no extra pass.
-    """
-    seen = Observation()
-    measures = [value.alias(name) for name, value in (metrics or {}).items()]
-    observed = rows.observe(seen, F.count("*").alias("_n_rows"), *measures)
-    observed.write.parquet(
-        str(path), mode="overwrite", partitionBy=list(partition_by), compression=compression
-    )
-    measured = dict(seen.get)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(str(path))
-    return Written(stored, measured.pop("_n_rows"), measured)
+        folder.remove()
 
 
 def stage(
@@ -108,3 +63,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(f"{application_folder(rows.sparkSession)}/checkpoints")
     return rows.checkpoint()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only on a single machine can a temporary one stand in."""
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if not shared and re.match(r"local($|\[|-cluster)", context.master):
+        return f"file://{tempfile.gettempdir()}"
+    if not (shared := shared or context.getCheckpointDir()):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    return shared

@@ -13,12 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from depthline.config import MINUTE_FEATURES, FeatureConfig, Interval, interval_micros
 from depthline.functions.book import microstructure
-from depthline.functions.clock import DAY_MICROS, HOUR_MICROS, period_index, period_start
+from depthline.functions.clock import DAY_MICROS, HOUR_MICROS, period_index, period_start, utc_day
 from depthline.operators.cleaning import first_per_key, quote_versions, valid_versions
 from depthline.operators.evaluation import confusion_cells, directional_precision
 from depthline.operators.resampling import observed_bars
+from depthline.operators.series import with_day
 from depthline.operators.signals import MODEL, judged_predictions
-from depthline.schema import QUOTE_COLUMNS, SYMBOL, TIME
+from depthline.schema import DAY, QUOTE_COLUMNS, SYMBOL, TIME
 from depthline.sources.tables import PartitionedTable
 from depthline.streaming.job import BATCH, LiveJob
 
@@ -125,7 +126,7 @@ class PrecisionMonitor(RevisableTable):
     """Each model's hourly Bearish and Bullish precision, where a newer score replaces the older.
 
     `outcomes` is a static table as from `operators.signals.outcomes`. Each batch reads only the
-    stretches of time that it touches, so store it sorted or partitioned by time.
+    days that it touches, so store it sorted or partitioned by `utc_day`.
     """
 
     def __init__(
@@ -133,12 +134,12 @@ class PrecisionMonitor(RevisableTable):
     ) -> None:
         super().__init__(scores, folder, period, result_time="hour_start")
         self._require_whole(HOUR_MICROS, "hours")
-        self.outcomes = outcomes
+        self.outcomes = with_day(outcomes)
 
     def derive(self, versions: DataFrame, periods: list[int]) -> DataFrame:
-        first, last = min(periods, default=0), max(periods, default=0)
-        start, end = (F.timestamp_micros(F.lit(p * self.period)) for p in (first, last + 1))
-        is_due = F.col(TIME).between(start, end) & period_index(TIME, self.period).isin(periods)
+        bounds = min(periods, default=0), max(periods, default=0) + 1
+        days = [utc_day(f"timestamp_micros({period * self.period})") for period in bounds]
+        is_due = F.col(DAY).between(*days) & period_index(TIME, self.period).isin(periods)
         judged = judged_predictions(versions, self.outcomes.where(is_due))
         hourly = judged.withColumn("hour_start", period_start(TIME, HOUR_MICROS))
         return directional_precision(confusion_cells(hourly, [MODEL, "hour_start"]))

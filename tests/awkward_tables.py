@@ -154,7 +154,8 @@ def _settings():
         "target_horizon_min": pa.array([5, 5, 0, 1, 45, 3, 2], pa.int32()),
         "return_threshold_bps": [2.0, 2.0, 2.0, 0.0, 5.0, -1.0, 1.0],
         "lags": pa.array(
-            [[1, 2, 3], [1, 2, 3], [4], [], [12, 1, 12, 0, -2, None], [2], [1]], pa.list_(pa.int32())
+            [[1, 2, 3], [1, 2, 3], [4], [], [12, 1, 12, 0, -2, None], [2], [1]],
+            pa.list_(pa.int32()),
         ),
         "test_size": [0.2, 0.2, 0.2, 0.3, 0.25, 0.1, 1.0],
         "confidence_threshold": [0.6] * 7,

@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -73,6 +74,14 @@ def column(rows: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in records(rows, *(order or ("symbol", "system_time")))]
 
 
+def largest_share_in_one_task(rows: DataFrame) -> float:
+    """The share of the rows in the fullest partition, with small partitions left unmerged."""
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with with_settings(rows.sparkSession, unmerged):
+        sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def mean_recall(rows: pd.DataFrame) -> float:
     """The share of right predictions per target, averaged over the targets."""
     return (rows.prediction == rows.target).groupby(rows.target).mean().mean()

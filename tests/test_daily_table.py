@@ -75,16 +75,28 @@ def test_extension_skips_complete_days_and_redoes_a_half_written_one(spark, tabl
     assert_full_build(table, HISTORY)
 
 
+def test_extension_needs_only_the_new_snapshots(spark, table):
+    rows = [*HISTORY, snapshot(60, at(200, days=3), 55, symbol="B")]
+    for day in DAYS:
+        of_day = snapshots(spark, [row for row in rows if row[2].date() == day])
+        assert table.extend(of_day) == [day]
+        if day == DAYS[1]:
+            correction = snapshot(70, at(1400), 90)
+            so_far = snapshots(spark, [row for row in rows if row[2].date() <= day])
+            table.merge(so_far, snapshots(spark, [correction]))
+    assert_full_build(table, [*rows, correction])
+
+
 def test_merge_rewrites_only_what_differs(spark, table):
     history, delivery = snapshots(spark, HISTORY), snapshots(spark, DELIVERY)
     table.build(history)
     quiet_day = files(table, DAYS[1])
-    assert table.merge(history, delivery) == {"inserted": 3, "updated": 4, "deleted": 24}
+    assert table.merge(history, delivery) == {"insert": 3, "update": 4, "delete": 24}
     assert_full_build(table, HISTORY + DELIVERY)
     assert files(table, DAYS[1]) == quiet_day
 
     merged = files(table)
-    assert table.merge(history, delivery) == {"inserted": 0, "updated": 0, "deleted": 0}
+    assert table.merge(history, delivery) == {"insert": 0, "update": 0, "delete": 0}
     assert files(table) == merged
 
 

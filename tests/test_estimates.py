@@ -70,8 +70,9 @@ def test_running_caps(spark, folder):
 
 def test_running_caps_are_extended_without_the_old_bars(spark, tmp_path):
     day = F.floor(F.col("id") / 86_400)
+    is_rare = (F.col("id") % 1000 == 0) & day.isin(0, 3)
     bars = spark.range(4 * 86_400).select(
-        F.when((F.col("id") % 1000 == 0) & day.isin(0, 3), "rare").otherwise("busy").alias("symbol"),
+        F.when(is_rare, "rare").otherwise("busy").alias("symbol"),
         F.timestamp_seconds(F.col("id") + int(at().timestamp())).alias("system_time"),
         (F.pmod(F.hash("id"), 10**6) * (1.0 + day)).alias("spread"),
         *(F.lit(1.0).alias(name) for name in ("mid_price", "imbalance", "z_score")),

@@ -40,8 +40,8 @@ def test_horizon_and_band_are_settings(spark):
 
 def test_only_bars_with_inputs_and_target_are_split(spark):
     split = dataset.split_by_time(dataset.labelled_matrix(make_bars(spark), CONFIG), 0.2)
-    rows = records(split, "system_time")
-    assert [(row["system_time"], row["split"]) for row in rows] == [(at(5), "train"), (at(6), "test")]
+    assert column(split, "system_time") == [at(5), at(6)]
+    assert column(split, "split") == ["train", "test"]
 
 
 def test_the_cut_is_taken_in_double(spark):

@@ -3,13 +3,12 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from depthline.config import MINUTE_FEATURES, ModelConfig
 from depthline.operators.dataset import complete_inputs
 from depthline.operators.features import feature_bars
 from depthline.plans import analysis, datasets, features, ingest, monitoring
-from tests.support import data_dir, with_settings
+from tests.support import data_dir, largest_share_in_one_task
 
 
 def final_plan(rows) -> str:
@@ -17,12 +16,6 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def largest_share_in_one_task(rows) -> float:
-    with with_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize(
     "query",
     [
@@ -66,7 +59,8 @@ def test_a_single_instrument_is_spread_over_tasks(spark):
         "timestamp_seconds(id * 60) as system_time",
         "-1e-4 as bids_distance_0",
         *(f"1e-4 as {name}" for name in ("asks_distance_0", "spread", "imbalance", "z_score")),
-        *(f"1e2 as {name}" for name in ("midpoint", "mid_price", "bids_notional_0", "asks_notional_0")),
+        *(f"1e2 as {name}" for name in ("midpoint", "mid_price")),
+        *(f"1e1 as {side}_notional_0" for side in ("bids", "asks")),
     )
     assert largest_share_in_one_task(feature_bars(rows, MINUTE_FEATURES)) < 0.3
     assert largest_share_in_one_task(complete_inputs(rows, ModelConfig())) < 0.3

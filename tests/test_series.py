@@ -14,7 +14,7 @@ from depthline.operators import joins, quantiles
 from depthline.operators.episodes import runs
 from depthline.operators.series import CHUNK, even_cuts, latest_bars, with_chunks, with_offsets
 from depthline.sources.workspace import stage
-from tests.support import assert_same_rows, at, column, records
+from tests.support import assert_same_rows, at, column, largest_share_in_one_task, records
 
 SCHEMA = "symbol string, system_time timestamp, value int"
 
@@ -98,9 +98,10 @@ def test_exact_quantiles_equal_numpy(spark, monkeypatch, keys, sort_limit):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch, how):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
-    rows = spark.range(600).withColumn("key", F.greatest(F.col("id") % 9, F.lit(4)))
-    lookup = stage(spark.range(7).selectExpr("id as key", "id * id as square"), "lookup")
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1)
+    monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    rows = spark.range(600).withColumn("key", F.greatest(F.col("id") % 90, F.lit(50)))
+    lookup = stage(spark.range(70).selectExpr("id as key", "id * id as square"), "lookup")
     joined = joins.attach(rows, lookup, ["key"], "id", how)
     assert_same_rows(joined, rows.join(lookup.rows, "key", how))
-    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert largest_share_in_one_task(joined) < 0.5

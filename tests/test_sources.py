@@ -14,7 +14,7 @@ from depthline.schema import BAR_COLUMNS, REQUIRED_COLUMNS
 from depthline.sources.archive import restore_captures
 from depthline.sources.captures import Captures
 from depthline.sources.snapshots import load_bars, load_snapshots
-from depthline.sources.tables import read_table
+from depthline.sources.tables import read_table, write_table
 from depthline.sources.workspace import application_folder, scratch_scope, stage
 from tests.support import assert_same_rows, at, column, records, with_settings
 
@@ -135,6 +135,14 @@ def test_output_may_not_replace_the_input(spark, tmp_path):
     assert capture.exists()
 
 
+def test_only_earlier_output_is_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_table(spark.range(1), path)
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_formats_are_consolidated_by_column_name(spark, tmp_path):
     paths = [tmp_path / name for name in ("ONE.csv", "TWO.parquet", "THREE.json")]
     write_capture(paths[0], f"2024-01-01 00:00:05,100,{BOOK}")
@@ -176,5 +184,6 @@ def test_scratch_tables_lie_in_the_shared_folder_and_leave_with_their_scope(spar
     assert spark.conf.get("spark.checkpoint.dir") in application_folder(spark)
     with scratch_scope(spark):
         file = Path(stage(spark.range(1), "one").rows.inputFiles()[0].removeprefix("file://"))
-        assert file.is_relative_to(application_folder(spark).removeprefix("file:")) and file.exists()
+        assert file.is_relative_to(application_folder(spark).removeprefix("file:"))
+        assert file.exists()
     assert not file.exists()

@@ -69,7 +69,8 @@ def test_bars_wait_for_the_watermark_and_come_out_in_order(spark, tmp_path):
     job().catch_up()
     assert column(job().result(), "system_time") == [at(0)]
 
-    feed.send(alerting_bar(1, 11), alerting_bar(2, 11.5), alerting_bar(4, 14.5), alerting_bar(6, 15))
+    feed.send(alerting_bar(1, 11), alerting_bar(2, 11.5))
+    feed.send(alerting_bar(4, 14.5), alerting_bar(6, 15))
     job().catch_up()
     assert column(job().result(), "system_time") == [at(0), at(1), at(2), at(3)]
 
