@@ -9,7 +9,7 @@ from depthline.functions.book import best_quotes, is_valid_book
 from depthline.functions.numeric import column_named, finite_column, null_non_finite
 from depthline.operators.checks import require_columns
 from depthline.operators.series import CHUNK, even_cuts, number_rows, with_chunks
-from depthline.schema import BAR_COLUMNS, BAR_KEY, QUOTE_COLUMNS, SEQ, TIME
+from depthline.schema import BAR_COLUMNS, BAR_KEY, QUOTE_COLUMNS, SEQ, SYMBOL, TIME
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:
@@ -28,7 +28,8 @@ def last_versions(snapshots: DataFrame) -> DataFrame:
     `seq` can have any type that sorts by arrival, a struct included.
     """
     timed = snapshots.where(F.col(TIME).isNotNull())
-    return first_per_key(timed, BAR_KEY, F.desc(SEQ))
+    # Times differ more often than symbols, so leading with them makes the sorts cheaper.
+    return first_per_key(timed, [TIME, SYMBOL], F.desc(SEQ))
 
 
 def quote_versions(snapshots: DataFrame, precision: str = "float") -> DataFrame:

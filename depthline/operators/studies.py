@@ -123,6 +123,34 @@ def signal_decay(bars: DataFrame, max_horizon: int = 60) -> DataFrame:
     )
 
 
+def weighted_mid_accuracy(bars: DataFrame) -> DataFrame:
+    """Per instrument: the weighted mid against the plain mid as a forecast of the next bar's mid.
+
+    Errors are mean absolute errors in basis points. `hit_rate` is how often the mid moved the way
+    that the weighted mid leaned, among the `n_moves` bars with both a lean and a move.
+    """
+    mid = F.col("mid_price")
+    returns = {
+        "lean": price_return(mid, F.col("weighted_mid")),
+        "move": price_return(mid, F.col(lead_name("mid_price", 1))),
+    }
+    lean, move = map(F.col, returns)
+    is_hit = F.when(lean * move != 0, lean * move > 0)
+    return (
+        with_offsets(bars.select(*BAR_KEY, "mid_price", "weighted_mid"), leads={"mid_price": [1]})
+        .withColumns(returns)
+        .dropna(subset=list(returns))
+        .groupBy(SYMBOL)
+        .agg(
+            F.count("*").alias("n_bars"),
+            (F.avg(F.abs(move)) * BPS_PER_UNIT).alias("mid_error_bps"),
+            (F.avg(F.abs(move - lean)) * BPS_PER_UNIT).alias("weighted_mid_error_bps"),
+            F.count(is_hit).alias("n_moves"),
+            F.avg(is_hit.cast("int")).alias("hit_rate"),
+        )
+    )
+
+
 def _correlation_by_horizon(
     bars: DataFrame, horizons: Sequence[int], keys: Sequence[str]
 ) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depthline.config import ModelConfig
+from depthline.config import MINUTE_FEATURES, ModelConfig
+from depthline.functions.book import microstructure
 from depthline.jobs.analysis import RunningSpreadCaps, export_panels, study_imbalance
 from depthline.operators import regimes, studies
-from depthline.operators.features import snapshot_features
+from depthline.operators.features import snapshot_features, valid_quotes
+from depthline.operators.resampling import fill_grid, observed_bars
 from depthline.sources.tables import read_table, table_path
 from depthline.sources.workspace import scratch_path
 
@@ -45,6 +47,13 @@ def imbalance_signal_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.signal_decay(_bars(spark, data_dir))
 
 
+def weighted_mid_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the weighted mid foretells the next minute's mid better than the mid itself does."""
+    quotes, step = valid_quotes(read_table(spark, data_dir, "book_snapshots")), MINUTE_FEATURES.step
+    bars = fill_grid(observed_bars(quotes, step), step).withColumns(microstructure())
+    return studies.weighted_mid_accuracy(bars)
+
+
 def market_regime_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table behind the charts of price, capped spread, pressure and z-score."""
     return export_panels(spark, table_path(data_dir, "feature_bars"), scratch_path(spark, "panels"))

@@ -4,13 +4,18 @@ from depthline.plans.common_sql import (
     BAND,
     BARS,
     IN_TIME_ORDER,
+    KEPT_SNAPSHOTS,
     LABELLED_BARS,
     PRESSURE,
     UTC_DAY,
     UTC_TIME,
     each,
     forward_return,
+    grid,
+    microstructure,
     period_start,
+    quantile,
+    sorted_values,
 )
 from depthline.schema import QUINTILE_NAMES
 
@@ -27,27 +32,14 @@ _RETURNS = f"""(
     FROM {BARS})"""
 
 
-def _quantile(numerator: int | str, denominator: int) -> str:
-    scaled = f"((len(sorted) - 1) * {numerator})"
-    lower = f"sorted[{scaled} // {denominator} + 1]"
-    upper = f"sorted[({scaled} + {denominator - 1}) // {denominator} + 1]"
-    return f"{lower} + ({upper} - {lower}) * ({scaled} % {denominator} / {denominator})"
-
-
-def _sorted_values(rows: str, column: str, keys: str) -> str:
-    return f"""(
-    SELECT {keys}, list({column} + 0 ORDER BY {column}) AS sorted
-    FROM {rows} WHERE {column} IS NOT NULL GROUP BY ALL)"""
-
-
 def _bucketed(key: str) -> str:
     return f"""(
     SELECT *, coalesce(list_unique(edges) = 6, false) AS edges_distinct,
         CASE WHEN edges_distinct THEN
             {" + ".join(f"(edges[{k}] < imbalance)::INTEGER" for k in (2, 3, 4, 5))} END AS bucket
     FROM {_RETURNS} LEFT JOIN (
-        SELECT {key}, [{_quantile("k", 5)} FOR k IN range(6)] AS edges
-        FROM {_sorted_values(_RETURNS, "imbalance", key)}) USING ({key}))"""
+        SELECT {key}, [{quantile("k", 5)} FOR k IN range(6)] AS edges
+        FROM {sorted_values(_RETURNS, "imbalance", key)}) USING ({key}))"""
 
 
 def _mean_bps(returns: str) -> str:
@@ -96,13 +88,23 @@ SELECT horizon, coalesce(n_pairs, 0) AS n_pairs, correlation
 FROM (SELECT unnest(range(1, 61))::INTEGER AS horizon)
 LEFT JOIN ({_correlation_by_horizon("range(1, 61)", "horizon")}) USING (horizon)"""
 
+WEIGHTED_MID_ACCURACY = f"""
+SELECT symbol, count(*) AS n_bars, avg(abs(r)) * 1e4 AS mid_error_bps,
+    avg(abs(r - lean)) * 1e4 AS weighted_mid_error_bps,
+    count(*) FILTER (r <> 0 AND lean <> 0) AS n_moves,
+    count(*) FILTER (r <> 0 AND sign(r) = sign(lean)) / nullif(n_moves, 0) AS hit_rate
+FROM (
+    SELECT symbol, {forward_return(1)} AS r, weighted_mid / nullif(mid_price, 0) - 1 AS lean
+    FROM {microstructure(grid(KEPT_SNAPSHOTS))})
+WHERE r IS NOT NULL AND lean IS NOT NULL GROUP BY symbol"""
+
 REGIME_PANELS = f"""
 SELECT symbol, system_time, strftime({UTC_TIME}, '%b %d') AS day_label, mid_price, spread,
     spread_p99, CASE WHEN spread IS NOT NULL THEN least(spread, spread_p99) END AS spread_capped,
     imbalance, {PRESSURE} AS pressure, z_score, {BAND} AS band
 FROM {BARS} LEFT JOIN (
-    SELECT symbol, {_quantile(99, 100)} AS spread_p99
-    FROM {_sorted_values(BARS, "spread", "symbol")}) USING (symbol)"""
+    SELECT symbol, {quantile(99, 100)} AS spread_p99
+    FROM {sorted_values(BARS, "spread", "symbol")}) USING (symbol)"""
 
 HOURLY_EXTREMES = f"""
 SELECT symbol, {period_start(3600)} AS hour_start, count(*) AS n_bars,
@@ -117,8 +119,8 @@ DAILY_SPREAD_CAPS = f"""
 SELECT symbol, utc_day, len(sorted) AS n_bars, spread_p99,
     len([value FOR value IN sorted IF value > spread_p99]) AS n_above, sorted[-1] AS max_spread
 FROM (
-    SELECT *, {_quantile(99, 100)} AS spread_p99
-    FROM {_sorted_values(BARS, "spread", f"symbol, {UTC_DAY} AS utc_day")})"""
+    SELECT *, {quantile(99, 100)} AS spread_p99
+    FROM {sorted_values(BARS, "spread", f"symbol, {UTC_DAY} AS utc_day")})"""
 
 PRESSURE_RUNS = f"""
 SELECT symbol, min(system_time) AS start_time, max(system_time) AS end_time, state AS pressure,

@@ -64,6 +64,21 @@ def period_start(seconds: int, origin: str = "0") -> str:
     return f"(system_time - to_microseconds({into_period}))"
 
 
+def quantile(numerator: int | str, denominator: int) -> str:
+    """The interpolated quantile of the list `sorted`."""
+    scaled = f"((len(sorted) - 1) * {numerator})"
+    lower = f"sorted[{scaled} // {denominator} + 1]"
+    upper = f"sorted[({scaled} + {denominator - 1}) // {denominator} + 1]"
+    return f"{lower} + ({upper} - {lower}) * ({scaled} % {denominator} / {denominator})"
+
+
+def sorted_values(rows: str, column: str, keys: str) -> str:
+    """Per key, the values of a column as the list `sorted`."""
+    return f"""(
+    SELECT {keys}, list({column} + 0 ORDER BY {column}) AS sorted
+    FROM {rows} WHERE {column} IS NOT NULL GROUP BY ALL)"""
+
+
 def quoted(snapshots: str, kind: str = "FLOAT") -> str:
     """Snapshots with their best quotes."""
     return f"""(

@@ -77,3 +77,8 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which minute bars are only filled forward."""
     return quality.feed_gaps(read_table(spark, data_dir, "book_snapshots"))
+
+
+def bar_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each instrument's live bars come revised, too late for a live job, or never."""
+    return quality.bar_delivery_report(read_table(spark, data_dir, "bar_feed"))

@@ -134,3 +134,14 @@ FROM (
             arg_max((bid_price_1::DOUBLE + ask_price_1::DOUBLE) / 2, system_time) AS carried_mid
         FROM {KEPT_SNAPSHOTS} GROUP BY ALL)) AS gaps
 WHERE gap_end > gap_start"""
+
+BAR_DELIVERY_REPORT = f"""
+SELECT symbol, count(*) AS n_bars, count(*) FILTER (n_versions > 1) AS n_revised,
+    count(*) FILTER (delay > 600000000) AS n_too_late,
+    (epoch_us(max(bar)) - epoch_us(min(bar))) // 60000000 + 1 - count(DISTINCT bar) AS n_missing,
+    max(delay) AS max_delay_us
+FROM (
+    SELECT symbol, {_MINUTE} AS bar, count(DISTINCT seq) AS n_versions,
+        epoch_us(min(received_at)) - epoch_us(system_time) AS delay
+    FROM bar_feed GROUP BY symbol, system_time)
+GROUP BY symbol"""

@@ -1,14 +1,19 @@
-"""Queries that decode logged class probabilities and judge the models that logged them."""
+"""Queries that decode logged class probabilities and keep watch over the models in use."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from depthline.config import ModelConfig
+from depthline.functions.direction import input_names
 from depthline.operators import evaluation, signals
+from depthline.operators.cleaning import first_deliveries
+from depthline.operators.dataset import complete_inputs
+from depthline.operators.drift import input_drift
 from depthline.operators.evaluation import confusion_cells
 from depthline.operators.series import with_day
 from depthline.operators.signals import MODEL
 from depthline.schema import DAY, SYMBOL
 from depthline.sources.tables import read_table
+from depthline.sources.workspace import stage
 
 DEFAULTS = ModelConfig()
 THRESHOLD = DEFAULTS.confidence_threshold
@@ -69,6 +74,13 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.head_to_head(_judged(spark, data_dir))
 
 
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input has drifted from the archive on each live day: a cue to retrain."""
+    archived = complete_inputs(read_table(spark, data_dir, "feature_bars"), DEFAULTS)
+    live = complete_inputs(first_deliveries(read_table(spark, data_dir, "bar_feed")), DEFAULTS)
+    return input_drift(stage(archived, "baseline").rows, live, input_names(DEFAULTS.lags))
+
+
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.current_predictions(read_table(spark, data_dir, "prediction_log"))
 

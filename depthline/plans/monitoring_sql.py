@@ -1,13 +1,19 @@
 """The results of the queries in `plans.monitoring`, stated in DuckDB SQL."""
 
 from depthline.plans.common_sql import (
+    HAS_ALL_INPUTS,
+    INPUTS,
     LABELLED_BARS,
     UTC_DAY,
     UTC_TIME,
     class_name,
     each,
     finite,
+    first_deliveries,
     period_start,
+    quantile,
+    sorted_values,
+    with_inputs_and_target,
 )
 
 _PREDICTIONS = f"""(
@@ -119,3 +125,28 @@ SELECT a.model_name AS model_a, b.model_name AS model_b, count(*) AS n_bars,
     count(*) FILTER (b.is_right AND NOT a.is_right) AS n_only_b_right
 FROM judged AS a JOIN judged AS b USING (symbol, system_time)
 WHERE a.model_name < b.model_name GROUP BY ALL"""
+
+INPUT_DRIFT = f"""
+WITH inputs AS (
+    UNPIVOT (
+        SELECT utc_day, {INPUTS} FROM (
+            SELECT NULL::DATE AS utc_day, * FROM {LABELLED_BARS}
+            UNION ALL
+            SELECT {UTC_DAY}, * FROM {with_inputs_and_target(first_deliveries("bar_feed"))})
+        WHERE {HAS_ALL_INPUTS})
+    ON {INPUTS} INTO NAME feature VALUE value),
+deciles AS (
+    SELECT feature, [{quantile("k", 10)} FOR k IN range(1, 10)] AS edges
+    FROM {sorted_values("(FROM inputs WHERE utc_day IS NULL)", "value", "feature")}),
+shares AS (
+    SELECT utc_day, feature, bin, count(*) AS n_bars,
+        (count(*) FILTER (own_bin = bin) + 5e-1) / (count(*) + 5) AS share
+    FROM (
+        SELECT *, len([edge FOR edge IN edges IF edge < value]) AS own_bin, unnest(range(10)) AS bin
+        FROM inputs JOIN deciles USING (feature))
+    GROUP BY ALL)
+SELECT a.utc_day, feature, a.n_bars,
+    sum((a.share - e.share) * ln(a.share / e.share)) AS stability_index,
+    stability_index > 0.25 AS has_drifted
+FROM shares AS a JOIN shares AS e USING (feature, bin)
+WHERE a.utc_day IS NOT NULL AND e.utc_day IS NULL GROUP BY a.utc_day, feature, a.n_bars"""

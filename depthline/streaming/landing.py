@@ -37,7 +37,7 @@ class CaptureIngest(LiveJob):
     ) -> None:
         storage.make_folder(spark, landing)
         # The stream carries only names, so that a large file is still split among tasks.
-        files = spark.readStream.load(
+        files = _listing_session(spark).readStream.load(
             str(landing),
             "binaryFile",
             FILE_SCHEMA,
@@ -73,3 +73,13 @@ class CaptureIngest(LiveJob):
             if captures.n_refused:
                 log.warning("Batch %d: refused %d file(s)", batch_id, captures.n_refused)
                 self.write_batch("refused", captures.refused(), batch_id)
+
+
+def _listing_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that looks up a batch's files in a task per core, not per file."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    n_cores = spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", n_cores)
+    return session
