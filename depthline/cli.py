@@ -213,6 +213,6 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 def _run_live(job: LiveJob, args: Namespace) -> None:
     if args.every:
         with job.running(processingTime=args.every):
-            job.spark.streams.awaitAnyTermination()
+            job.source.sparkSession.streams.awaitAnyTermination()
     else:
         job.catch_up()

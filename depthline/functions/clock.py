@@ -3,6 +3,8 @@
 Times are given as column names or SQL expressions.
 """
 
+from datetime import UTC, date, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ def utc_day(time: str) -> Column:
     return F.expr(f"date_from_unix_date(int({_floored(time, DAY_MICROS)} div {DAY_MICROS}))")
 
 
+def is_after_day(time: str, day: date) -> Column:
+    """True from the UTC midnight that ends `day`, in a form that a Parquet scan can apply."""
+    return F.col(time) >= datetime(day.year, day.month, day.day, tzinfo=UTC) + timedelta(days=1)
+
+
 def day_label(time: str) -> Column:
     """The UTC date as a chart label, like "Jan 05"."""
     day = utc_day(time)

@@ -3,14 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from depthline.functions.numeric import finite
-
 # A field and the comma before it. Quotes are doubled inside quotes; a cut line may leave one open.
 FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
 QUOTED_FIELD = r'(?s)^"((?:[^"]++|"")*+)"?(.*)\z'
 
-ZONELESS_TIME = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?"
-ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
+# A time to which a "Z" was appended; that is its zone unless it already had one.
+TIME_AND_SPARE_ZONE = r"^(\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?))Z?$"
 
 
 def split_fields(line: Column) -> Column:
@@ -27,17 +25,14 @@ def split_fields(line: Column) -> Column:
 
 
 def read_number(field: Column) -> Column:
-    """A finite decimal number. Spark's cast alone would also take Java's "1f", "1d" and hex."""
-    return F.when(~field.rlike("[dDfFxX]"), finite(field.try_cast("double")))
+    """A decimal number. Spark's cast alone would also take "inf", hex, and Java's "1f" and "1d"."""
+    return F.when(~field.rlike("[dDfFxX]"), field).try_cast("double")
 
 
 def read_time(field: Column) -> Column:
     """A date and time of day with optional fraction and offset; without an offset it is UTC."""
-    text = F.trim(field)
-    zoned = F.when(text.rlike(f"{ZONELESS_TIME}{ZONE}$"), text).when(
-        text.rlike(f"{ZONELESS_TIME}$"), F.concat(text, F.lit("Z"))
-    )
-    return zoned.try_cast("timestamp")
+    with_zone = F.regexp_extract(F.concat(F.trim(field), F.lit("Z")), TIME_AND_SPARE_ZONE, 1)
+    return F.nullif(with_zone, F.lit("")).try_cast("timestamp")
 
 
 def read_field(field: Column, kind: str) -> Column:

@@ -1,14 +1,17 @@
 """Jobs that study a stored feature table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from depthline.functions.clock import is_after_day
 from depthline.operators.cleaning import tidy_bars
 from depthline.operators.regimes import SPREAD_CAP, regime_panels
 from depthline.operators.series import rows_so_far, with_day
 from depthline.operators.studies import return_study
-from depthline.schema import DAY, SYMBOL
+from depthline.schema import DAY, SYMBOL, TIME
 from depthline.sources import storage
 from depthline.sources.snapshots import load_bars
 from depthline.sources.tables import PartitionedTable, write_table
@@ -50,8 +53,8 @@ class RunningSpreadCaps:
     def extend(self, bars: DataFrame) -> None:
         """Add the whole days of `bars` that come after the last day added."""
         latest = self._extensions()[-1:]
-        is_new = F.col(DAY) > F.lit(latest[0]).cast("date") if latest else F.lit(True)
-        new = tidy_bars(with_day(bars), DAY).where(is_new & F.col("spread").isNotNull())
+        is_new = is_after_day(TIME, date.fromisoformat(latest[0])) if latest else F.lit(True)
+        new = with_day(tidy_bars(bars)).where(is_new & F.col("spread").isNotNull())
         last_day = new.agg(F.max(DAY)).first()[0]
         if last_day is None:
             return
@@ -80,7 +83,7 @@ class RunningSpreadCaps:
                 F.when(F.col("is_last"), F.col("sketch")).alias("sketch"),
             )
         )
-        extension.write.parquet(f"{self.path}/through={last_day}", "overwrite")
+        write_table(extension, f"{self.path}/through={last_day}")
         storage.write_text(self.spark, f"{self.path}/_complete/{last_day}", "")
 
     def _extensions(self) -> list[str]:

@@ -2,14 +2,14 @@
 
 import json
 import logging
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depthline.config import FeatureConfig
-from depthline.functions.clock import period_start, utc_day
+from depthline.functions.clock import is_after_day, period_start, utc_day
 from depthline.jobs.etl import stage_observed
 from depthline.operators.changes import CHANGE_TYPES, changed_bars, with_delivery
 from depthline.operators.cleaning import valid_snapshots
@@ -150,8 +150,7 @@ class DailyFeatureTable:
         """The observed bars after `day`, behind the stored tails of their instruments."""
         if day is None:
             return stage_observed(snapshots, self._observed(snapshots)).rows
-        since = datetime.combine(day + timedelta(1), time(), UTC)
-        new = stage(self._observed(snapshots.where(F.col(TIME) >= since)), "observed-bars").rows
+        new = stage(self._observed(snapshots.where(is_after_day(TIME, day))), "observed-bars").rows
         active = new.select(SYMBOL).distinct()
         return resumed(self._tails(day).join(active, SYMBOL, "left_semi"), new)
 

@@ -75,14 +75,16 @@ def training_size(n_rows: Column, test_size: float) -> Column:
     return F.floor(n_rows * (1.0 - test_size))
 
 
-def split_by_time(matrix: DataFrame, test_size: float) -> DataFrame:
+def split_by_time(matrix: DataFrame, test_size: float, usable: Column | None = None) -> DataFrame:
     """Add `split`: "train" for each instrument's earlier rows, "test" for its last `test_size`.
 
-    No gap is left, so the last training labels look into the test period.
+    With `usable`, other rows do not count and get null. No gap is left, so the last training
+    labels look into the test period.
     """
+    usable = F.lit(True) if usable is None else usable
     n_train = training_size(F.col("series_length"), test_size)
-    split = F.when(F.col("position") <= n_train, "train").otherwise("test")
-    numbered = number_rows(with_day(require_columns(matrix, ["target"])), DAY)
+    split = F.when(usable, F.when(F.col("position") <= n_train, "train").otherwise("test"))
+    numbered = number_rows(with_day(require_columns(matrix, ["target"])), DAY, usable)
     return numbered.withColumn("split", split).drop(DAY, "position", "series_length")
 
 

@@ -62,20 +62,24 @@ def with_chunks(rows: DataFrame, order: Column, cuts: list[float]) -> DataFrame:
     return chunked.withColumn(CHUNK, F.col(CHUNK).cast("int")).drop("_order")
 
 
-def number_rows(rows: DataFrame, chunk: str) -> DataFrame:
-    """Add each row's `position` in its instrument's time order, from 1, and `series_length`."""
+def number_rows(rows: DataFrame, chunk: str, counted: Column | None = None) -> DataFrame:
+    """Add each row's `position` in its instrument's time order, from 1, and `series_length`.
+
+    With `counted`, both take only the rows into account for which it holds.
+    """
+    count = F.count("*") if counted is None else F.count_if(counted)
     chunks = Window.partitionBy(SYMBOL).orderBy(chunk)
     offsets = (
         rows.groupBy(SYMBOL, chunk)
-        .count()
+        .agg(count.alias("n"))
         .select(
             SYMBOL,
             chunk,
-            (F.sum("count").over(chunks) - F.col("count")).alias("_rows_before"),
-            F.sum("count").over(all_rows(chunks)).alias("series_length"),
+            (F.sum("n").over(chunks) - F.col("n")).alias("_rows_before"),
+            F.sum("n").over(all_rows(chunks)).alias("series_length"),
         )
     )
-    in_chunk = F.row_number().over(Window.partitionBy(SYMBOL, chunk).orderBy(TIME))
+    in_chunk = count.over(rows_so_far(Window.partitionBy(SYMBOL, chunk).orderBy(TIME)))
     return (
         _with_summary(rows, offsets, chunk)
         .withColumn("position", F.col("_rows_before") + in_chunk)

@@ -20,14 +20,19 @@ def with_prediction(scores: DataFrame) -> DataFrame:
     return scores.withColumns({"prediction": likeliest_class(), "confidence": confidence()})
 
 
+def latest_scores(log: DataFrame) -> DataFrame:
+    """The score with the highest `score_id` for each model and bar."""
+    return first_per_key(log, SCORE_KEY, F.desc("score_id"))
+
+
 def current_predictions(log: DataFrame) -> DataFrame:
     """The prediction in each model's latest score for a bar.
 
     A latest score without probabilities is a failed call. It is left out, and an older score
     does not take its place.
     """
-    latest = first_per_key(log, SCORE_KEY, F.desc("score_id"))
-    scores = latest.withColumns({name: finite_column(name) for name in PROBABILITY_COLUMNS})
+    chances = {name: finite_column(name) for name in PROBABILITY_COLUMNS}
+    scores = latest_scores(log).withColumns(chances)
     return with_prediction(scores).where(F.col("confidence").isNotNull())
 
 

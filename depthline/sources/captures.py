@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthline.functions.numeric import column_named
+from depthline.functions.numeric import column_named, null_non_finite
 from depthline.functions.text import read_field, read_number, split_fields
 from depthline.operators.joins import attach
 from depthline.schema import REQUIRED_COLUMNS, SEQ, SYMBOL, TIME
@@ -166,30 +166,40 @@ class Captures:
 
     def _parse(self, extra_types: Mapping[str, str]) -> DataFrame:
         types = {**dict.fromkeys(REQUIRED_COLUMNS, "double"), TIME: "timestamp", **extra_types}
-        in_header = [*required_names(self.timestamp_column), *extra_types]
+        names = [*required_names(self.timestamp_column), *extra_types, SYMBOL]
+        *fields, own_symbol = (F.expr(f"get(fields, positions[{i}])") for i in range(len(names)))
+        texts = self._records(names).select(
+            "path",
+            "file_id",
+            F.coalesce(own_symbol, SYMBOL).alias(SYMBOL),
+            F.get("fields", 0).try_cast("long").alias("row_index"),
+            *(field.alias(name) for name, field in zip(types, fields)),
+        )
+        values = {name: read_field(column_named(name), kind) for name, kind in types.items()}
+        order = delivery_order(F.col("file_id"), F.col("path"), F.col("row_index"))
+        return null_non_finite(texts.withColumns({**values, SEQ: order}))
+
+    def _records(self, names: list[str]) -> DataFrame:
+        """The `fields` of each data line, with the `positions` of `names` in its file's header.
+
+        A line that repeats the header, as in files that were joined, is not data.
+        """
         positions = F.transform(
-            F.lit(in_header), lambda name: (F.array_position("columns", name) - 1).cast("short")
+            F.lit(names), lambda name: (F.array_position("columns", name) - 1).cast("int")
         )
         header = F.when(F.col("status") == "ok", F.xxhash64("header")).alias("header")
         layouts = self.files.select("uri", *FILE_COLUMNS, header, positions.alias("positions"))
-        lines = self.lines.select("uri", _line_text().alias("line")).where(_is_filled())
-        records = (
-            attach(lines, layouts, ["uri"], spread_by="line", row_bytes=512 + 2 * len(in_header))
+        lines = self.lines.where(_is_filled()).select("uri", _line_text().alias("line"))
+        return (
+            attach(lines, layouts, ["uri"], spread_by="line", row_bytes=512 + 4 * len(names))
             .where(F.col("header").isNotNull() & (F.xxhash64("line") != F.col("header")))
             .withColumn("fields", split_fields(F.col("line")))
         )
-        values = [
-            read_field(F.get("fields", F.col("positions")[i].cast("int")), kind).alias(name)
-            for i, (name, kind) in enumerate(types.items())
-        ]
-        row_index = F.get("fields", 0).try_cast("long").alias("row_index")
-        typed = records.select(*FILE_COLUMNS, row_index, *values)
-        return typed.withColumn(SEQ, delivery_order("file_id", "path", "row_index"))
 
 
-def delivery_order(file_id: Column | str, path: Column | str, row: Column | str) -> Column:
+def delivery_order(file_id: Column, path: Column, row: Column) -> Column:
     """A `seq` for rows that come without one: by file id, else by path, then by row."""
-    parts = F.struct(file_id, F.when(F.isnull(file_id), F.concat(path)), row)
+    parts = F.struct(file_id, F.when(file_id.isNull(), path), row)
     return parts.cast("struct<file_id: long, path: string, row_index: long>")
 
 

@@ -93,7 +93,7 @@ def load_many(spark: SparkSession, paths: Sequence[str], timestamp_column: str =
         loaded = load_snapshots(spark, path, source_format, timestamp_column)
         rows = null_non_finite(loaded.snapshots).withColumn("source_format", F.lit(source_format))
         if not dict(rows.dtypes)[SEQ].startswith("struct"):
-            rows = rows.withColumn(SEQ, delivery_order(F.lit(None), F.lit(None), SEQ))
+            rows = rows.withColumn(SEQ, delivery_order(F.lit(None), F.lit(None), F.col(SEQ)))
         inputs.append(rows)
         refusals.append(loaded.refused)
     if not inputs:
@@ -115,7 +115,8 @@ def _parquet_snapshots(spark: SparkSession, path: str, timestamp_column: str) ->
     conformed[TIME] = _as_instant(raw, timestamp_column)
     if SEQ not in raw.columns:
         file = percent_decoded(F.col("_metadata.file_path"))
-        conformed[SEQ] = delivery_order(name_parts(file)["file_id"], file, "_metadata.row_index")
+        row = F.col("_metadata.row_index")
+        conformed[SEQ] = delivery_order(name_parts(file)["file_id"], file, row)
     return _with_symbol(raw, path).withColumns(conformed).drop(*({timestamp_column} - {TIME}))
 
 

@@ -45,7 +45,7 @@ class CaptureIngest(LiveJob):
             maxFilesPerTrigger=FILES_PER_BATCH,
         )
         super().__init__(files.select("path"), folder)
-        self.landing, self.extra_types = str(landing), dict(extra_types or {})
+        self.spark, self.landing, self.extra_types = spark, str(landing), dict(extra_types or {})
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"output": self.source.writeStream.foreachBatch(self._ingest)}
@@ -67,7 +67,7 @@ class CaptureIngest(LiveJob):
     def _ingest(self, files: DataFrame, batch_id: int) -> None:
         paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files.collect()]
         with scratch_scope(self.spark):
-            captures = Captures.scan(self.spark, paths)
+            captures = Captures.scan(self.source.sparkSession, paths)
             rows = captures.snapshots_with_fixed_schema(self.extra_types)
             self.write_batch("output", rows, batch_id)
             if captures.n_refused:

@@ -1,7 +1,7 @@
 """Live tables for which no row is too late: any arrival can insert, update or delete a result.
 
-That takes every version ever received, which belongs in a table and not in a state store. Each
-micro-batch is added to a log that is partitioned by period, and the periods that it touches are
+That takes a version of every row ever received, which belongs in a table and not in a state store.
+Each micro-batch is added to a log partitioned by period, and the periods that it touches are
 derived again from the log. Arrival order cannot matter, and a repeated batch changes nothing.
 """
 
@@ -14,11 +14,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from depthline.config import MINUTE_FEATURES, FeatureConfig, Interval, interval_micros
 from depthline.functions.book import microstructure
 from depthline.functions.clock import DAY_MICROS, HOUR_MICROS, period_index, period_start, utc_day
-from depthline.operators.cleaning import first_per_key, quote_versions, valid_versions
+from depthline.operators.cleaning import (
+    first_per_key,
+    last_versions,
+    quote_versions,
+    valid_versions,
+)
 from depthline.operators.evaluation import confusion_cells, directional_precision
 from depthline.operators.resampling import observed_bars
 from depthline.operators.series import with_day
-from depthline.operators.signals import MODEL, judged_predictions
+from depthline.operators.signals import MODEL, judged_predictions, latest_scores
 from depthline.schema import DAY, QUOTE_COLUMNS, SYMBOL, TIME
 from depthline.sources.tables import PartitionedTable
 from depthline.streaming.job import BATCH, LiveJob
@@ -45,6 +50,10 @@ class RevisableTable(LiveJob):
     def derive(self, versions: DataFrame, periods: list[int]) -> DataFrame:
         """The result rows of some periods, from every input row received for them."""
 
+    def newest(self, versions: DataFrame) -> DataFrame:
+        """The rows that no other among them supersedes. Only those of a batch are logged."""
+        return last_versions(versions)
+
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"output": self.source.writeStream.foreachBatch(self.revise)}
 
@@ -54,8 +63,9 @@ class RevisableTable(LiveJob):
 
     def revise(self, arrived: DataFrame, batch_id: int) -> None:
         """Log a micro-batch and bring the periods that it touches up to date."""
-        placed = {PERIOD: period_index(TIME, self.period), BATCH: F.lit(batch_id)}
-        touched = [(period,) for period, _ in self._log.replace(arrived.withColumns(placed))]
+        place = {PERIOD: period_index(TIME, self.period), BATCH: F.lit(batch_id)}
+        logged = self._log.replace(self.newest(arrived).withColumns(place))
+        touched = [(period,) for period, _ in logged]
         if touched:
             versions = self._log.read(self.source.schema, touched).drop(PERIOD, BATCH)
             rows = self.derive(versions, [int(period) for (period,) in touched])
@@ -136,6 +146,9 @@ class PrecisionMonitor(RevisableTable):
         self._require_whole(HOUR_MICROS, "hours")
         self.outcomes = with_day(outcomes)
 
+    def newest(self, versions: DataFrame) -> DataFrame:
+        return latest_scores(versions)
+
     def derive(self, versions: DataFrame, periods: list[int]) -> DataFrame:
         bounds = min(periods, default=0), max(periods, default=0) + 1
         days = [utc_day(f"timestamp_micros({period * self.period})") for period in bounds]

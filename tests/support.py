@@ -1,8 +1,7 @@
 """Builders for small tables, and comparisons of results."""
 
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -13,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depthline.session import with_settings
+
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
 SNAPSHOT_SCHEMA = (
@@ -29,19 +30,6 @@ class Stopped(Exception):
     """Raised by a test in place of a crash."""
 
 
-@contextmanager
-def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def data_dir(size: str) -> str:
     """The folder of the shared tables of one size, such as "sf0.01"."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)

@@ -6,7 +6,8 @@ import pytest
 
 from depthline.cli import main
 from depthline.model.classifier import DirectionModel
-from tests.support import data_dir, with_settings
+from depthline.session import with_settings
+from tests.support import data_dir
 
 QUICK = "--n-estimators 4 --lags 2 1 --horizon 3"
 

@@ -11,12 +11,13 @@ from depthline.jobs import etl
 from depthline.operators.checks import EmptyStageError
 from depthline.operators.cleaning import valid_snapshots
 from depthline.schema import BAR_COLUMNS, REQUIRED_COLUMNS
+from depthline.session import with_settings
 from depthline.sources.archive import restore_captures
 from depthline.sources.captures import Captures
 from depthline.sources.snapshots import load_bars, load_snapshots
 from depthline.sources.tables import read_table, write_table
 from depthline.sources.workspace import application_folder, scratch_scope, stage
-from tests.support import assert_same_rows, at, column, records, with_settings
+from tests.support import assert_same_rows, at, column, records
 
 HEADER = "," + ",".join(REQUIRED_COLUMNS)
 BOOK = "0.5,-0.25,0.25,30,10"
@@ -71,6 +72,12 @@ def test_the_later_file_wins_and_bad_files_are_reported(spark, tmp_path, caplog)
     assert "missing_columns (spread)" in caplog.text
 
 
+def test_a_symbol_column_overrides_the_file_name(spark, tmp_path):
+    lines = f"2024-01-01 00:00:05,100,{BOOK},ONE", f"2024-01-01 00:00:05,104,{BOOK}"
+    capture = write_capture(tmp_path / "TWO.csv", *lines, header=f"{HEADER},symbol")
+    assert column(load_snapshots(spark, capture).snapshots, "symbol") == ["ONE", "TWO"]
+
+
 def test_a_large_capture_is_split_among_tasks(spark, tmp_path):
     lines = [f"2024-01-01 00:00:00,{index},{BOOK}" for index in range(2000)]
     capture = write_capture(tmp_path / "XYZ.csv", *lines)
