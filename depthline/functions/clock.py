@@ -29,9 +29,14 @@ def utc_day(time: str) -> Column:
     return F.expr(f"date_from_unix_date(int({_floored(time, DAY_MICROS)} div {DAY_MICROS}))")
 
 
+def midnight(day: date) -> datetime:
+    """The instant at which a UTC day starts."""
+    return datetime(day.year, day.month, day.day, tzinfo=UTC)
+
+
 def is_after_day(time: str, day: date) -> Column:
     """True from the UTC midnight that ends `day`, in a form that a Parquet scan can apply."""
-    return F.col(time) >= datetime(day.year, day.month, day.day, tzinfo=UTC) + timedelta(days=1)
+    return F.col(time) >= midnight(day + timedelta(days=1))
 
 
 def day_label(time: str) -> Column:

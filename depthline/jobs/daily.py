@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depthline.config import FeatureConfig
-from depthline.functions.clock import is_after_day, period_start, utc_day
+from depthline.functions.clock import is_after_day, midnight, period_start, utc_day
 from depthline.jobs.etl import stage_observed
 from depthline.operators.changes import CHANGE_TYPES, changed_bars, with_delivery
 from depthline.operators.cleaning import valid_snapshots
@@ -21,6 +21,7 @@ from depthline.operators.features import (
     resumed,
 )
 from depthline.operators.joins import attach
+from depthline.operators.pruning import snapshots_around
 from depthline.operators.resampling import Grid, grid_chunks, observed_bars
 from depthline.operators.series import CHUNK, latest_bars
 from depthline.schema import BAR_KEY, DAY, SEQ, SYMBOL, TIME
@@ -76,11 +77,16 @@ class DailyFeatureTable:
     def backfill(self, snapshots: DataFrame, day: date) -> None:
         """Rebuild one day from the snapshots alone, and touch no other.
 
-        The rest of the history only warms up fills and windows and says whether a series goes on.
+        Of the other days, only the snapshots that warm up fills and windows or show that a series
+        goes on are cleaned.
         """
         self._table.recover()
         self._note_tails(None)
-        self._write_day(self._chunks(self._observed(snapshots)), day)
+        start = midnight(day) - timedelta(microseconds=self._grid.warm_up * self._grid.step)
+        end = midnight(day + timedelta(1))
+        with scratch_scope(self.spark):
+            needed = snapshots_around(snapshots, start, end, self.config.precision)
+            self._write_day(self._chunks(self._observed(needed)), day)
 
     def extend(self, snapshots: DataFrame, through: date | None = None) -> list[date]:
         """Write, one by one, the days after the last complete one up to `through`; return them.

@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
     return build_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "2g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -1,14 +1,18 @@
 """The daily feature table equals a full build however it was reached, stops included."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from depthline.config import FeatureConfig
+from depthline.functions.clock import MINUTE_MICROS, midnight
 from depthline.jobs.daily import DailyFeatureTable
+from depthline.operators.cleaning import valid_snapshots
 from depthline.operators.features import feature_bars
-from depthline.sources.tables import PartitionedTable
+from depthline.operators.pruning import snapshots_around
+from depthline.operators.resampling import fill_grid, observed_bars
+from depthline.sources.tables import PartitionedTable, read_table
 from tests.support import Stopped, assert_same_rows, at, snapshot, snapshots
 
 CONFIG = FeatureConfig("1h", rolling_window=5)
@@ -55,6 +59,21 @@ def test_backfill_replaces_only_its_day(spark, table):
         assert files(table) - files(table, DAYS[1]) == other_days
 
 
+@pytest.mark.parametrize("first_hour, last_hour", [(-5, 0), (1, 2), (3, 20), (31, 32)])
+def test_pruned_snapshots_give_the_same_bars(spark, awkward_dir, first_hour, last_hour):
+    everything = read_table(spark, awkward_dir, "book_snapshots")
+    leap_day = midnight(date(2024, 2, 29))
+    start, end = (leap_day + timedelta(hours=hour) for hour in (first_hour, last_hour))
+    needed = snapshots_around(everything, start, end)
+
+    def bars(rows):
+        filled = fill_grid(observed_bars(valid_snapshots(rows), MINUTE_MICROS), MINUTE_MICROS)
+        return filled.where((filled.system_time >= start) & (filled.system_time < end))
+
+    assert_same_rows(bars(needed), bars(everything))
+    assert needed.count() < 0.9 * everything.count()
+
+
 def test_extension_skips_complete_days_and_redoes_a_half_written_one(spark, table, monkeypatch):
     history = snapshots(spark, HISTORY)
     assert table.extend(history, through=DAYS[0]) == DAYS[:1]
