@@ -1,11 +1,12 @@
 """Language identification by compression.
 
-Sample text of each language serves as a raw-content zstandard dictionary. A text belongs to the
-language whose dictionary encodes it in the fewest bytes.
+The words of a sample of each language serve as a raw-content zstandard dictionary. A text belongs
+to the language whose dictionary encodes it in the fewest bytes.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Mapping
 
 import pyarrow as pa
 import zstandard
@@ -20,6 +21,13 @@ UNDETERMINED = "und"
 # Each block is encoded alone, since a long text would soon be its own best dictionary.
 BLOCK_BYTES = 4096
 
+# The quick parser stores unmatched bytes as they are, so its sizes show the dictionary alone.
+_QUICK = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1}
+_THOROUGH = {"strategy": zstandard.STRATEGY_LAZY2, "chain_log": 17, "search_log": 5}
+_CLEAR_SCORE = 0.8
+# A block that would not shrink is stored raw, at one size for all languages. With this, all shrink.
+_PADDING = b" " * 48
+
 _VERDICT = pa.struct(
     {
         "lang_pred": pa.string(),
@@ -50,10 +58,14 @@ def fit_dictionaries(
     chosen = candidates.groupBy("lang", F.pmod("draw", F.lit(excerpts))).agg(
         F.min_by("excerpt", "draw")
     )
-    parts: dict[str, list[bytes]] = {}
-    for lang, _, excerpt in sorted(chosen.collect()):
-        parts.setdefault(lang, []).append(_letters(excerpt))
-    return {lang: b" ".join(texts) for lang, texts in parts.items()}
+    vocabularies = defaultdict(Counter)
+    for lang, _, excerpt in chosen.collect():
+        vocabularies[lang].update(set(_letters(excerpt).split()))
+    # The commonest words come last, where references to them are shortest.
+    return {
+        lang: b" ".join([b"", *sorted(counts, key=lambda word: (counts[word], word)), b""])
+        for lang, counts in vocabularies.items()
+    }
 
 
 def identify_languages(
@@ -64,8 +76,7 @@ def identify_languages(
     Adds these columns, replacing any of the same name:
 
     - `lang_pred`: the language with the smallest encoding; of tied ones the first by name.
-    - `margin`: the share of the runner-up's bytes that it saves. Encoding without a dictionary
-      competes too, so a lone language has a margin and an unknown script has none.
+    - `margin`: the share of the runner-up's bytes that it saves; 1 if there is no other language.
     - `score`: confidence from 0 (a tie) to 1, rising with the number of bytes saved.
     - `rejected`: the margin is below `min_margin`.
 
@@ -73,15 +84,8 @@ def identify_languages(
     0 and rejected. Every row is judged alone, so repeated rows and null ids stay as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
-
-    def start() -> Callable[[pa.Array], pa.Array]:
-        encoders = {lang: _encoder(content) for lang, content in shared.value.items()}
-        plain = _encoder(b"")
-        return lambda texts: pa.array(
-            [_judge(text, encoders, plain, min_margin) for text in texts.to_pylist()], _VERDICT
-        )
-
-    return with_fields(docs, text_function(start, _VERDICT)(or_empty("text")))
+    verdict = text_function(lambda: _Classifier(shared.value, min_margin).judge_all, _VERDICT)
+    return with_fields(docs, verdict(or_empty("text")))
 
 
 def _letters(text: str) -> bytes:
@@ -89,35 +93,47 @@ def _letters(text: str) -> bytes:
     return b" ".join(text.lower().encode().translate(_BLANK_NON_LETTERS).split())
 
 
-def _encoder(content: bytes) -> zstandard.ZstdCompressor:
+class _Classifier:
+    """Encodes with a quick parser first, and again with the optimal one if that was no clear win."""
+
+    def __init__(self, dictionaries: Mapping[str, bytes], min_margin: float) -> None:
+        self._min_margin = min_margin
+        self._passes = [
+            {lang: _encoder(content, **settings) for lang, content in dictionaries.items()}
+            for settings in (_QUICK, _THOROUGH)
+        ]
+
+    def judge_all(self, texts: pa.Array) -> pa.Array:
+        return pa.array(map(self._judge, texts.to_pylist()), _VERDICT)
+
+    def _judge(self, text: str) -> tuple[str, float, float, bool]:
+        languages = list(self._passes[0])
+        if not languages or not any(map(str.isalpha, text)):
+            return UNDETERMINED, 0.0, 0.0, True
+        if len(languages) == 1:
+            return languages[0], 1.0, 1.0, False
+
+        letters = _letters(text)
+        starts = range(0, len(letters), BLOCK_BYTES)
+        blocks = [b" " + letters[at : at + BLOCK_BYTES] + _PADDING for at in starts]
+        for encoders in self._passes:
+            (best, lang), (runner_up, _), *_ = sorted(
+                (sum(len(encoder.compress(block)) for block in blocks), name)
+                for name, encoder in encoders.items()
+            )
+            margin = 1 - best / runner_up
+            # Chance differences between encodings grow about as the root of their size.
+            score = math.tanh((runner_up - best) / math.sqrt(runner_up))
+            if score >= _CLEAR_SCORE and margin >= self._min_margin:
+                break
+        return lang, score, margin, margin < self._min_margin
+
+
+def _encoder(content: bytes, **parser: int) -> zstandard.ZstdCompressor:
     """An encoder whose settings do not depend on its dictionary's size, so that sizes compare."""
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_DFAST, window_log=20, hash_log=17, chain_log=16, min_match=5
+        window_log=20, hash_log=17, min_match=4, **parser
     )
-    if not content:
-        return zstandard.ZstdCompressor(compression_params=settings)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
-
-
-def _judge(
-    text: str,
-    encoders: Mapping[str, zstandard.ZstdCompressor],
-    plain: zstandard.ZstdCompressor,
-    min_margin: float,
-) -> tuple[str, float, float, bool]:
-    if not encoders or not any(map(str.isalpha, text)):
-        return UNDETERMINED, 0.0, 0.0, True
-    letters = _letters(text)
-    blocks = [letters[at : at + BLOCK_BYTES] for at in range(0, len(letters), BLOCK_BYTES)]
-
-    def size(encoder: zstandard.ZstdCompressor) -> int:
-        return sum(len(encoder.compress(block)) for block in blocks)
-
-    (best, lang), *others = sorted((size(encoder), name) for name, encoder in encoders.items())
-    runner_up = min([size(plain), *(n_bytes for n_bytes, _ in others)])
-    saved = max(runner_up - best, 0)
-    margin = saved / runner_up
-    # Chance differences between encodings grow about as the root of their size.
-    return lang, math.tanh(saved / math.sqrt(runner_up)), margin, margin < min_margin
