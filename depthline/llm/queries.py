@@ -9,11 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthline.llm.decontamination import find_contamination
+from depthline.llm.html_extraction import extract_main_text
+from depthline.llm.jaccard import near_duplicate_classes
 from depthline.llm.language import fit_dictionaries, identify_languages
 from depthline.llm.license_templates import TEMPLATES
 from depthline.llm.licenses import scan_licenses
 from depthline.llm.packing import pack_documents
+from depthline.llm.pii import find_pii, fit_pii
+from depthline.llm.pii_candidates import KINDS
+from depthline.llm.pii_examples import generated_examples
 from depthline.llm.quality import judge_quality
+from depthline.llm.toxicity import fit_toxicity, score_toxicity
 from depthline.llm.urls import ALLOW, BLOCK, Rule, filter_urls
 from depthline.sources.tables import read_table
 
@@ -22,6 +28,8 @@ TOKENIZER_FILE, END_OF_DOCUMENT, SEQUENCE_LENGTH = "word_bpe_49k.json", 2, 4096
 # Licenses whose every mention by name is counted and located.
 TRACKED_LICENSES = ("mit", "apache", "gpl")
 
+TOXIC_FROM = 0.7
+
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
     Rule(BLOCK, "example.org", "/es/"),
@@ -87,6 +95,24 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES).drop("url")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. The labels of a third of them are held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(1, of=3)
+    return score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without its site's template and furniture."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and whether it and its source pass the rules."""
     essential = F.lit(["too_short", "repeated_words"])
@@ -103,6 +129,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, linked by 85 percent of their four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_classes(docs, shingle_words=4, min_percent=85).drop("class_key")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, and of which items."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -117,6 +149,30 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+    found = find_pii(read_table(spark, data_dir, "documents"), fit_pii(generated_examples(spark)))
+    certain = F.filter("pii_spans", lambda span: span.certain)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long")
+
+    def entry(span: Column) -> Column:
+        order = F.array(F.array_position(F.lit(list(KINDS)), span.kind), span.start, span.end)
+        shown = F.concat_ws(":", span.kind, span.start.cast("string"), span.end.cast("string"))
+        return F.struct(order.alias("order"), shown.alias("shown"))
+
+    def listing(spans: Column) -> Column:
+        return F.array_join(F.sort_array(F.transform(spans, entry)).shown, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listing(certain), 256).alias("base_sha256"),
+        listing(F.col("pii_spans")).alias("spans"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of `doc_id` leaves the remainder `fold`. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
