@@ -71,17 +71,14 @@ def host_failure_rates(checked: DataFrame) -> DataFrame:
 def beta_prior(counts: DataFrame) -> tuple[float, float]:
     """Mean and strength (alpha + beta) of the hosts' failure rates, by the method of moments.
 
-    The less hosts differ beyond binomial chance, the stronger the prior.
+    The less hosts differ beyond binomial chance, the stronger the prior. Every host weighs the
+    same, so one with most of the documents does not set it.
     """
-    n, failed = F.col("n_docs").cast("double"), F.col("n_failed").cast("double")
-    sums = F.count("*"), F.sum(n), F.sum(n * n), F.sum(failed), F.sum(failed * failed / n)
-    n_hosts, n_docs, n_squared, n_failed, failed_squared = counts.agg(*sums).first()
-    if not n_hosts:
-        return 0.0, MAX_PRIOR_STRENGTH
-    mean = n_failed / n_docs
-    variance = mean * (1 - mean)
-    excess = failed_squared - n_docs * mean**2 - variance * (n_hosts - 1)
-    largest_excess = variance * (n_docs - n_squared / n_docs - (n_hosts - 1))
+    rate = F.col("n_failed") / F.col("n_docs")
+    moments = counts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("n_docs"))).first()
+    mean, variance, chance_share = (moment or 0.0 for moment in moments)
+    excess = variance - mean * (1 - mean) * chance_share
+    largest_excess = mean * (1 - mean) * (1 - chance_share)
     strength = largest_excess / excess - 1 if excess > 1e-9 else MAX_PRIOR_STRENGTH
     return mean, min(max(strength, 1.0), MAX_PRIOR_STRENGTH)
 

@@ -34,15 +34,12 @@ WITH split AS (
 ), hosts AS (
     SELECT source, count(*) AS n, count(*) FILTER (failed) AS k
     FROM checked WHERE source IS NOT NULL GROUP BY source
-), pooled AS (
-    SELECT count(*) - 1 AS freedom, sum(k) / sum(n) AS mean, sum(n) - sum(n * n) / sum(n) AS weight
-    FROM hosts
 ), prior AS (
-    SELECT mean, sum(n * (k / n - mean) ** 2) - freedom * mean * (1 - mean) AS excess,
+    SELECT avg(k / n) AS mean, var_samp(k / n) - mean * (1 - mean) * avg(1 / n) AS excess,
         if(excess > 1e-9,
-            least(greatest(mean * (1 - mean) * (weight - freedom) / excess - 1, 1), 1000),
+            least(greatest(mean * (1 - mean) * (1 - avg(1 / n)) / excess - 1, 1), 1000),
             1000) AS strength
-    FROM hosts, pooled GROUP BY mean, freedom, weight
+    FROM hosts
 ), rates AS (
     SELECT source, (k + mean * strength) / (n + strength) AS host_failure_rate FROM hosts, prior
 )
