@@ -7,7 +7,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,14 @@ class BoostedTrees:
     trees: list[list[dict]]
     depth: int
 
+    @classmethod
+    def of(cls, model: GBTClassificationModel) -> "BoostedTrees":
+        """The trees of a fitted MLlib model over continuous features."""
+        trees = [[] for _ in model.treeWeights]
+        for nodes, tree, weight in zip(trees, model.trees, model.treeWeights):
+            _read_node(map(str.strip, tree.toDebugString.splitlines()[1:]), weight, nodes)
+        return cls(trees, model.getMaxDepth())
+
     def probability(self, features: Column) -> Column:
         """The chance of label 1 for an array of doubles, which should be a column or be `let`."""
 
@@ -53,12 +61,7 @@ def fit_trees(examples: DataFrame, rounds: int, depth: int, learning_rate: float
         minInstancesPerNode=3,
         seed=42,
     )
-    model = learner.fit(rows.coalesce(1 + examples.count() // _ROWS_PER_TASK))
-    trees = []
-    for tree, weight in zip(model.trees, model.treeWeights):
-        trees.append([])
-        _read_node(map(str.strip, tree.toDebugString.splitlines()[1:]), weight, trees[-1])
-    return BoostedTrees(trees, depth)
+    return BoostedTrees.of(learner.fit(rows.coalesce(1 + examples.count() // _ROWS_PER_TASK)))
 
 
 def _read_node(lines: Iterator[str], weight: float, nodes: list[dict]) -> int:
