@@ -1,19 +1,26 @@
 """Token ids of texts, as little-endian unsigned 32-bit integers in a binary column."""
 
+import re
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from depthline.llm.batches import text_function
+from depthline.llm.batches import bounds_of, expand_ranges, split_words, text_function
+from depthline.llm.expressions import SPACED_WORD
 
 ID_TYPE = np.dtype("<u4")
 
-# A task remembers the ids of so many words, of up to so many bytes each.
-_CACHED_WORDS, _CACHED_WORD_BYTES = 500_000, 64
+# A worker's memo has 64 MB. One half of a word's hash picks its slot, and the other is its tag.
+_MEMO_SLOTS, _MEMO_IDS = 2**20, 13
+_MEMO_SLOT = np.dtype([("tag", "u8"), ("count", "i4"), ("ids", ID_TYPE, _MEMO_IDS)])
+
+# Latin letters and then punctuation: two pieces that can go straight to the tokenizer's model.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!#$%&*,.:;?]*)")
 
 
 def token_ids(
@@ -22,41 +29,82 @@ def token_ids(
     """The ids of `text` without added special tokens, followed by `end_id`.
 
     `tokenizer_path` is a `tokenizers` JSON file on the submitting machine. Set `by_word` if that
-    tokenizer drops white space and never looks across it: each distinct word is then encoded once
-    per task, which gives the same ids several times faster.
+    tokenizer drops white space, never looks across it, and parts runs of letters from runs of
+    punctuation. Only words that a worker has not seen lately are then encoded, which gives the
+    same ids several times faster.
     """
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    end = np.array([end_id], ID_TYPE).tobytes()
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
     def start() -> Callable[[pa.Array], pa.Array]:
-        encoder = _Encoder(definition.value)
-        encode = encoder.word_by_word if by_word else encoder.whole
-        return lambda texts: pa.array(
-            [encode(raw) + end for raw in texts.cast(pa.binary()).to_pylist()], pa.binary()
-        )
+        # A worker keeps its copy of a broadcast from task to task, and the encoder with it.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"], end_id)
+        encoder = shared.value["encoder"]
+        return encoder.word_by_word if by_word else encoder.whole
 
     return text_function(start, pa.binary())(text)
 
 
-class _Encoder(dict):
-    """A tokenizer, and a bounded memo from words to their ids."""
+class Encoder:
+    """A tokenizer, given as JSON, with a memo of fixed size for the ids of words."""
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, end_id: int) -> None:
+        self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-
-    def whole(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
-
-    def word_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.whole(word)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
+        self._memo = np.zeros(_MEMO_SLOTS, _MEMO_SLOT)
+        plain = filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
+        self._spelling = {ord(character): self._spell(character) for character in plain}
+
+    def whole(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, encoded in one piece."""
+        encodings = (self._tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
+        return pa.array([np.array([*own.ids, self._end_id], ID_TYPE).tobytes() for own in encodings])
+
+    def word_by_word(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, put together from those of its words."""
+        words = split_words(texts, SPACED_WORD, lower=False)
+        coded = words.values.dictionary_encode()
+        pool, starts, counts = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False))
+        codes = coded.indices.to_numpy()
+        edges = bounds_of(counts[codes])[words.bounds]
+        ids = np.insert(pool[expand_ranges(starts[codes], counts[codes])], edges[1:], self._end_id)
+        offsets = (edges + np.arange(len(edges))) * ID_TYPE.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
+
+    def _look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and for each word where its own start there and how many they are."""
+        digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, map(str.encode, words))), "u8")
+        places, tags = (digests[::2] % _MEMO_SLOTS).astype(np.int64), digests[1::2]
+        slots = self._memo.take(places)
+        is_new, counts = slots["tag"] != tags, slots["count"].copy()
+        new_ids, counts[is_new] = self._encode(words[is_new].tolist())
+
+        pool = np.concatenate([slots["ids"].ravel(), new_ids])
+        starts = np.arange(len(words)) * _MEMO_IDS
+        starts[is_new] = slots["ids"].size + bounds_of(counts[is_new])[:-1]
+
+        kept = is_new & (counts <= _MEMO_IDS)
+        rows = pool.take(starts[kept, None] + np.arange(_MEMO_IDS), mode="clip")
+        self._memo[places[kept]] = np.rec.fromarrays([tags[kept], counts[kept], rows], _MEMO_SLOT)
+        return pool, starts, counts
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words one after another, and how many each has."""
+        ids, ends, tokenize = [], [0], self._tokenizer.model.tokenize
+        for word in words:
+            if plain := _PLAIN_WORD.fullmatch(word):
+                for piece in filter(None, plain.groups()):
+                    ids += [token.id for token in tokenize(piece.translate(self._spelling))]
+            else:
+                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
+            ends.append(len(ids))
+        return np.array(ids, ID_TYPE), np.diff(ends)
+
+    def _spell(self, character: str) -> str:
+        """A character as the tokenizer's model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(character) if normalizer else character
+        return splitter.pre_tokenize_str(normal)[0][0] if splitter else normal
