@@ -1,5 +1,6 @@
 """Settings for building feature bars and for labelling and training."""
 
+import math
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -7,6 +8,9 @@ from pandas.tseries.frequencies import to_offset
 
 Interval = str | timedelta
 
+# Where jobs and commands look when they are given no path, relative to the working folder.
+DEFAULT_FEATURES_PATH, DEFAULT_MODEL_PATH = "data/features", "models/direction"
+
 
 def interval_micros(interval: Interval) -> int:
     """Length of an interval such as "1s", "7min" or "1h30min" in microseconds.
@@ -33,6 +37,11 @@ def check_test_size(test_size: float) -> None:
     _require(0 < test_size < 1, "test_size", "strictly between 0 and 1", test_size)
 
 
+def is_band(threshold_bps: float) -> bool:
+    """Whether a return threshold leaves a Neutral band of finite width."""
+    return 0 <= threshold_bps < math.inf
+
+
 @dataclass(frozen=True)
 class FeatureConfig:
     """How raw snapshots become feature bars.
@@ -44,6 +53,8 @@ class FeatureConfig:
         timestamp_column: Name of the time column in the input; it is `system_time` from then on.
         precision: "float" rounds best quotes to single precision, "double" keeps them as they are.
             Arithmetic on them is always in double.
+        symbol_column: Name of a CSV column that gives each line's instrument. Without one, and
+            where its field is empty, a line belongs to the instrument of its file.
     """
 
     resample_interval: Interval = "1s"
@@ -51,6 +62,7 @@ class FeatureConfig:
     output_compression: str = "snappy"
     timestamp_column: str = "system_time"
     precision: str = "float"
+    symbol_column: str = ""
 
     def __post_init__(self) -> None:
         interval_micros(self.resample_interval)
@@ -58,6 +70,11 @@ class FeatureConfig:
         known = self.precision in ("float", "double")
         _require(known, "precision", "'float' or 'double'", self.precision)
 
+    @property
+    def input_columns(self) -> dict[str, str]:
+        """The settings that tell a loader how the input names its columns."""
+        return {"timestamp_column": self.timestamp_column, "symbol_column": self.symbol_column}
+
     @property
     def step(self) -> int:
         """Length of a bar in microseconds."""
@@ -78,14 +95,13 @@ class ModelConfig:
             and offsets below 1 are left out.
         test_size: Share of each instrument's latest bars that is held out.
         confidence_threshold: Probability that a prediction needs to count as a signal.
-        n_estimators: Boosting rounds; each adds one tree per class.
-        learning_rate: Factor by which every tree is shrunk.
+        n_estimators: Boosting rounds.
+        learning_rate: Factor by which trees are shrunk.
         max_depth: Depth limit of a tree; zero or less leaves only the limit on leaves.
-        max_leaves: Leaf limit of a tree.
+        max_leaves: Leaf limit of a tree. Trees grow by whole levels, so 31 allows a depth of 4.
         min_leaf_rows: Fewest rows that a split may leave on either side.
-        l2_penalty: Ridge penalty on leaf values.
-        rounds_per_pass: Boosting rounds fitted in one pass over the training rows.
-        seed: Decides how training rows are dealt into blocks.
+        max_bins: Ranges into which each input is cut in the search for splits.
+        seed: Seed of the learner.
     """
 
     target_horizon_min: int = 5
@@ -98,17 +114,28 @@ class ModelConfig:
     max_depth: int = 6
     max_leaves: int = 31
     min_leaf_rows: int = 20
-    l2_penalty: float = 1.0
-    rounds_per_pass: int = 50
+    max_bins: int = 64
     seed: int = 42
 
     def __post_init__(self) -> None:
         lags = {lag for lag in self.lags if lag is not None and lag >= 1}
         object.__setattr__(self, "lags", tuple(sorted(lags)))
         check_test_size(self.test_size)
-        for name in ("target_horizon_min", "min_leaf_rows", "rounds_per_pass"):
-            _require(getattr(self, name) >= 1, name, "at least 1", getattr(self, name))
-        for name in ("return_threshold_bps", "n_estimators", "learning_rate"):
-            _require(getattr(self, name) >= 0, name, "at least 0", getattr(self, name))
-        _require(self.l2_penalty > 0, "l2_penalty", "positive", self.l2_penalty)
-        _require(2 <= self.max_leaves <= 64, "max_leaves", "from 2 to 64", self.max_leaves)
+        lowest = {
+            "target_horizon_min": 1,
+            "n_estimators": 0,
+            "max_leaves": 2,
+            "min_leaf_rows": 1,
+            "max_bins": 2,
+        }
+        for name, least in lowest.items():
+            _require(getattr(self, name) >= least, name, f"at least {least}", getattr(self, name))
+        band, rate = self.return_threshold_bps, self.learning_rate
+        _require(is_band(band), "return_threshold_bps", "finite and at least 0", band)
+        _require(0 < rate <= 1, "learning_rate", "above 0 and at most 1", rate)
+
+    @property
+    def tree_depth(self) -> int:
+        """The greatest depth that keeps both limits on a tree, and MLlib's own of 30."""
+        by_leaves = min(self.max_leaves.bit_length() - 1, 30)
+        return min(self.max_depth, by_leaves) if self.max_depth > 0 else by_leaves

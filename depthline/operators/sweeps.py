@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from depthline.config import ModelConfig
+from depthline.config import ModelConfig, is_band
 from depthline.functions.direction import all_present, direction_of, forward_return, input_names
 from depthline.operators.cleaning import tidy_bars
 from depthline.operators.dataset import training_size, with_inputs, with_returns
@@ -68,7 +68,7 @@ def dataset_row_counts(bars: DataFrame, settings: Sequence[Row]) -> DataFrame:
 
 def has_usable_label(setting: Row) -> bool:
     """Whether a setting's horizon and band define a label."""
-    return setting.target_horizon_min >= 1 and 0 <= setting.return_threshold_bps < float("inf")
+    return setting.target_horizon_min >= 1 and is_band(setting.return_threshold_bps)
 
 
 def has_usable_split(setting: Row) -> bool:

@@ -1,8 +1,10 @@
 """A Spark session for the command line and for tests. The library works with any session."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -14,7 +16,7 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Filling and scoring are heavy for the bytes that they read, so small partitions stay apart.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Live jobs and boosting passes repeat the same plans, which are then not compiled again.
+    # Live jobs repeat the same plans, which are then not compiled again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -28,6 +30,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def concurrently(spark: SparkSession, work: Callable, items: Iterable, at_once: int = 4) -> list:
+    """`work(item)` for each item, a few at a time, for Spark jobs that leave most cores idle."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in running]
+
+
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -57,20 +57,18 @@ def stage(
     return write_table(rows, scratch_path(rows.sparkSession, name), partition_by, metrics=metrics)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of `rows` on shared storage, keeping their partitions as they are."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(f"{application_folder(rows.sparkSession)}/checkpoints")
-    return rows.checkpoint()
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let iterative jobs cut their lineage on shared storage, unless the caller has seen to it."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{application_folder(spark)}/checkpoints")
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names. Only on a single machine can a temporary one stand in."""
+    """The folder that the caller names. Only on a single machine can a temporary one stand in."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None)
-    if not shared and re.match(r"local($|\[|-cluster)", context.master):
-        return f"file://{tempfile.gettempdir()}"
-    if not (shared := shared or context.getCheckpointDir()):
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared and not shared.startswith(tuple(_application_folders.values())):
+        return shared
+    if not re.match(r"local($|\[|-cluster)", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    return shared
+    return f"file://{tempfile.gettempdir()}"
