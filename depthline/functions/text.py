@@ -29,6 +29,15 @@ def read_number(field: Column) -> Column:
     return F.when(~field.rlike("[dDfFxX]"), field).try_cast("double")
 
 
+def is_exact_number(field: Column) -> Column:
+    """Whether a double keeps all that a field says: not so for "007" or a 19-digit id."""
+    is_plain = field.rlike(r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d{1,2})?\z")
+    digits = F.btrim(F.regexp_replace(field, r"[eE].*|\D", ""), F.lit("0"))
+    # Doubles hold any 15 digits, and are themselves written with up to 17.
+    n_digits = F.when(field.rlike("[.eE]"), F.length(digits) - 2).otherwise(F.length(field))
+    return (field == "NaN") | is_plain & (n_digits <= 15)
+
+
 def read_time(field: Column) -> Column:
     """A date and time of day with optional fraction and offset; without an offset it is UTC."""
     with_zone = F.regexp_extract(F.concat(F.trim(field), F.lit("Z")), TIME_AND_SPARE_ZONE, 1)

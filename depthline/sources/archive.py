@@ -1,38 +1,34 @@
 """Restoring captures from an archive table (`file_id`, `path`, `symbol`, `content`) to a folder."""
 
-import re
 from collections.abc import Iterable
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from depthline.sources import storage
-from depthline.sources.captures import NAME_PREFIX
+from depthline.sources.captures import MANIFEST
 
-SUFFIX = re.compile(r"(\.csv)?(\.[A-Za-z0-9]{1,16})?\Z")
+SUFFIX = r"(\.csv)?(\.[A-Za-z0-9]{1,16})?\z"
 
 
-def capture_name(symbol: str, file_id: int, path: str) -> str:
-    """A file name that carries symbol, delivery order and the suffix of `path`.
+def restore_captures(archive: DataFrame, folder: str) -> str:
+    """Have the executors write each archived file into `folder`, byte for byte.
 
-    Nothing else of `path` is used, so no archived path can lead out of the folder.
+    A file is named by its id and the suffix of its path alone, so no symbol is too long and no
+    path leads out of the folder. The folder's manifest, which is added to first, has the symbols.
     """
-    return f"{NAME_PREFIX}{quote(symbol, safe='')}_{file_id}{SUFFIX.search(path).group()}"
-
-
-def restore_captures(archive: DataFrame, folder: str) -> str:
-    """Have the executors write each archived file into `folder`, byte for byte."""
-    spark = archive.sparkSession
-    storage.make_folder(spark, folder)
-    uri = quote(storage.qualified(spark, folder), safe="/:@")
+    name = F.concat(F.lit("capture_"), "file_id", F.regexp_extract("path", SUFFIX, 0)).alias("name")
+    listed = archive.select(name, "symbol", (F.col("content") == "").alias("has_no_bytes"))
+    listed.write.parquet(f"{folder}/{MANIFEST}", "append")
+    uri = quote(storage.qualified(archive.sparkSession, folder), safe="/:@")
 
     def write(files: Iterable[Row]) -> None:
         system, root = FileSystem.from_uri(uri)
         for file in files:
-            target = f"{root}/{capture_name(file.symbol, file.file_id, file.path)}"
-            with system.open_output_stream(target, compression=None) as stream:
+            with system.open_output_stream(f"{root}/{file.name}", compression=None) as stream:
                 stream.write(file.content.encode())
 
-    archive.foreachPartition(write)
+    archive.select(name, "content").foreachPartition(write)
     return folder

@@ -7,31 +7,37 @@ split among tasks. A first pass finds each file's header and a second picks fiel
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthline.functions.numeric import column_named, null_non_finite
-from depthline.functions.text import read_field, read_number, split_fields
+from depthline.functions.text import is_exact_number, read_field, split_fields
 from depthline.operators.joins import attach
 from depthline.schema import REQUIRED_COLUMNS, SEQ, SYMBOL, TIME
-from depthline.sources.tables import Written
+from depthline.sources import storage
+from depthline.sources.tables import Written, no_rows
 from depthline.sources.workspace import stage
 
 # A capture is named <symbol>_<file id>.<suffix>, the symbol percent-encoded where needed.
 # The id gives the order of delivery. Without one, the whole stem is the symbol.
-NAME_PREFIX = "capture-"
-CAPTURE_NAME = rf"(?s)^(?:{NAME_PREFIX})?(.*?)(?:_(-?\d+))?(?:\.csv)?(?:\.[^._]*)?$"
+CAPTURE_NAME = r"(?s)^(.*?)(?:_(-?\d+))?(?:\.csv)?(?:\.[^._]*)?$"
 
-# Extra columns whose type is known: deeper book levels, and the recorder's remark.
-BOOK_LEVEL = re.compile(r"(bids|asks)_\w+_\d+")
+# A folder may list its files in this Parquet table, whose symbols then replace those of the names.
+MANIFEST, MANIFEST_SCHEMA = "_manifest/files", "name string, symbol string, has_no_bytes boolean"
+
+# Extra columns whose type is known: prices and sizes deeper in the book, and the recorder's remark.
+BOOK_LEVEL = re.compile(r"(bids|asks)_(distance|(\w+_)?notional)_\d+")
 TEXT_COLUMNS = ("feed_note",)
 
+# Goes before the name of an extra column if that is taken, as `seq`, `path` or `Spread` would be.
+RENAMED = "csv_"
+# Names beyond so many get no column each. They are kept in the map `OTHER_FIELDS`.
+MAX_COLUMNS, OTHER_FIELDS = 2_000, "other_fields"
+
 FILE_COLUMNS = ("path", "file_id", SYMBOL)
 REFUSAL_SCHEMA = "path string, file_id long, symbol string, status string, missing_columns string"
-MAX_COLUMNS = 2_000
 
 
 def required_names(timestamp_column: str = TIME) -> list[str]:
@@ -60,20 +66,35 @@ def inspect_contents(files: DataFrame) -> DataFrame:
     return _inspect(lines.withColumn("offset", F.lit(0)), ["file_id", "path"], REQUIRED_COLUMNS)
 
 
-def files_without_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """The `FILE_COLUMNS` of the files under a folder that Spark lists but never reads."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    read = files.select(F.col("_metadata.file_path").alias("uri"))
-    unread = _listing(files).subtract(read).select(percent_decoded(F.col("uri")).alias("path"))
-    return unread.withColumns(name_parts(F.col("path")))
+def files_without_bytes(spark: SparkSession, path: str, n_read: int = 0) -> DataFrame:
+    """The files in or under `path` that Spark never reads, as `REFUSAL_SCHEMA`.
+
+    A manifest names them. Without one they are looked for, unless `n_read` files are all there are.
+    """
+    if (manifest := _manifest(spark, path)) is not None:
+        location = F.concat(F.lit(storage.qualified(spark, path) + "/"), "name").alias("path")
+        files = manifest.where("has_no_bytes").select(location, SYMBOL).distinct()
+    elif storage.count_files(spark, path) > n_read:
+        found = [(location,) for location in storage.files_without_bytes(spark, path)]
+        files = spark.createDataFrame(found, "path string").withColumns(name_parts(F.col("path")))
+    else:
+        return no_rows(spark, REFUSAL_SCHEMA)
+    is_csv = F.col("path").endswith(".csv")
+    return files.select(
+        "path",
+        name_parts(F.col("path"))["file_id"].alias("file_id"),
+        SYMBOL,
+        F.when(is_csv, "empty").otherwise("unsupported_format").alias("status"),
+        F.when(is_csv, ",".join(sorted(REQUIRED_COLUMNS))).alias("missing_columns"),
+    )
 
 
 @dataclass(frozen=True)
 class Captures:
     """A set of files that have been inspected and are ready to be parsed.
 
-    `files` has a row per file: `path`, `file_id`, `symbol`, `status`, `missing_columns`, `n_rows`
-    and its header. The status is "unsupported_format", "empty", "missing_columns" or "ok".
+    `files` has a row per file with bytes: `path`, `file_id`, `symbol`, `status`, `missing_columns`,
+    `n_rows` and its header. The status is "unsupported_format", "empty", "missing_columns" or "ok".
     """
 
     lines: DataFrame
@@ -82,27 +103,40 @@ class Captures:
 
     @classmethod
     def scan(
-        cls, spark: SparkSession, paths: Sequence[str], timestamp_column: str = TIME
+        cls,
+        spark: SparkSession,
+        paths: Sequence[str],
+        timestamp_column: str = TIME,
+        folder: str | None = None,
     ) -> "Captures":
-        """Inspect every file in or under `paths`. Only those named *.csv are opened."""
-        text = spark.read.text([str(p) for p in paths], lineSep="\n", recursiveFileLookup=True)
-        uri = F.col("_metadata.file_path")
+        """Inspect every file in or under `paths`. Only those named *.csv are opened.
+
+        The manifest, if any, is that of `folder`, which defaults to the first path.
+        """
+        paths = [str(path) for path in paths]
+        text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+        uri = F.col("_metadata.file_path").alias("uri")
         lines = text.where(uri.endswith(".csv")).select(
-            uri.alias("uri"),
-            F.col("_metadata.file_block_start").alias("offset"),
-            F.col("value").alias("line"),
+            uri, F.col("_metadata.file_block_start").alias("offset"), F.col("value").alias("line")
         )
-        # A file without bytes gives no lines, so every listed file is given a blank one.
+        listed = spark.read.load(paths, "binaryFile", recursiveFileLookup=True).select(uri)
         numbered = lines.withColumn("at", F.monotonically_increasing_id())
         verdicts = _inspect(
-            numbered.unionByName(_listing(text), allowMissingColumns=True),
+            numbered.unionByName(listed, allowMissingColumns=True),
             ["uri"],
             required_names(timestamp_column),
             path=percent_decoded(F.col("uri")),
-        )
-        metrics = {"n_refused": F.count_if(F.col("status") != "ok")}
-        files = stage(verdicts.withColumns(name_parts(F.col("path"))), "files", metrics=metrics)
-        return cls(lines, files, timestamp_column)
+        ).withColumns(name_parts(F.col("path")))
+        if paths and (manifest := _manifest(spark, folder or paths[0])) is not None:
+            symbols = manifest.groupBy("name").agg(F.max(SYMBOL).alias("listed"))
+            named = verdicts.withColumn("name", F.substring_index("path", "/", -1))
+            verdicts = named.join(symbols, "name", "left")
+            verdicts = verdicts.withColumn(SYMBOL, F.coalesce("listed", SYMBOL))
+        metrics = {
+            "n_refused": F.count_if(F.col("status") != "ok"),
+            "header_bytes": F.avg(F.octet_length("header") + 32 * F.size("columns")),
+        }
+        return cls(lines, stage(verdicts, "files", metrics=metrics), timestamp_column)
 
     @property
     def n_refused(self) -> int:
@@ -114,85 +148,100 @@ class Captures:
         refused = self.files.rows.where(F.col("status") != "ok")
         return refused.select(*FILE_COLUMNS, "status", "missing_columns")
 
-    def snapshots(self, extra_types: Mapping[str, str] | None = None) -> DataFrame:
+    def snapshots(
+        self, extra_types: Mapping[str, str] | None = None, symbol_column: str = ""
+    ) -> DataFrame:
         """One typed row per data line of the accepted files, with nothing cleaned.
 
         All extra columns are kept, and are null for files without them. Those in `extra_types`
-        get that type and are there even if no file has them. `seq` orders rows by delivery.
+        get that type and are there even if no file has them. `seq` orders rows by delivery. A line
+        has the symbol of its file, unless it has a field in `symbol_column`.
         """
         declared = dict(extra_types or {})
-        undeclared = [name for name in self._extra_names() if name not in declared]
-        return self._parse({**declared, **self._infer_types(undeclared)})
-
-    def snapshots_with_fixed_schema(self, extra_types: Mapping[str, str]) -> DataFrame:
-        """Like `snapshots`, with undeclared columns as text in the map `other_fields`."""
-        others = [name for name in self._extra_names() if name not in extra_types]
-        entries = [part for name in others for part in (F.lit(name), column_named(name))]
-        fields = F.create_map(*entries).cast("map<string,string>")
-        given = F.map_filter(fields, lambda _, value: value.isNotNull())
-        rows = self._parse({**extra_types, **dict.fromkeys(others, "string")})
-        return rows.withColumn("other_fields", given).drop(*others)
-
-    def _extra_names(self) -> list[str]:
+        known = {*required_names(self.timestamp_column), *declared, symbol_column}
         names = (
             self.files.rows.where(F.col("status") == "ok")
-            .select(F.posexplode("columns").alias("position", "name"))
+            .select(F.posexplode(_distinct_names()).alias("position", "name"))
+            .where(~F.col("name").isin("", *known))
             .groupBy("name")
-            .agg(F.min("position").alias("position"))
-            .orderBy("position", "name")
+            .agg(F.count("*").alias("n_files"), F.min("position").alias("position"))
+            .orderBy(F.desc("n_files"), "position", "name")
             .take(MAX_COLUMNS + 1)
         )
-        if len(names) > MAX_COLUMNS:
-            raise ValueError(f"The captures name more than {MAX_COLUMNS} different columns")
-        # Spark cannot hold two columns whose names differ only in case; the first one stays.
-        own = ("", *FILE_COLUMNS, "row_index", SEQ, *REQUIRED_COLUMNS, self.timestamp_column)
-        taken, extras = {name.lower() for name in own}, []
-        for name, _ in names:
-            if name.lower() not in taken:
-                taken.add(name.lower())
-                extras.append(name)
-        return extras
+        inferred = self._infer_types([row.name for row in names[:MAX_COLUMNS]])
+        return self._parse(declared | inferred, symbol_column, len(names) > MAX_COLUMNS)
+
+    def snapshots_with_fixed_schema(self, extra_types: Mapping[str, str]) -> DataFrame:
+        """Like `snapshots`, with all undeclared columns as text in the map `other_fields`."""
+        return self._parse(extra_types, with_others=True)
 
     def _infer_types(self, names: list[str]) -> dict[str, str]:
-        """An unknown column is a number if most of its non-empty fields are. That takes a pass."""
+        """An unknown column stays text unless doubles would lose nothing. That takes a pass."""
         types = {name: "double" if BOOK_LEVEL.fullmatch(name) else "string" for name in names}
         unknown = [name for name in names if types[name] == "string" and name not in TEXT_COLUMNS]
         if unknown:
-            fields = [F.nullif(column_named(name), F.lit("NaN")) for name in unknown]
-            votes = [2 * F.count(read_number(field)) >= F.count(field) for field in fields]
-            is_number = self._parse(dict.fromkeys(unknown, "string")).agg(*votes).first()
-            types |= {name: "double" for name, numeric in zip(unknown, is_number) if numeric}
+            own = F.transform("positions", lambda position: F.get("fields", position))
+            fields = self._records(unknown).select(F.posexplode(own).alias("index", "field"))
+            is_number = F.every(is_exact_number(F.col("field")))
+            verdicts = fields.where(F.col("field") != "").groupBy("index").agg(is_number)
+            types |= {unknown[index]: "double" for index, numeric in verdicts.collect() if numeric}
         return types
 
-    def _parse(self, extra_types: Mapping[str, str]) -> DataFrame:
-        types = {**dict.fromkeys(REQUIRED_COLUMNS, "double"), TIME: "timestamp", **extra_types}
-        names = [*required_names(self.timestamp_column), *extra_types, SYMBOL]
+    def _parse(
+        self, extra_types: Mapping[str, str], symbol_column: str = "", with_others: bool = False
+    ) -> DataFrame:
+        types = {**dict.fromkeys(REQUIRED_COLUMNS, "double"), TIME: "timestamp"}
+        # Spark cannot hold two columns whose names differ only in case.
+        taken = {*FILE_COLUMNS, "row_index", SEQ, OTHER_FIELDS, *types}
+        for name, kind in extra_types.items():
+            while name.lower() in taken:
+                name = RENAMED + name
+            taken.add(name.lower())
+            types[name] = kind
+
+        names = [*required_names(self.timestamp_column), *extra_types, symbol_column]
         *fields, own_symbol = (F.expr(f"get(fields, positions[{i}])") for i in range(len(names)))
+        symbol = F.coalesce(read_field(own_symbol, "string") if symbol_column else SYMBOL, SYMBOL)
+        others = F.transform_values("others", lambda _, position: F.get("fields", position))
+        given = F.map_filter(others, lambda _, field: field != "").alias(OTHER_FIELDS)
         texts = self._records(names).select(
             "path",
             "file_id",
-            F.coalesce(own_symbol, SYMBOL).alias(SYMBOL),
+            symbol.alias(SYMBOL),
             F.get("fields", 0).try_cast("long").alias("row_index"),
             *(field.alias(name) for name, field in zip(types, fields)),
+            *([given] if with_others else []),
         )
         values = {name: read_field(column_named(name), kind) for name, kind in types.items()}
         order = delivery_order(F.col("file_id"), F.col("path"), F.col("row_index"))
         return null_non_finite(texts.withColumns({**values, SEQ: order}))
 
     def _records(self, names: list[str]) -> DataFrame:
-        """The `fields` of each data line, with the `positions` of `names` in its file's header.
+        """Each data line's `fields`, with the `positions` of `names` and of the `others` in them.
 
-        A line that repeats the header, as in files that were joined, is not data.
+        A task cannot tell a file's first line from a later one that repeats it. So all of those are
+        left out, and the repeats, which the inspection counted, are put back.
         """
-        positions = F.transform(
-            F.lit(names), lambda name: (F.array_position("columns", name) - 1).cast("int")
+
+        def position(name: Column) -> Column:
+            return (F.array_position("columns", name) - 1).cast("int")
+
+        other_names = F.array_except("columns", F.lit(["", *names]))
+        files = self.files.rows.withColumn("columns", _distinct_names()).select(
+            "uri",
+            *FILE_COLUMNS,
+            F.transform(F.lit(names), position).alias("positions"),
+            F.map_from_arrays(other_names, F.transform(other_names, position)).alias("others"),
+            F.when(F.col("status") == "ok", F.col("header")).alias("header"),
+            "n_header_repeats",
         )
-        header = F.when(F.col("status") == "ok", F.xxhash64("header")).alias("header")
-        layouts = self.files.select("uri", *FILE_COLUMNS, header, positions.alias("positions"))
+        row_bytes = 512 + 4 * len(names) + 2 * int(self.files.metrics["header_bytes"] or 0)
         lines = self.lines.where(_is_filled()).select("uri", _line_text().alias("line"))
+        bound = attach(lines, replace(self.files, rows=files), ["uri"], "line", row_bytes=row_bytes)
+        repeats = F.explode(F.array_repeat("header", F.col("n_header_repeats").cast("int")))
         return (
-            attach(lines, layouts, ["uri"], spread_by="line", row_bytes=512 + 4 * len(names))
-            .where(F.col("header").isNotNull() & (F.xxhash64("line") != F.col("header")))
+            bound.where(F.col("line") != F.col("header"))
+            .unionByName(files.where(F.col("header").isNotNull()).withColumn("line", repeats))
             .withColumn("fields", split_fields(F.col("line")))
         )
 
@@ -203,11 +252,19 @@ def delivery_order(file_id: Column, path: Column, row: Column) -> Column:
     return parts.cast("struct<file_id: long, path: string, row_index: long>")
 
 
-def _listing(files: DataFrame) -> DataFrame:
-    """The `uri` of each file behind a scan, spelled as in the scan's own metadata."""
-    uris = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
-    listed = files.sparkSession.createDataFrame(uris)
-    return listed.select(F.regexp_replace("uri", r"^(\w+):///", "$1:/").alias("uri"))
+def _manifest(spark: SparkSession, folder: str) -> DataFrame | None:
+    path = f"{folder}/{MANIFEST}"
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(path) if storage.exists(spark, path) else None
+
+
+def _distinct_names() -> Column:
+    """A header's `columns`, with the position appended to a name that came before, as in `a.9`."""
+
+    def distinct(name: Column, position: Column) -> Column:
+        is_first = F.array_position("columns", name) == position + 1
+        return F.when(is_first, name).otherwise(F.concat_ws(".", name, position.cast("string")))
+
+    return F.transform("columns", distinct)
 
 
 def _line_text() -> Column:
@@ -230,12 +287,14 @@ def _inspect(
         names_a_column |= F.col("line").contains(name)
     text = F.when(names_a_column, _line_text()).when(_is_filled(), "").alias("text")
     is_text = F.col("text").isNotNull()
+    place = F.when(is_text, F.struct("offset", "at"))
     files = (
         lines.groupBy(*keys, "offset", text)
         .agg(F.min("at").alias("at"), F.count("*").alias("n"))
         .groupBy(*keys)
         .agg(
-            F.min_by("text", F.when(is_text, F.struct("offset", "at"))).alias("header"),
+            F.min_by("text", place).alias("header"),
+            F.min_by(F.col("n") - 1, place).alias("n_header_repeats"),
             F.sum(F.when(is_text, F.col("n"))).alias("n_lines"),
         )
         .withColumn("path", F.col("path") if path is None else path)

@@ -19,6 +19,7 @@ from depthline.sources.captures import (
     REFUSAL_SCHEMA,
     Captures,
     delivery_order,
+    files_without_bytes,
     name_parts,
     percent_decoded,
     required_names,
@@ -54,6 +55,7 @@ def load_snapshots(
     source_format: str | None = None,
     timestamp_column: str = TIME,
     extra_types: Mapping[str, str] | None = None,
+    symbol_column: str = "",
 ) -> Loaded:
     """Read a file, folder or glob of snapshots, choosing the reader by suffix unless told.
 
@@ -68,11 +70,11 @@ def load_snapshots(
         snapshots = _parquet_snapshots(spark, path, timestamp_column)
         return Loaded(snapshots, no_rows(spark, REFUSAL_SCHEMA))
     captures = Captures.scan(spark, [path], timestamp_column)
-    if captures.n_refused:
-        is_one_file = captures.files.n_rows == 1 and not storage.is_folder(spark, path)
-        _report_refusals(captures.refused(), strict=is_one_file)
-    snapshots = captures.snapshots(extra_types).drop("path", "file_id", "row_index")
-    return Loaded(snapshots, captures.refused())
+    refused = captures.refused().union(files_without_bytes(spark, path, captures.files.n_rows))
+    is_one_file = captures.files.n_rows == 1 and not storage.is_folder(spark, path)
+    _report_refusals(refused, strict=is_one_file)
+    snapshots = captures.snapshots(extra_types, symbol_column)
+    return Loaded(snapshots.drop("path", "file_id", "row_index"), refused)
 
 
 def load_many(spark: SparkSession, paths: Sequence[str], timestamp_column: str = TIME) -> Loaded:

@@ -1,7 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -56,6 +56,27 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """The number of files in or under a path or glob, hidden ones included."""
+    system, location = _locate(spark, path)
+    matches = system.globStatus(location) or ()
+    return sum(system.getContentSummary(match.getPath()).getFileCount() for match in matches)
+
+
+def files_without_bytes(spark: SparkSession, path: str) -> Iterator[str]:
+    """The empty files in or under a path or glob, which Spark never reads. Hidden ones aside."""
+    system, location = _locate(spark, path)
+
+    def walk(statuses: Iterable[JavaObject]) -> Iterator[str]:
+        for status in statuses:
+            is_folder = status.isDirectory()
+            if (is_folder or not status.getLen()) and status.getPath().getName()[0] not in "_.":
+                own = status.getPath()
+                yield from walk(system.listStatus(own)) if is_folder else [own.toString()]
+
+    return walk(system.globStatus(location) or ())
+
+
 def version_of(spark: SparkSession, path: str) -> tuple[int, int]:
     """Modification time and total size, which change when a file or table is rewritten."""
     system, location = _locate(spark, path)

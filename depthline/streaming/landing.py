@@ -5,14 +5,13 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from depthline.sources import storage
 from depthline.sources.captures import REFUSAL_SCHEMA, Captures, files_without_bytes
 from depthline.sources.workspace import scratch_scope
-from depthline.streaming.job import BATCH, LiveJob
+from depthline.streaming.job import ANY_FILE_AGE, BATCH, LiveJob
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +42,7 @@ class CaptureIngest(LiveJob):
             FILE_SCHEMA,
             recursiveFileLookup=True,
             maxFilesPerTrigger=FILES_PER_BATCH,
+            **ANY_FILE_AGE,
         )
         super().__init__(files.select("path"), folder)
         self.spark, self.landing, self.extra_types = spark, str(landing), dict(extra_types or {})
@@ -61,13 +61,12 @@ class CaptureIngest(LiveJob):
         A file without bytes never reaches a stream, so those are taken from the folder itself.
         """
         recorded = self.read_table("refused", StructType.fromDDL(REFUSAL_SCHEMA))
-        empty = files_without_bytes(self.spark, self.landing).withColumn("status", F.lit("empty"))
-        return recorded.unionByName(empty, allowMissingColumns=True)
+        return recorded.unionByName(files_without_bytes(self.spark, self.landing))
 
     def _ingest(self, files: DataFrame, batch_id: int) -> None:
         paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files.collect()]
         with scratch_scope(self.spark):
-            captures = Captures.scan(self.source.sparkSession, paths)
+            captures = Captures.scan(self.source.sparkSession, paths, folder=self.landing)
             rows = captures.snapshots_with_fixed_schema(self.extra_types)
             self.write_batch("output", rows, batch_id)
             if captures.n_refused:

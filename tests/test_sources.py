@@ -1,6 +1,7 @@
 """Reading captures in any layout, and the jobs that write a table from them."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -13,10 +14,10 @@ from depthline.operators.cleaning import valid_snapshots
 from depthline.schema import BAR_COLUMNS, REQUIRED_COLUMNS
 from depthline.session import with_settings
 from depthline.sources.archive import restore_captures
-from depthline.sources.captures import Captures
+from depthline.sources.captures import Captures, inspect_contents
 from depthline.sources.snapshots import load_bars, load_snapshots
 from depthline.sources.tables import read_table, write_table
-from depthline.sources.workspace import application_folder, scratch_scope, stage
+from depthline.sources.workspace import _shared_folder, application_folder, scratch_scope, stage
 from tests.support import assert_same_rows, at, column, records
 
 HEADER = "," + ",".join(REQUIRED_COLUMNS)
@@ -72,10 +73,55 @@ def test_the_later_file_wins_and_bad_files_are_reported(spark, tmp_path, caplog)
     assert "missing_columns (spread)" in caplog.text
 
 
-def test_a_symbol_column_overrides_the_file_name(spark, tmp_path):
-    lines = f"2024-01-01 00:00:05,100,{BOOK},ONE", f"2024-01-01 00:00:05,104,{BOOK}"
+def test_a_symbol_column_counts_only_when_it_is_named(spark, tmp_path):
+    lines = [f"2024-01-01 00:00:05,100,{BOOK}{end}" for end in (",ONE", ",", "")]
     capture = write_capture(tmp_path / "TWO.csv", *lines, header=f"{HEADER},symbol")
-    assert column(load_snapshots(spark, capture).snapshots, "symbol") == ["ONE", "TWO"]
+    plain = load_snapshots(spark, capture).snapshots.orderBy("seq")
+    assert plain.select("symbol", "csv_symbol").collect() == [("TWO", "ONE"), *[("TWO", None)] * 2]
+    named = load_snapshots(spark, capture, symbol_column="symbol").snapshots
+    assert column(named, "symbol") == ["ONE", "TWO", "TWO"]
+
+
+def test_extra_columns_survive_unchanged(spark, tmp_path):
+    given = {
+        "mixed": ("1", "2", "A17"),
+        "padded": ("007", "1", "2"),
+        "long_id": ("1234567890123456789", "1", "2"),
+        "bids_venue_0": ("x", "y", "z"),
+        "path": ("a", "b", "c"),
+        "Spread": ("wide", "1", "1"),
+        "seq": ("5", "0.30000000000000004", "-1e-3"),
+    }
+    lines = [f"2024-01-01 00:00:05,100,{BOOK},{','.join(row)},again" for row in zip(*given.values())]
+    capture = write_capture(tmp_path / "A.csv", *lines, header=f"{HEADER},{','.join(given)},mixed")
+    loaded = load_snapshots(spark, capture).snapshots.orderBy("seq").toArrow().to_pydict()
+    assert loaded["csv_seq"] == [float(field) for field in given.pop("seq")]
+    assert loaded["mixed.15"] == ["again"] * 3
+    for name, fields in given.items():
+        assert tuple(loaded.get(f"csv_{name}") or loaded[name]) == fields
+
+
+def test_a_very_wide_file_stops_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("depthline.sources.captures.MAX_COLUMNS", 2)
+    line = f"2024-01-01 00:00:05,100,{BOOK}"
+    write_capture(tmp_path / "A_1.csv", f"{line},x", header=f"{HEADER},venue")
+    write_capture(tmp_path / "A_2.csv", f"{line},p,q,r,y", header=f"{HEADER},a,b,c,venue")
+    rows = load_snapshots(spark, tmp_path).snapshots.select("venue", "a", "other_fields").collect()
+    assert sorted(rows) == [("x", None, {}), ("y", "p", {"b": "q", "c": "r"})]
+
+
+def test_loading_agrees_with_validation_on_restored_captures(spark, tmp_path):
+    line, long_symbol = f"0,2024-01-01 00:00:05,100,{BOOK}", "板" * 200
+    files = [
+        (1, "a.csv", long_symbol, "\n".join([HEADER, line, HEADER, HEADER, line])),
+        (2, "b.csv", "B_7", f"{HEADER}\r\n{HEADER}"),
+        (3, "c.csv", "C", ""),
+    ]
+    archive = spark.createDataFrame(files, "file_id long, path string, symbol string, content string")
+    assert column(inspect_contents(archive), "n_rows", "file_id") == [4, 1, 0]
+    loaded = load_snapshots(spark, restore_captures(archive, tmp_path))
+    assert dict(loaded.snapshots.groupBy("symbol").count().collect()) == {long_symbol: 4, "B_7": 1}
+    assert loaded.refused.select("file_id", "symbol", "status").collect() == [(3, "C", "empty")]
 
 
 def test_a_large_capture_is_split_among_tasks(spark, tmp_path):
@@ -163,7 +209,7 @@ def test_formats_are_consolidated_by_column_name(spark, tmp_path):
 def test_restored_captures_stay_inside_their_folder(spark, awkward_dir, tmp_path):
     archive, folder = read_table(spark, awkward_dir, "snapshot_files"), tmp_path / "a b" / "c%20"
     restore_captures(archive, folder)
-    files = [path for path in tmp_path.rglob("*") if path.is_file()]
+    files = [path for path in tmp_path.rglob("*") if path.is_file() and "_manifest" not in path.parts]
     assert {path.parent for path in files} == {folder}
     contents = sorted(row.content.encode() for row in archive.collect())
     assert sorted(path.read_bytes() for path in files) == contents
@@ -187,6 +233,11 @@ def test_each_resolution_can_be_read_alone(spark, awkward_dir, tmp_path):
     assert_same_rows(alone, direct.select(alone.columns))
 
 
+def test_a_callers_checkpoint_folder_wins_over_a_temporary_one():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: "hdfs:/shared/run")
+    assert _shared_folder(SimpleNamespace(sparkContext=context, conf={})) == "hdfs:/shared/run"
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_leave_with_their_scope(spark):
     assert spark.conf.get("spark.checkpoint.dir") in application_folder(spark)
     with scratch_scope(spark):
