@@ -125,23 +125,29 @@ class PartitionedTable:
     def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
         """Take out the stored rows that match `keys` and put in `rows`, whose keys are among those.
 
-        `keys` include the partition columns, and no other partition is touched. The rows that stay
-        could not be read again from a half-replaced partition, so the new content is set down in
-        full first. `recover` completes an upsert that was stopped after that.
+        `keys` include the partition columns, and no other partition is touched.
         """
         partitions = self.partitions_of(keys)
+        staying = self.read(rows.schema, partitions).join(keys, keys.columns, "left_anti")
+        self.rewrite(staying.unionByName(rows), partitions)
+
+    def rewrite(self, rows: DataFrame, partitions: list[Partition]) -> None:
+        """`replace` some partitions with rows that are made from them.
+
+        Those could not be read again from a half-replaced partition, so the new content is set down
+        in full first. `recover` completes a rewrite that was stopped after that.
+        """
         if not partitions:
             return
-        staying = self.read(rows.schema, partitions).join(keys, keys.columns, "left_anti")
         pending = storage.OwnFolder(self.spark, f"{self.path}/_pending", "rows")
-        write_table(staying.unionByName(rows), pending.path)
+        write_table(rows, pending.path)
         note = {"rows": pending.path, "partitions": partitions}
         storage.write_text(self.spark, self._pending_note, json.dumps(note) + "\n")
         self._publish(note)
         pending.remove()
 
     def recover(self) -> None:
-        """Complete a stopped `upsert`, if there is one."""
+        """Complete a stopped `rewrite` or `upsert`, if there is one."""
         text = storage.read_text(self.spark, self._pending_note)
         if text.endswith("\n"):
             note = json.loads(text)

@@ -21,14 +21,20 @@ from depthline.operators.cleaning import (
     valid_versions,
 )
 from depthline.operators.evaluation import confusion_cells, directional_precision
+from depthline.operators.joins import attach
 from depthline.operators.resampling import observed_bars
 from depthline.operators.series import with_day
 from depthline.operators.signals import MODEL, judged_predictions, latest_scores
 from depthline.schema import DAY, QUOTE_COLUMNS, SYMBOL, TIME
-from depthline.sources.tables import PartitionedTable
-from depthline.streaming.job import BATCH, LiveJob
+from depthline.sources.tables import Partition, PartitionedTable
+from depthline.sources.workspace import scratch_scope, stage
+from depthline.streaming.job import LiveJob
 
-PERIOD = "period"
+PERIOD, SLOT, SHARD = "period", "slot", "shard"
+
+# Batches take a period's log slots in turn. When a batch finds its slot taken, the period is first
+# compacted: its newest versions move to one more slot, and the others are emptied.
+LOG_SLOTS = 8
 
 
 class RevisableTable(LiveJob):
@@ -43,7 +49,7 @@ class RevisableTable(LiveJob):
     ) -> None:
         super().__init__(source.where(F.col(TIME).isNotNull()), folder)
         self.period, self._result_time = interval_micros(period), result_time
-        self._log = PartitionedTable(self.spark, f"{self.folder}/log", (PERIOD, BATCH))
+        self._log = PartitionedTable(self.spark, f"{self.folder}/log", (PERIOD, SLOT))
         self._table = PartitionedTable(self.spark, f"{self.folder}/periods", (PERIOD,))
 
     @abstractmethod
@@ -58,19 +64,33 @@ class RevisableTable(LiveJob):
         return {"output": self.source.writeStream.foreachBatch(self.revise)}
 
     def result(self) -> DataFrame:
-        schema = self.derive(self._log.read(self.source.schema, []), []).schema
+        schema = self.derive(self._versions([]), []).schema
         return self._table.read(schema).drop(PERIOD)
 
-    def revise(self, arrived: DataFrame, batch_id: int) -> None:
-        """Log a micro-batch and bring the periods that it touches up to date."""
-        place = {PERIOD: period_index(TIME, self.period), BATCH: F.lit(batch_id)}
-        logged = self._log.replace(self.newest(arrived).withColumns(place))
-        touched = [(period,) for period, _ in logged]
+    def revise(self, arrived: DataFrame, batch_id: int) -> list[Partition]:
+        """Log a micro-batch, bring the periods that it touches up to date, and return those."""
+        self._log.recover()
+        touched = self._table.partitions_of(self._in_slot(arrived, 0))
         if touched:
-            versions = self._log.read(self.source.schema, touched).drop(PERIOD, BATCH)
-            rows = self.derive(versions, [int(period) for (period,) in touched])
+            slot = batch_id % LOG_SLOTS
+            self._free([(period, str(slot)) for (period,) in touched])
+            self._log.replace(self._in_slot(self.newest(arrived), slot))
+            rows = self.derive(self._versions(touched), [int(period) for (period,) in touched])
             placed = rows.withColumn(PERIOD, period_index(self._result_time, self.period))
             self._table.replace(placed, touched)
+        return touched
+
+    def _free(self, slots: list[Partition]) -> None:
+        """Compact the periods in which one of these log slots holds rows."""
+        full = self._table.partitions_of(self._in_slot(self._versions(slots), 0))
+        their_slots = [(period, str(slot)) for (period,) in full for slot in range(LOG_SLOTS + 1)]
+        self._log.rewrite(self._in_slot(self.newest(self._versions(full)), LOG_SLOTS), their_slots)
+
+    def _versions(self, partitions: list[Partition]) -> DataFrame:
+        return self._log.read(self.source.schema, partitions).drop(PERIOD, SLOT)
+
+    def _in_slot(self, versions: DataFrame, slot: int) -> DataFrame:
+        return versions.withColumns({PERIOD: period_index(TIME, self.period), SLOT: F.lit(slot)})
 
     def _require_whole(self, length: int, what: str) -> None:
         if self.period % length or DAY_MICROS % length:
@@ -99,8 +119,9 @@ class RevisableBars(RevisableTable):
 class LatestBooks(RevisableTable):
     """One stored row per instrument: its newest valid snapshot, with its microstructure.
 
-    The newest book of each period is kept too, so that an earlier book can return when a
-    correction invalidates the current one. Only the shards of a batch's instruments are rewritten.
+    A batch is merged with the current books of its own instruments. The newest book of each period
+    is kept too, but earlier periods are read only when a correction has left an instrument no
+    valid snapshot in the period of its current book or after it.
     """
 
     def __init__(
@@ -109,10 +130,10 @@ class LatestBooks(RevisableTable):
         folder: str,
         precision: str = "float",
         period: Interval = "1h",
-        n_shards: int = 4,
+        n_shards: int = 16,
     ) -> None:
         super().__init__(quote_versions(snapshots, precision), folder, period)
-        self._books = PartitionedTable(self.spark, f"{self.folder}/books", ("shard",))
+        self._books = PartitionedTable(self.spark, f"{self.folder}/books", (SHARD,))
         self._shard = F.pmod(F.hash(SYMBOL), F.lit(n_shards))
 
     def derive(self, versions: DataFrame, periods: list[int]) -> DataFrame:
@@ -120,16 +141,37 @@ class LatestBooks(RevisableTable):
         return first_per_key(by_period, [SYMBOL, PERIOD], F.desc(TIME))
 
     def result(self) -> DataFrame:
-        return self._books.read(self.source.withColumns(microstructure()).schema).drop("shard")
-
-    def revise(self, arrived: DataFrame, batch_id: int) -> None:
-        super().revise(arrived, batch_id)
-        shards = self._books.partitions_of(arrived.withColumn("shard", self._shard))
-        if shards:
-            candidates = self._table.read(self.source.schema).withColumn("shard", self._shard)
-            due = candidates.where(F.col("shard").isin([int(shard) for (shard,) in shards]))
-            newest = first_per_key(due.drop(PERIOD), [SYMBOL], F.desc(TIME))
-            self._books.replace(newest.withColumns(microstructure()), shards)
+        return self._books.read(self.source.withColumns(microstructure()).schema).drop(SHARD)
+
+    def revise(self, arrived: DataFrame, batch_id: int) -> list[Partition]:
+        touched = super().revise(arrived, batch_id)
+        self._books.recover()
+        with scratch_scope(self.spark):
+            active = arrived.select(SYMBOL, self._shard.alias(SHARD)).distinct()
+            active = stage(active, "active-instruments")
+            current = self._books.read(self.source.schema, self._books.partitions_of(active.rows))
+            revised = self._table.read(self.source.schema, touched)
+            own = (attach(rows, active, [SYMBOL], TIME, "left_semi") for rows in (current, revised))
+            books = self._newest_books(*own, [int(period) for (period,) in touched])
+            self._books.upsert(books.withColumns({**microstructure(), SHARD: self._shard}), active.rows)
+        return touched
+
+    def _newest_books(self, current: DataFrame, revised: DataFrame, periods: list[int]) -> DataFrame:
+        """A current book in a revised period is outdated. If it still wins, nothing replaced it."""
+        columns, period = self.source.columns, period_index(TIME, self.period)
+        candidates = current.select(*columns, period.isin(periods).alias("outdated")).union(
+            revised.select(*columns, F.lit(False))
+        )
+        winners = first_per_key(candidates, [SYMBOL], period.desc(), F.asc("outdated"))
+        lost_in = {"latest_loss": F.max(F.when(F.col("outdated"), period))}
+        winners = stage(winners, "newest-books", metrics=lost_in)
+        books = winners.rows.where(~F.col("outdated")).select(columns)
+        if winners.metrics["latest_loss"] is None:
+            return books
+        earlier = self._table.read(self._in_slot(books, 0).drop(SLOT).schema)
+        earlier = earlier.where(F.col(PERIOD) < winners.metrics["latest_loss"])
+        bereft = earlier.join(winners.rows.where("outdated"), SYMBOL, "left_semi")
+        return books.union(first_per_key(bereft, [SYMBOL], F.desc(TIME)).select(columns))
 
 
 class PrecisionMonitor(RevisableTable):

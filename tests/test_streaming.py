@@ -1,18 +1,23 @@
 """Live jobs give the batch result under any batching, and across stops at the worst moment."""
 
+import os
+import time
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from depthline.config import FeatureConfig
+from depthline.config import FeatureConfig, ModelConfig
+from depthline.operators.signals import outcomes
 from depthline.plans import common_sql, live_sql
 from depthline.schema import BAR_COLUMNS, BAR_KEY, REQUIRED_COLUMNS
-from depthline.sources.tables import read_table
+from depthline.sources.tables import PartitionedTable, read_table
 from depthline.streaming.bar_feed import LiveModelInputs, ZScoreAlerts
 from depthline.streaming.landing import CaptureIngest
 from depthline.streaming.ordering import FeedPolicy
 from depthline.streaming.replay import Replay
-from depthline.streaming.revisable import LatestBooks, RevisableBars
+from depthline.streaming.revisable import LOG_SLOTS, LatestBooks, PrecisionMonitor, RevisableBars
 from depthline.streaming.snapshot_feed import LiveFeatureBars
 from tests.support import (
     BAR_SCHEMA,
@@ -38,7 +43,8 @@ class Feed:
         self.stream = spark.readStream.schema(schema).parquet(self.folder)
 
     def send(self, *rows):
-        self.spark.createDataFrame(list(rows), self.schema).write.parquet(self.folder, "append")
+        one_file = self.spark.createDataFrame(list(rows), self.schema).repartition(1)
+        one_file.write.parquet(self.folder, "append")
 
 
 def alerting_bar(minute, received):
@@ -63,7 +69,7 @@ def test_bars_wait_for_the_watermark_and_come_out_in_order(spark, tmp_path):
     feed = Feed(spark, tmp_path / "feed", FEED_SCHEMA)
 
     def job():
-        return ZScoreAlerts(feed.stream, tmp_path / "job")
+        return ZScoreAlerts(feed.stream, tmp_path / "job", FeedPolicy(slack="1s"))
 
     feed.send(alerting_bar(0, 1), alerting_bar(2, 3), alerting_bar(3, 11))
     job().catch_up()
@@ -87,10 +93,89 @@ def test_a_bar_that_follows_directly_need_not_wait(spark, tmp_path):
     assert column(job.result(), "system_time") == [at(minute) for minute in range(13)]
 
 
-def test_live_inputs_do_not_depend_on_batching(spark, awkward_dir, tmp_path):
-    replay = Replay(read_table(spark, awkward_dir, "bar_feed"), F.unix_micros("received_at"), 7)
-    actual = replay.through(LiveModelInputs(replay.stream, tmp_path))
-    assert_same_rows(actual, run_sql(live_sql.LIVE_INPUTS, awkward_dir))
+def test_rows_behind_the_watermark_are_used_or_reported(spark, tmp_path):
+    def bar(seq, symbol, minute, received):
+        return (seq, at(seconds=received), symbol, *alerting_bar(minute, 0)[3:])
+
+    feed = Feed(spark, tmp_path / "feed", FEED_SCHEMA)
+    job = ZScoreAlerts(feed.stream, tmp_path / "job")
+    feed.send(bar(1, "A", 0, 65))
+    job.catch_up()
+    feed.send(bar(2, "B", 0, 62), bar(3, "A", 2, 185), bar(4, "A", 61, 3700))
+    job.catch_up()
+    feed.send(bar(5, "C", 0, 63), bar(6, "A", 1, 125))
+    job.finish()
+    assert column(job.result(), "symbol") == ["A", "A", "B", "C"]
+    assert column(job.late_rows(), "seq") == [6]
+    assert column(job.late_rows(), "received_at") == [at(seconds=125)]
+
+
+def test_live_inputs_do_not_depend_on_batching_or_stops(spark, awkward_dir, tmp_path, monkeypatch):
+    feed = read_table(spark, awkward_dir, "bar_feed")
+    replay = Replay(feed, F.unix_micros("received_at"), 7)
+    for still_to_come in replay.deliveries():
+        job = LiveModelInputs(replay.stream, tmp_path)
+        if still_to_come in (2, 4):
+            stop_after(job, "write_batch", monkeypatch)
+        job.catch_up()
+    job.finish()
+    assert_same_rows(job.result(), run_sql(live_sql.LIVE_INPUTS, awkward_dir))
+    assert_same_rows(job.late_rows().select("seq"), feed.where(job.policy.is_late()).select("seq"))
+
+
+def test_precision_survives_a_stop_in_mid_batch(spark, awkward_dir, tmp_path, monkeypatch):
+    known = outcomes(read_table(spark, awkward_dir, "feature_bars"), ModelConfig())
+    replay = Replay(read_table(spark, awkward_dir, "prediction_log"), F.col("score_id"), 2)
+    job = PrecisionMonitor(replay.stream, tmp_path, known, "1D")
+    for still_to_come in replay.deliveries():
+        if not still_to_come:
+            stop_after(job, "derive", monkeypatch)
+        job.catch_up()
+    assert_same_rows(job.result(), run_sql(live_sql.HOURLY_PRECISION, awkward_dir))
+
+
+def test_idle_instruments_cost_later_batches_nothing(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "feed", SNAPSHOT_SCHEMA)
+    job = LiveFeatureBars(feed.stream, tmp_path / "job", FeatureConfig("1min", rolling_window=3))
+
+    def files_of_idle():
+        carried = spark.read.parquet(f"{job.folder}/carried").where("symbol = 'idle'")
+        return carried.select("_metadata.file_path").distinct().collect()
+
+    with job.running() as (query,):
+        for batch in range(10):
+            idle = [snapshot(n, at(n), 7, symbol="idle") for n in range(3) if not batch]
+            feed.send(*idle, snapshot(10 + batch, at(batch), 100 + batch))
+            query.processAllAvailable()
+            if not batch:
+                first_files = files_of_idle()
+    assert files_of_idle() == first_files
+    job.finish()
+    assert column(job.result(), "mid_price") == pytest.approx([*range(100, 110), 7, 7, 7])
+
+
+def test_old_periods_are_not_read_again_and_logs_are_compacted(spark, tmp_path, monkeypatch):
+    feed = Feed(spark, tmp_path / "feed", SNAPSHOT_SCHEMA)
+    job = LatestBooks(feed.stream, tmp_path / "job")
+    feed.send(snapshot(0, at(0), 7, symbol="idle"), snapshot(1, at(0), 50))
+    job.catch_up()
+    old_files = {path.name for path in Path(job.folder).glob("*/period=*/**/*.parquet")}
+    read, files_read = PartitionedTable.read, set()
+
+    def noting(*arguments):
+        rows = read(*arguments)
+        files_read.update(Path(uri).name for uri in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(PartitionedTable, "read", noting)
+    with job.running() as (query,):
+        for batch in range(1, LOG_SLOTS + 2):
+            feed.send(snapshot(10 + batch, at(days=3), 100 + batch))
+            query.processAllAvailable()
+    assert old_files and files_read and not old_files & files_read
+    assert column(job.result(), "mid_price") == pytest.approx([101 + LOG_SLOTS, 7])
+    logged = spark.read.parquet(f"{job.folder}/log")
+    assert column(logged, "seq", "seq") == [0, 1, 10 + LOG_SLOTS, 11 + LOG_SLOTS]
 
 
 def test_live_bars_keep_fills_and_windows_across_stops(spark, awkward_dir, tmp_path, monkeypatch):
@@ -148,7 +233,7 @@ def test_crossed_corrections_take_rows_back(spark, tmp_path, kind):
     assert times_after(snapshot(10, at(0), 100, **CROSSED)) == []
 
 
-def test_each_landed_file_is_ingested_once(spark, tmp_path, monkeypatch):
+def test_each_landed_file_is_ingested_once_however_old(spark, tmp_path, monkeypatch):
     landing = tmp_path / "landing"
     job = CaptureIngest(spark, landing, tmp_path / "job")
     text = f",{','.join(REQUIRED_COLUMNS)},venue\n0,2024-01-01 00:00:00,100,1,-0.1,0.1,1,1,x\n"
@@ -161,6 +246,8 @@ def test_each_landed_file_is_ingested_once(spark, tmp_path, monkeypatch):
     stop_after(job, "_ingest", monkeypatch)
     (landing / "A_4.csv").write_text(text.replace("midpoint", "mid"))
     (landing / "A_5.csv").write_text(text.replace(",venue", ""))
+    eight_days_ago = time.time() - 8 * 86_400
+    os.utime(landing / "A_5.csv", (eight_days_ago, eight_days_ago))
     job.catch_up()
 
     rows = job.result().select("file_id", "symbol", "other_fields").collect()
