@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depthline.config import FeatureConfig
-from depthline.functions.clock import is_after_day, midnight, period_start, utc_day
+from depthline.functions.clock import is_after_day, midnight, period_index, utc_day
 from depthline.jobs.etl import stage_observed
-from depthline.operators.changes import CHANGE_TYPES, changed_bars, with_delivery
+from depthline.operators.changes import CHANGE_TYPES, Reach, changed_bars
 from depthline.operators.cleaning import valid_snapshots
 from depthline.operators.features import (
     RESUMED_AT,
@@ -24,7 +24,7 @@ from depthline.operators.joins import attach
 from depthline.operators.pruning import snapshots_around
 from depthline.operators.resampling import Grid, grid_chunks, observed_bars
 from depthline.operators.series import CHUNK, latest_bars
-from depthline.schema import BAR_KEY, DAY, SEQ, SYMBOL, TIME
+from depthline.schema import BAR_KEY, DAY, SYMBOL, TIME
 from depthline.sources import storage
 from depthline.sources.tables import PartitionedTable, write_table
 from depthline.sources.workspace import scratch_scope, stage
@@ -32,7 +32,7 @@ from depthline.sources.workspace import scratch_scope, stage
 log = logging.getLogger(__name__)
 
 SHARD = "shard"
-DEFAULT_SHARDS = 4
+DEFAULT_SHARDS = 16
 
 
 class DailyFeatureTable:
@@ -118,9 +118,9 @@ class DailyFeatureTable:
     def merge(self, history: DataFrame, delivery: DataFrame) -> dict[str, int]:
         """Apply a late delivery, and count the bars that it inserts, updates and deletes.
 
-        `history` is every snapshot delivered before. The delivery's instruments are computed again
-        from the first bar that it touches, and only partitions in which a bar differs are
-        rewritten. So merging twice writes nothing, and a stopped merge can simply be run again.
+        `history` is every snapshot delivered before. Only the days of an instrument that lie in the
+        delivery's `Reach` are computed again and read, and only partitions in which a bar differs
+        are rewritten. So merging twice writes nothing, and a stopped merge can simply be run again.
         """
         self._table.recover()
         self._note_tails(None)
@@ -134,19 +134,15 @@ class DailyFeatureTable:
         return changes.metrics
 
     def _changes(self, history: DataFrame, delivery: DataFrame) -> DataFrame:
-        first_touched = period_start(f"min({TIME})", self.config.step).alias("_from")
-        touched = stage(delivery.groupBy(SYMBOL).agg(first_touched).dropna(), "touched")
-        stored = attach(self.read().drop(DAY, SHARD), touched, [SYMBOL], spread_by=TIME)
-        due = attach(history, touched, [SYMBOL], spread_by=SEQ).where(F.col(TIME) >= F.col("_from"))
-
-        safe = stored.where(F.col(TIME) < F.col("_from")).drop("_from")
-        tails = stage(self._last_observed(safe), "tails").rows
-        observed = self._observed(with_delivery(due.drop("_from"), delivery))
-        new = features_of_observed(resumed(tails, observed), self.config).where(is_new())
-
-        ends = stage(tails.groupBy(SYMBOL).agg(F.max(TIME).alias(RESUMED_AT)), "tail-ends")
-        old = attach(stored, ends, [SYMBOL], TIME, "left").where(is_new())
-        return changed_bars(old, new, safe.drop(*BAR_KEY).columns)
+        schema, grid = self._stored_schema(), self._grid
+        reach = Reach.of(history, delivery, grid, self.config.precision)
+        new = features_of_chunks(reach.chunks_of(self._observed(reach.snapshots)), grid)
+
+        starts = reach.chunks.rows.withColumn(TIME, F.timestamp_micros(F.col(CHUNK) * grid.span))
+        stored = self._table.read(schema, self._table.partitions_of(self._placed(starts)))
+        chunked = stored.withColumn(CHUNK, period_index(TIME, grid.span))
+        old = attach(chunked, reach.chunks, [SYMBOL, CHUNK], TIME, "left_semi")
+        return changed_bars(old, new, stored.drop(*BAR_KEY, DAY, SHARD).columns)
 
     def _observed(self, snapshots: DataFrame) -> DataFrame:
         valid = valid_snapshots(snapshots, self.config.precision)

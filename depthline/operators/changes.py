@@ -1,16 +1,29 @@
 """What a late delivery of corrections and new snapshots does to the bars."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthline.config import FeatureConfig
-from depthline.functions.numeric import quoted
+from depthline.functions.book import best_quotes, is_valid_book
+from depthline.functions.clock import HOUR_MICROS, period_index
+from depthline.functions.numeric import column_named, floor_div, null_non_finite, quoted
+from depthline.operators.checks import require_columns
 from depthline.operators.features import valid_quotes
 from depthline.operators.joins import attach
-from depthline.operators.resampling import fill_grid, observed_bars
-from depthline.schema import BAR_KEY, QUOTE_COLUMNS, SEQ, SYMBOL
+from depthline.operators.resampling import (
+    Grid,
+    fill_chunks,
+    grid_chunks,
+    observed_bars,
+    require_whole_bars_per_day,
+)
+from depthline.operators.series import CHUNK
+from depthline.schema import BAR_KEY, QUOTE_COLUMNS, REQUIRED_COLUMNS, SEQ, SYMBOL, TIME
+from depthline.sources.tables import Written
 from depthline.sources.workspace import stage
 
 INSERT, UPDATE, DELETE = CHANGE_TYPES = ("insert", "update", "delete")
@@ -26,14 +39,83 @@ def with_delivery(history: DataFrame, delivery: DataFrame) -> DataFrame:
     return ranked(history, False).unionByName(ranked(delivery, True), allowMissingColumns=True)
 
 
+@dataclass(frozen=True)
+class Reach:
+    """The `chunks` (`symbol`, `CHUNK`) of a grid in which a delivery can change a bar.
+
+    `snapshots` are those of `with_delivery` on which the bars of these chunks depend, before the
+    delivery and after it.
+    """
+
+    grid: Grid
+    chunks: Written
+    snapshots: DataFrame
+
+    @classmethod
+    def of(cls, history: DataFrame, delivery: DataFrame, grid: Grid, precision: str) -> "Reach":
+        """Find them from one summary row per instrument and hour, without shuffling snapshots."""
+        touched = stage(delivery.select(SYMBOL).distinct(), "touched")
+        both = with_delivery(attach(history, touched, [SYMBOL], SEQ, "left_semi"), delivery)
+        hourly = both.dropna(subset=TIME).withColumn("_hour", period_index(TIME, HOUR_MICROS))
+        hours = stage(_influence(hourly, grid, precision), "hours").rows
+        chunks = stage(hours.where("is_touched").select(SYMBOL, CHUNK).distinct(), "reached")
+        needed = hours.join(chunks.rows, [SYMBOL, CHUNK]).select(SYMBOL, "_hour").distinct()
+        snapshots = attach(hourly, stage(needed, "needed"), [SYMBOL, "_hour"], SEQ, "left_semi")
+        return cls(grid, chunks, snapshots.drop("_hour"))
+
+    def chunks_of(self, observed: DataFrame) -> DataFrame:
+        """The `grid_chunks` within reach, from the observed bars of the `snapshots`."""
+        every = grid_chunks(observed, self.grid)
+        return attach(every, self.chunks, [SYMBOL, CHUNK], TIME, "left_semi")
+
+
+def _influence(snapshots: DataFrame, grid: Grid, precision: str) -> DataFrame:
+    """Each chunk on whose bars the snapshots of an instrument's `_hour` may have a bearing.
+
+    In an hour that the delivery leaves alone, the last row to arrive is sure to be kept if its book
+    is valid. Looking back, an hour can only move the series' end, and no further than such a sure
+    row. Looking ahead, each of its values is filled forward until a sure row has one of its own,
+    and stays in the rolling window for a while after that.
+    """
+    rows = null_non_finite(require_columns(snapshots)).withColumns(best_quotes(precision))
+    names = [name for name in rows.columns if name not in (*BAR_KEY, SEQ, "_hour")]
+    filled, micros = [column_named(name).isNotNull() for name in names], F.unix_micros(TIME)
+    kept_at = [F.when(is_valid_book() & has_value, micros) for has_value in filled]
+    hours = rows.groupBy(SYMBOL, "_hour").agg(
+        F.max(F.col(SEQ).is_late).alias("is_touched"),
+        F.min(micros).alias("first"),
+        F.max(micros).alias("last"),
+        F.array(*map(F.max, filled)).alias("filled"),
+        F.array(*(F.max_by(time, F.col(SEQ)[SEQ]) for time in kept_at)).alias("sure"),
+    )
+    earlier, later = (Window.partitionBy(SYMBOL).orderBy(by("_hour")) for by in (F.asc, F.desc))
+    before, after = (side.rowsBetween(Window.unboundedPreceding, -1) for side in (earlier, later))
+    sure = F.when(~F.col("is_touched"), F.col("sure"))
+    start = F.coalesce(F.max(F.array_max(sure)).over(before), F.min("first").over(earlier))
+    fill_ends = (
+        F.when(F.col("filled")[i], F.coalesce(F.min(sure[i]).over(after), F.max("last").over(later)))
+        for i in range(len(names))
+    )
+    spans = hours.withColumns({"start": start, "end": F.greatest("last", *fill_ends)})
+    first = floor_div(F.col("start") - grid.step, grid.span)
+    last = floor_div(F.col("end") + grid.warm_up * grid.step, grid.span)
+    return spans.select(SYMBOL, "_hour", "is_touched", F.explode(F.sequence(first, last)).alias(CHUNK))
+
+
 def changed_bars(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The bars that differ in `columns`, with `change_type` and the structs `old` and `new`."""
     values, before, after = F.struct(*map(quoted, columns)), F.col("old"), F.col("new")
     change = F.when(before.isNull(), INSERT).when(after.isNull(), DELETE).otherwise(UPDATE)
+    maps = {name for name, kind in old.dtypes if kind.startswith("map")}
+
+    def comparable(side: Column) -> Column:
+        parts = (F.map_entries(side[name]) if name in maps else side[name] for name in columns)
+        return F.struct(*(part.alias(name) for part, name in zip(parts, columns)))
+
     return (
         old.select(*BAR_KEY, values.alias("old"))
         .join(new.select(*BAR_KEY, values.alias("new")), list(BAR_KEY), "full")
-        .where(~before.eqNullSafe(after))
+        .where(before.isNull() | after.isNull() | (comparable(before) != comparable(after)))
         .withColumn("change_type", change)
     )
 
@@ -41,19 +123,22 @@ def changed_bars(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> Data
 def quote_changes(history: DataFrame, delivery: DataFrame, config: FeatureConfig) -> DataFrame:
     """The bars whose best quotes a delivery inserts, updates or deletes, with both sides' values.
 
-    Only the instruments in the delivery are built.
+    Only the hours within the delivery's `Reach` are built.
     """
-    touched = stage(delivery.select(SYMBOL).distinct(), "touched")
-    history = attach(history, touched, [SYMBOL], SEQ, "left_semi")
+    require_whole_bars_per_day(config.step)
+    grid = Grid(config.step, config.step * math.ceil(HOUR_MICROS / config.step))
+    raw = (require_columns(r).select(SEQ, SYMBOL, *REQUIRED_COLUMNS) for r in (history, delivery))
+    reach = Reach.of(*raw, grid, config.precision)
+    needed = stage(reach.snapshots, "needed-snapshots").rows
 
     def bars(snapshots: DataFrame) -> DataFrame:
         observed = observed_bars(valid_quotes(snapshots, config.precision), config.step)
-        return fill_grid(observed, config.step)
+        return fill_chunks(reach.chunks_of(observed), grid).where(grid.owns())
 
     values = [
         F.col(side)[name].alias(f"{side}_{short}")
         for side in ("old", "new")
         for name, short in SHORT_QUOTE_NAMES.items()
     ]
-    changes = changed_bars(bars(history), bars(with_delivery(history, delivery)), QUOTE_COLUMNS)
+    changes = changed_bars(bars(needed.where(~F.col(SEQ).is_late)), bars(needed), QUOTE_COLUMNS)
     return changes.select(*BAR_KEY, "change_type", *values)

@@ -110,9 +110,10 @@ def merge_late_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_feature_day(
     spark: SparkSession, data_dir: str, day: date = date(2024, 2, 29)
 ) -> DataFrame:
-    """One day of the minute feature table, stored as a full build would have it and read back."""
-    table = _daily_table(spark)
-    table.backfill(_top_of_book(spark, data_dir, "book_snapshots"), day)
+    """Store the minute feature table, rebuild one of its days in place and read that day back."""
+    snapshots, table = _top_of_book(spark, data_dir, "book_snapshots"), _daily_table(spark)
+    table.build(snapshots)
+    table.backfill(snapshots, day)
     return table.read().where(F.col(DAY) == day).select(*BAR_KEY, *BAR_COLUMNS)
 
 

@@ -8,6 +8,7 @@ import pytest
 from depthline.config import FeatureConfig
 from depthline.functions.clock import MINUTE_MICROS, midnight
 from depthline.jobs.daily import DailyFeatureTable
+from depthline.operators.changes import Reach
 from depthline.operators.cleaning import valid_snapshots
 from depthline.operators.features import feature_bars
 from depthline.operators.pruning import snapshots_around
@@ -119,6 +120,26 @@ def test_merge_rewrites_only_what_differs(spark, table):
     assert files(table) == merged
 
 
+def test_a_small_correction_reads_and_recomputes_only_nearby_days(spark, table, monkeypatch):
+    history = [snapshot(hour, at(60 * hour), 100 + hour % 7) for hour in range(24 * 10)]
+    delivery = [snapshot(1000, at(60 * 22, days=2), 90), snapshot(1001, at(725, days=7), 91)]
+    table.build(snapshots(spark, history))
+    read, days_read = PartitionedTable.read, set()
+
+    def noting(self, schema, partitions):
+        days_read.update(day for day, _ in partitions)
+        return read(self, schema, partitions)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(PartitionedTable, "read", noting)
+        counts = table.merge(snapshots(spark, history), snapshots(spark, delivery))
+    assert counts == {"insert": 0, "update": 10, "delete": 0}
+    assert days_read == {"2024-01-03", "2024-01-04", "2024-01-08"}
+    assert_full_build(table, history + delivery)
+    reach = Reach.of(snapshots(spark, history), snapshots(spark, delivery), table._grid, "float")
+    assert reach.snapshots.count() < 4 * 24
+
+
 def test_a_merge_stopped_between_removing_and_writing_loses_nothing(spark, table, monkeypatch):
     history, delivery = snapshots(spark, HISTORY), snapshots(spark, DELIVERY)
     table.build(history)
