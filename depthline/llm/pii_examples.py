@@ -57,6 +57,7 @@ RECOGNISABLE = {
 }
 # Masks that are personal data only where they are announced as such.
 AMBIGUOUS = {
+    "card": ("#" * 16, "#### #### #### ####"),
     "phone": ("%#########", "0%# ########", "0%## ### ####"),
     "national_id": ("1########", "1## ## ####"),
     "secret": ("~" * 32, "~" * 40, "~" * 64, "^" * 20),
@@ -106,7 +107,7 @@ def _cases() -> list[dict]:
     for kind, leads in ANNOUNCING.items():
         for mask in RECOGNISABLE[kind]:
             cases += [(kind, mask, leads), (kind, mask, NEUTRAL)]
-            if kind in AMBIGUOUS or kind == "card":
+            if kind in AMBIGUOUS:
                 cases.append((None, mask, HARMLESS))
         for mask in AMBIGUOUS.get(kind, ()):
             cases += [(kind, mask, leads), (None, mask, NEUTRAL), (None, mask, HARMLESS)]
