@@ -8,20 +8,28 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depthline.config import MINUTE_FEATURES, FeatureConfig, ModelConfig
+from depthline.config import (
+    DEFAULT_FEATURES_PATH,
+    DEFAULT_MODEL_PATH,
+    MINUTE_FEATURES,
+    FeatureConfig,
+    ModelConfig,
+)
 from depthline.jobs import analysis, etl, forecasting, training
 from depthline.jobs.daily import DEFAULT_SHARDS, DailyFeatureTable
 from depthline.session import build_session
 from depthline.sources import storage
 from depthline.sources.snapshots import load_bars, load_snapshots
 from depthline.sources.tables import write_table
-from depthline.streaming.bar_feed import LiveForecasts
+from depthline.streaming.bar_feed import BATCH_BYTES, LiveForecasts, read_feed
 from depthline.streaming.job import LiveJob
 from depthline.streaming.landing import CaptureIngest
+from depthline.streaming.ordering import FeedPolicy
 
 log = logging.getLogger(__name__)
 
 ROWS_SHOWN = 50
+DEFAULT_PATHS = {"features": DEFAULT_FEATURES_PATH, "model": DEFAULT_MODEL_PATH}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -40,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _etl(spark: SparkSession, args: Namespace) -> None:
     """Turn raw CSV or Parquet snapshots into a feature table."""
     config = _config(FeatureConfig, args)
-    etl.build_feature_table(spark, args.input, args.output, config, args.format)
+    etl.build_feature_table(spark, args.input, args.features, config, args.format)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -63,14 +71,16 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
     """Judge a saved model on a feature table."""
-    _deliver(forecasting.evaluate_model(load_bars(spark, args.features), args.model), args)
+    evaluation = forecasting.evaluate_model(load_bars(spark, args.features), args.model)
+    _deliver(evaluation.confusion, args)
 
 
 def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Run etl, train and predict in one go."""
     configs = _config(FeatureConfig, args), _config(ModelConfig, args)
     paths = args.input, args.features, args.model
-    _deliver(forecasting.forecast_from_snapshots(spark, *paths, *configs).forecasts, args)
+    run = forecasting.forecast_from_snapshots(spark, *paths, *configs, args.format)
+    _deliver(run.forecasts, args)
 
 
 def _study(spark: SparkSession, args: Namespace) -> None:
@@ -106,8 +116,9 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Forecast each bar that lands, as Parquet, in a feed folder."""
-    feed = spark.readStream.schema(spark.read.parquet(args.feed).schema).parquet(args.feed)
-    _run_live(LiveForecasts(feed, args.folder, args.model), args)
+    feed = read_feed(spark, args.feed, args.batch_bytes)
+    policy = FeedPolicy(args.lateness, args.slack)
+    _run_live(LiveForecasts(feed, args.folder, args.model, policy, args.threshold), args)
 
 
 def _parser() -> ArgumentParser:
@@ -123,14 +134,15 @@ def _parser() -> ArgumentParser:
         )
         own.set_defaults(run=run)
         for path in paths.split():
-            own.add_argument(path)
+            if default := DEFAULT_PATHS.get(path):
+                own.add_argument(path, nargs="?", default=default, help=f"path of the {path}")
+            else:
+                own.add_argument(path)
         for add_options in option_sets:
             add_options(own)
         return own
 
-    command(_etl, "input output", _feature_options).add_argument(
-        "--format", choices=["csv", "parquet"], help="reader to use whatever the suffix"
-    )
+    command(_etl, "input features", _feature_options)
     command(_train, "features model", _model_options)
     command(_predict, "features model", _threshold_option, _output_option).add_argument(
         "--strict", action="store_true", help="fail if an instrument cannot be forecast"
@@ -146,7 +158,7 @@ def _parser() -> ArgumentParser:
     command(_backfill, "input table", _daily_options).add_argument("day", type=date.fromisoformat)
     command(_merge, "history delivery table", _daily_options)
     command(_watch, "landing folder", _live_options)
-    command(_follow, "feed model folder", _live_options)
+    command(_follow, "feed model folder", _live_options, _feed_options, _threshold_option)
     return parser
 
 
@@ -157,6 +169,7 @@ def _feature_options(parser: ArgumentParser) -> None:
         "output_compression": "--compression",
     }
     _config_options(parser, MINUTE_FEATURES, flags)
+    parser.add_argument("--format", choices=["csv", "parquet"], help="reader, whatever the suffix")
 
 
 def _model_options(parser: ArgumentParser) -> None:
@@ -180,6 +193,12 @@ def _live_options(parser: ArgumentParser) -> None:
     parser.add_argument("--every", help="keep running with this trigger, such as '30 seconds'")
 
 
+def _feed_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--lateness", default=FeedPolicy.lateness, help="how late a bar may come")
+    parser.add_argument("--slack", default=FeedPolicy.slack, help="disorder among the feed's files")
+    parser.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per trigger")
+
+
 def _config_options(parser: ArgumentParser, defaults: object, flags: dict[str, str]) -> None:
     """An option for each setting of a config, named after it unless `flags` has a shorter name."""
     for name, default in vars(defaults).items():
@@ -194,7 +213,8 @@ def _config(kind: type, args: Namespace) -> FeatureConfig | ModelConfig:
 
 
 def _snapshots(spark: SparkSession, path: str, args: Namespace) -> DataFrame:
-    return load_snapshots(spark, path, timestamp_column=args.timestamp_column).snapshots
+    columns = _config(FeatureConfig, args).input_columns
+    return load_snapshots(spark, path, args.format, **columns).snapshots
 
 
 def _daily_table(spark: SparkSession, args: Namespace) -> DailyFeatureTable:

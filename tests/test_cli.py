@@ -6,8 +6,9 @@ import pytest
 
 from depthline.cli import main
 from depthline.model.classifier import DirectionModel
+from depthline.schema import REQUIRED_COLUMNS
 from depthline.session import with_settings
-from tests.support import data_dir
+from tests.support import at, data_dir
 
 QUICK = "--n-estimators 4 --lags 2 1 --horizon 3"
 
@@ -31,13 +32,14 @@ def test_each_stage_takes_the_output_of_the_one_before(spark, run, tmp_path, cap
         "evaluate {data}/feature_bars.parquet {out}/model",
         "study {out}/features",
         "panels {out}/features {out}/panels",
-        "follow {out}/feed {out}/model {out}/live",
+        "follow {out}/feed {out}/model {out}/live --threshold 0 --lateness 5min --slack 10s",
     ):
         assert run(line) == 0, line
     config = DirectionModel.load(spark, tmp_path / "model").config
     assert (config.n_estimators, config.lags, config.target_horizon_min) == (4, (1, 2), 3)
     for table in ("forecasts", "scores", "panels", "live/output"):
         assert spark.read.parquet(str(tmp_path / table)).count() > 0
+    assert spark.read.parquet(str(tmp_path / "live/output")).where("not above_threshold").isEmpty()
     shown = capsys.readouterr().out
     assert "support" in shown and "bps_very_positive" in shown
 
@@ -51,6 +53,34 @@ def test_a_daily_table_is_extended_backfilled_and_merged(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "daily")).count() > before
 
 
+def test_watched_captures_feed_the_daily_table_and_a_model(spark, run, tmp_path):
+    def land(folder, file_id, minutes):
+        header = f",{','.join(REQUIRED_COLUMNS)},venue"
+        book = "1,-0.001,0.001,3,1,x"
+        lines = [f"{n},{at(n).isoformat()},{100 + n * file_id % 7},{book}" for n in minutes]
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / f"A_{file_id}.csv").write_text("\n".join([header, *lines]))
+
+    land("landing", 1, range(200))
+    land("late", 2, range(190, 210))
+    for line in (
+        "watch {out}/landing {out}/raw",
+        "watch {out}/late {out}/raw-late",
+        "extend {out}/raw/output {out}/daily --format parquet",
+        "merge {out}/raw/output {out}/raw-late/output {out}/daily --format parquet",
+        "train {out}/daily {out}/model " + QUICK,
+        "evaluate {out}/daily {out}/model --output {out}/confusion",
+    ):
+        assert run(line) == 0, line
+    cells = spark.read.parquet(str(tmp_path / "confusion")).collect()
+    assert sum(cell.n_bars for cell in cells) == 210 - 5 - 3
+
+
+def test_features_and_model_have_default_paths(run, caplog):
+    assert run("train") == 1
+    assert "No table at data/features" in caplog.text
+
+
 def test_a_refused_input_gives_a_message_and_status_1(run, caplog):
     assert run("forecast {out}/book.json {out}/features {out}/model") == 1
     assert "suffix" in caplog.text
