@@ -57,7 +57,7 @@ class Page(NamedTuple):
 
 
 def parse_page(source: str) -> Page:
-    """Read any text as HTML. Stray end tags are ignored, and open elements end with their parent."""
+    """Read any text as HTML. Stray end tags are ignored; open elements end with their parent."""
     index_of = {Node(-1, "body", ""): 0}
     opened, n_open = [("body", 0)], dict.fromkeys(BLOCKS, 0)
     blocks, link_chars, pending, in_link = [], [0], [], False

@@ -59,8 +59,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def scan_blocks(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, zero, combine))
         starts = F.slice(scan(totals, zero), 1, F.size(blocks))
-        scans = F.zip_with(blocks, starts, lambda block, at: F.slice(scan(block, at), 1, _SCAN_BLOCK))
-        return F.flatten(scans)
+        scans = F.zip_with(blocks, starts, scan)
+        return F.flatten(F.transform(scans, lambda states: F.slice(states, 1, _SCAN_BLOCK)))
 
     return let(let(values, in_blocks), scan_blocks)
 

@@ -60,7 +60,7 @@ def induce_wrappers(pages: DataFrame, min_pages: int = 3, min_share: float = 0.8
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """One row per row of `pages`: `page_id`, `url` and the main `text` of the whole `html`.
 
-    `wrappers` come from `induce_wrappers`, by default on these pages. Template slots go, and so does
+    `wrappers` come from `induce_wrappers`, by default on these pages. Template slots go, as does
     what `page_regions` finds to be furniture. Character references are decoded, white space within
     a block becomes one space, and blocks are joined by one space in page order.
 
@@ -120,6 +120,7 @@ def _extractor() -> Callable[..., pa.Array]:
 
     def main_text(source: str, model: str | None, template: list[int] | None) -> str:
         page = parse_page(source)
-        return " ".join(content_blocks(page, *classify(page.tree, model, frozenset(template or ()))))
+        regions, constant = classify(page.tree, model, frozenset(template or ()))
+        return " ".join(content_blocks(page, regions, constant))
 
     return lambda *columns: pa.array(list(map(main_text, *(c.to_pylist() for c in columns))))

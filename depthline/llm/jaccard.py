@@ -71,7 +71,8 @@ def drop_near_duplicates(
     classes = _classify(docs, shingle_words, min_percent).where(F.col("class_key").isNotNull())
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
     members = stage(classes.groupBy("class_key", row.alias("row")).count(), "members").rows
-    firsts = members.groupBy("class_key").agg(F.min("row").alias("first"), F.sum("count").alias("n"))
+    by_class = members.groupBy("class_key")
+    firsts = by_class.agg(F.min("row").alias("first"), F.sum("count").alias("n"))
     crowded = stage(firsts.where(F.col("n") > 1), "first-members").rows
     stays = (F.col("row") == F.col("first")).alias("stays")
     exceptions = members.join(crowded, "class_key").where(~stays | (F.col("count") > 1))
@@ -162,7 +163,8 @@ def _link(sets: DataFrame, threshold: _Threshold) -> DataFrame:
     )
     members = members.select("group", "set_id")
 
-    roots = connected_components(_verify(_pivot_pairs(postings, members, threshold), sets, threshold))
+    pivot_links = _verify(_pivot_pairs(postings, members, threshold), sets, threshold)
+    roots = connected_components(pivot_links)
     placed = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = stage(placed.withColumn("root", F.coalesce("root", "set_id")), "placed-members").rows
     across = stage(_verify(_pairs_across(postings, placed, threshold), sets, threshold), "bridges")

@@ -94,7 +94,7 @@ def _letters(text: str) -> bytes:
 
 
 class _Classifier:
-    """Encodes with a quick parser first, and again with the optimal one if that was no clear win."""
+    """Encodes with a quick parser first, and again with a thorough one unless the win is clear."""
 
     def __init__(self, dictionaries: Mapping[str, bytes], min_margin: float) -> None:
         self._min_margin = min_margin

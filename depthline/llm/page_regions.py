@@ -40,7 +40,8 @@ def find_regions(tree: tuple[Node, ...]) -> Regions:
     wraps_prose = _wrapping(tree, {"p"})
     regions = Regions([False], [False], [False], [False])
     for index, (parent, tag, names) in enumerate(tree[1:], 1):
-        marks = FURNITURE_NAMES.intersection(_NAME_PARTS.findall(names)) | {tag} & {"form", "header"}
+        marks = FURNITURE_NAMES.intersection(_NAME_PARTS.findall(names))
+        marks |= {tag} & {"form", "header"}
         inside = regions.in_article[parent] or regions.in_main[parent]
         if marks == {"header"}:
             is_layout = regions.in_article[parent] or inside and wraps_headline[index]
@@ -52,7 +53,8 @@ def find_regions(tree: tuple[Node, ...]) -> Regions:
         regions.furniture.append(regions.furniture[parent] or furniture)
         regions.in_article.append(regions.in_article[parent] or tag == "article")
         regions.in_main.append(regions.in_main[parent] or "main" in (tag, *names.split()))
-        regions.article_prose.append(tag == "article" or regions.article_prose[parent] and not names)
+        is_plain = regions.article_prose[parent] and not names
+        regions.article_prose.append(tag == "article" or is_plain)
     return regions
 
 

@@ -70,7 +70,7 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     A span has a `kind`, `start` and exclusive `end` in code points, and a `score`. It is `certain`,
     and scores 1, if its format alone decides: an email address, an IPv4 address, 16 to 19 digits
     that pass the Luhn test, or an international phone number. Those always stay, also where they
-    overlap. Any other span must exceed its kind's threshold and not lie inside another selected one.
+    overlap. Any other span must exceed its kind's threshold and not lie inside a selected one.
 
     A null or empty text has no spans, and a column `pii_spans` is replaced. Every row is handled
     alone, so repeated rows and null ids stay as they are, and no rows give no rows.
@@ -108,7 +108,8 @@ def redact(text: Column, spans: Column) -> Column:
 
         def up_to_end(span: Column, i: Column) -> Column:
             placeholder = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
-            return F.when(span.start >= reach[i], F.concat(between(reach[i], span.start), placeholder))
+            kept = between(reach[i], span.start)
+            return F.when(span.start >= reach[i], F.concat(kept, placeholder))
 
         rest = between(F.element_at(reach, -1), F.length(text))
         return F.concat_ws("", F.transform(spans, up_to_end), rest)

@@ -118,14 +118,13 @@ GENERATORS = (
     Generator(
         "card",
         "[0-9]",
-        r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ -])(?:[0-9]{6}\1[0-9]{4,5}|(?:[0-9]{4}\1){2}[0-9]{4}))"
-        r"(?![0-9])",
+        r"(?<!\d)(?:\d{13,19}|\d{4}([ -])(?:\d{6}\1\d{4,5}|(?:\d{4}\1){2}\d{4}))(?!\d)",
         CHECKSUMS["card"],
     ),
     Generator(
         "phone",
         "[0-9]",
-        r"(?=[(0-9])(?<![\w+.-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-]?)[0-9]{3,4}[ .-]?[0-9]{4}(?!\w)",
+        r"(?=[(0-9])(?<![\w+.-])(?:\(\d{2,4}\) ?|\d{2,4}[ .-]?)\d{3,4}[ .-]?\d{4}(?!\w)",
         lambda value: value.rlike(r"^(\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}$"),
     ),
     Generator(
@@ -159,10 +158,10 @@ def propose_spans(text: Column) -> Column:
 
     def proposals(present: Column) -> Column:
         found = [
-            F.when(present[needs.index(generator.needs)], _matches(text, index)).otherwise(F.array())
+            F.when(present[needs.index(generator.needs)], _matches(text, index))
             for index, generator in enumerate(GENERATORS)
         ]
-        return F.concat(*found)
+        return F.concat(*(spans.otherwise(F.array()) for spans in found))
 
     return let(F.array(*(text.rlike(pattern) for pattern in needs)), proposals)
 

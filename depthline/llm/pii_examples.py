@@ -94,8 +94,9 @@ def generated_examples(spark: SparkSession, n_examples: int = 6000) -> DataFrame
     text = F.concat("lead", "value", _pick(F.lit(list(ENDINGS)), F.lit("ending")))
     start = F.length("lead").cast("long")
     span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
+    in_capitals = F.pmod(F.xxhash64("id"), F.lit(8)) == 0
     return rows.select(
-        F.when(F.pmod(F.xxhash64("id"), F.lit(8)) == 0, F.upper(text)).otherwise(text).alias("text"),
+        F.when(in_capitals, F.upper(text)).otherwise(text).alias("text"),
         F.filter(F.array(span), lambda found: found.kind.isNotNull()).alias("spans"),
     )
 

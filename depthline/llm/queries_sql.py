@@ -11,7 +11,8 @@ _ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 QUALITY_VERDICTS = f"""
 WITH split AS (
-    SELECT doc_id, source, coalesce(text, '') AS body, regexp_extract_all(body, '{_SPACED}') AS words,
+    SELECT doc_id, source, coalesce(text, '') AS body,
+        regexp_extract_all(body, '{_SPACED}') AS words,
         list_filter(string_split(body, chr(10)), lambda l: regexp_matches(l, '{_SPACED}')) AS lines
     FROM documents
 ), windows AS (
@@ -74,8 +75,8 @@ WITH docs AS (
 ), items AS (
     SELECT item_id, {_words(_ALPHANUMERIC)} AS words, least(len(words), 10) AS width FROM benchmark
 ), wanted AS (
-    SELECT item_id, width,
-        unnest(list_transform(range(len(words) - width + 1), lambda i: words[i + 1:i + width])) AS run
+    SELECT item_id, width, unnest(list_transform(
+        range(len(words) - width + 1), lambda i: words[i + 1:i + width])) AS run
     FROM items WHERE width > 0
 ), seen AS (
     SELECT doc_id, unnest(list_transform(range(len(words) - width + 1),
@@ -83,7 +84,7 @@ WITH docs AS (
     FROM docs, (SELECT DISTINCT width FROM wanted)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n, list_sort(list(DISTINCT item_id::VARCHAR)) AS ids
-    FROM (SELECT doc_id, item_id, unnest(range(i, i + width)) AS word FROM seen JOIN wanted USING (run))
+    FROM (SELECT *, unnest(range(i, i + width)) AS word FROM seen JOIN wanted USING (run))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,

@@ -72,7 +72,8 @@ def fit_toxicity(
     examples = stage(examples, "toxicity-examples", metrics=_counts_by_fold())
     n_toxic, n_texts = examples.metrics["toxic"], examples.metrics["texts"]
     if not 0 < sum(n_toxic[CALIBRATION_FOLDS:]) < sum(n_texts[CALIBRATION_FOLDS:]):
-        return ToxicityModel({}, BoostedTrees([], depth), [(0.0, sum(n_toxic) / (sum(n_texts) or 1))])
+        share = sum(n_toxic) / (sum(n_texts) or 1)
+        return ToxicityModel({}, BoostedTrees([], depth), [(0.0, share)])
 
     lexicon = _learn_lexicon(examples.rows, n_toxic, n_texts, max_terms)
     features = _features(docs.sparkSession, lexicon, F.col("text"), F.col("fold"))

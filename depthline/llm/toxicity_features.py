@@ -56,7 +56,8 @@ class _Tokens:
         self.obfuscated = pc.replace_with_mask(mixed, mixed, masked)
         restored = [word.translate(LOOK_ALIKES) for word in suspects.filter(masked).to_pylist()]
         self.words = pc.replace_with_mask(bare, self.obfuscated, pa.array(restored, pa.string()))
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(self.words, 0, STEM_CHARS), "*", "")
+        beginnings = pc.utf8_slice_codeunits(self.words, 0, STEM_CHARS)
+        stems = pc.binary_join_element_wise(beginnings, "*", "")
         self.stems = pc.if_else(pc.greater(pc.utf8_length(self.words), STEM_CHARS), stems, "")
 
     def each(self, per_spelling: pa.Array) -> np.ndarray:
@@ -87,7 +88,9 @@ def distinct_terms(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, terms.dictionary.take(numbers))
 
 
-def dense_features(texts: pa.Array, variants: np.ndarray, lexicon: Lexicon) -> dict[str, np.ndarray]:
+def dense_features(
+    texts: pa.Array, variants: np.ndarray, lexicon: Lexicon
+) -> dict[str, np.ndarray]:
     """Each feature's value for every text, which is read with its own variant of the lexicon."""
     tokens = _Tokens(texts)
     offensive = tokens.among(SEED_WORDS)

@@ -25,7 +25,7 @@ def table(spark: SparkSession, rows: Iterable[tuple], fields: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], *clashing: str) -> DataFrame:
-    """`doc_id`, `text` and optionally `lang` and `source`, plus extra columns of the given names."""
+    """`doc_id`, `text` and optionally `lang` and `source`, plus extra columns of these names."""
     docs = table(spark, rows, "doc_id long, text string, lang string, source string")
     return docs.select("*", *(F.lit("extra").alias(name) for name in clashing))
 

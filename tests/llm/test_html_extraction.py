@@ -52,25 +52,27 @@ def test_alignment_is_as_large_as_the_textbook_matching():
 @pytest.mark.parametrize(
     "source, expected",
     [
-        ("<P>a &amp;amp; b&#33;\n\t c<p>d<br>e<b>f</b>g &lt;i&gt; 1 < 2", "a &amp; b! c d efg <i> 1 < 2"),
+        ("<P>a &amp;amp; b&#33;\n\t c<p>d<br>e<b>f</b>g", "a &amp; b! c d efg"),
+        ("&lt;i&gt; 1 < 2", "<i> 1 < 2"),
         ('<title>t</title><script>"</p>"</SCRIPT><style>p{}</style><!-- <p>x -->y', "y"),
         ("<p title='a>b' class=it's>x</p></div></p>y<script>cut", "x y"),
         ("<nav>m</nav><article><header><h1>h</h1></header><p>a</article><p>b", "h a"),
-        ("<article>a<div class='ad-slot'>x</div>b<section id=comments><p>c</section></article>", "a b"),
+        ("<article>a<div class='ad-slot'>x</div>b</article>", "a b"),
+        ("<article>a<section id=comments><p>c</section></article>", "a"),
         ("<header><h1>site</h1><p>motto</header><main><h1>h</h1><p>a<form>f</form></main>", "h a"),
         ("<form><div class=has-sidebar><h1>h</h1><p>a</p><aside>s</aside></div></form>", "h a"),
         ("<div><p>a</div><div class=comments><article><p>c</article></div>", "a"),
-        ("<ul><li><a href=x>one</a><li><a href=y>two</a></ul><p>see <a href=z>it</a> now", "see it now"),
+        ("<ul><li><a href=x>1</a><li><a href=y>2</a></ul><p>see <a href=z>it</a>", "see it"),
         ("<p hidden>x<p style='display: none'>y<p>z", "z"),
         ("<div>" * 5000 + "deep&#" + "1" * 5000 + ";", "deep�"),
     ],
-    ids=range(11),
+    ids=range(13),
 )
 def test_a_page_by_its_own_markup(source, expected):
     assert own_text(source) == expected
 
 
-@given(st.lists(st.sampled_from(["<", ">", "</", "p", "li", "body", "svg/", " ", '="', "&#", "!--"])))
+@given(st.lists(st.sampled_from([*"<> p", "</", "li", "body", "svg/", '="', "&#", "!--"])))
 def test_any_text_can_be_parsed(pieces):
     text = own_text("".join(pieces))
     assert text == " ".join(text.split())

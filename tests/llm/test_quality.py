@@ -49,7 +49,8 @@ def test_only_much_evidence_condemns_a_host(spark):
         for host, (n_failed, n_docs) in failures.items()
         for n in range(n_docs)
     ]
-    kept = Counter(row.host for row in judge_quality(documents(spark, rows)).where("kept").collect())
+    judged = judge_quality(documents(spark, rows))
+    kept = Counter(row.host for row in judged.where("kept").collect())
     assert (kept["spam"], kept["small"], kept[None], kept["fine0"]) == (0, 1, 1, 19)
 
 
