@@ -84,5 +84,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """The `text`, and the whole `row` in a struct where no operator's output can replace a column."""
+    """The `text`, and the whole `row` in a struct where no operator can replace a column."""
     return docs.select(F.struct("*").alias("row"), "text")
