@@ -92,14 +92,16 @@ def _influence(snapshots: DataFrame, grid: Grid, precision: str) -> DataFrame:
     before, after = (side.rowsBetween(Window.unboundedPreceding, -1) for side in (earlier, later))
     sure = F.when(~F.col("is_touched"), F.col("sure"))
     start = F.coalesce(F.max(F.array_max(sure)).over(before), F.min("first").over(earlier))
+    series_end = F.max("last").over(later)
     fill_ends = (
-        F.when(F.col("filled")[i], F.coalesce(F.min(sure[i]).over(after), F.max("last").over(later)))
+        F.when(F.col("filled")[i], F.coalesce(F.min(sure[i]).over(after), series_end))
         for i in range(len(names))
     )
     spans = hours.withColumns({"start": start, "end": F.greatest("last", *fill_ends)})
     first = floor_div(F.col("start") - grid.step, grid.span)
     last = floor_div(F.col("end") + grid.warm_up * grid.step, grid.span)
-    return spans.select(SYMBOL, "_hour", "is_touched", F.explode(F.sequence(first, last)).alias(CHUNK))
+    chunks = F.explode(F.sequence(first, last)).alias(CHUNK)
+    return spans.select(SYMBOL, "_hour", "is_touched", chunks)
 
 
 def changed_bars(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -153,10 +153,13 @@ class LatestBooks(RevisableTable):
             revised = self._table.read(self.source.schema, touched)
             own = (attach(rows, active, [SYMBOL], TIME, "left_semi") for rows in (current, revised))
             books = self._newest_books(*own, [int(period) for (period,) in touched])
-            self._books.upsert(books.withColumns({**microstructure(), SHARD: self._shard}), active.rows)
+            books = books.withColumns({**microstructure(), SHARD: self._shard})
+            self._books.upsert(books, active.rows)
         return touched
 
-    def _newest_books(self, current: DataFrame, revised: DataFrame, periods: list[int]) -> DataFrame:
+    def _newest_books(
+        self, current: DataFrame, revised: DataFrame, periods: list[int]
+    ) -> DataFrame:
         """A current book in a revised period is outdated. If it still wins, nothing replaced it."""
         columns, period = self.source.columns, period_index(TIME, self.period)
         candidates = current.select(*columns, period.isin(periods).alias("outdated")).union(

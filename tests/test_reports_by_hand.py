@@ -116,8 +116,9 @@ def test_report(spark, folder, query):
 
 
 def test_drift_of_values_that_all_fall_into_the_top_decile(spark):
+    schema = "system_time timestamp, x double"
     baseline, live_rows = (
-        spark.createDataFrame([(at(0), float(x)) for x in values], "system_time timestamp, x double")
+        spark.createDataFrame([(at(0), float(x)) for x in values], schema)
         for values in (range(1, 11), [10] * 5)
     )
     # With half a row added to each bin, every share of 0.1 becomes 0.05, but the top one 0.55.

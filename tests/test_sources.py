@@ -92,7 +92,8 @@ def test_extra_columns_survive_unchanged(spark, tmp_path):
         "Spread": ("wide", "1", "1"),
         "seq": ("5", "0.30000000000000004", "-1e-3"),
     }
-    lines = [f"2024-01-01 00:00:05,100,{BOOK},{','.join(row)},again" for row in zip(*given.values())]
+    extras = map(",".join, zip(*given.values()))
+    lines = [f"2024-01-01 00:00:05,100,{BOOK},{fields},again" for fields in extras]
     capture = write_capture(tmp_path / "A.csv", *lines, header=f"{HEADER},{','.join(given)},mixed")
     loaded = load_snapshots(spark, capture).snapshots.orderBy("seq").toArrow().to_pydict()
     assert loaded["csv_seq"] == [float(field) for field in given.pop("seq")]
@@ -117,7 +118,7 @@ def test_loading_agrees_with_validation_on_restored_captures(spark, tmp_path):
         (2, "b.csv", "B_7", f"{HEADER}\r\n{HEADER}"),
         (3, "c.csv", "C", ""),
     ]
-    archive = spark.createDataFrame(files, "file_id long, path string, symbol string, content string")
+    archive = spark.createDataFrame(files, ["file_id", "path", "symbol", "content"])
     assert column(inspect_contents(archive), "n_rows", "file_id") == [4, 1, 0]
     loaded = load_snapshots(spark, restore_captures(archive, tmp_path))
     assert dict(loaded.snapshots.groupBy("symbol").count().collect()) == {long_symbol: 4, "B_7": 1}
@@ -209,7 +210,7 @@ def test_formats_are_consolidated_by_column_name(spark, tmp_path):
 def test_restored_captures_stay_inside_their_folder(spark, awkward_dir, tmp_path):
     archive, folder = read_table(spark, awkward_dir, "snapshot_files"), tmp_path / "a b" / "c%20"
     restore_captures(archive, folder)
-    files = [path for path in tmp_path.rglob("*") if path.is_file() and "_manifest" not in path.parts]
+    files = [p for p in tmp_path.rglob("*") if p.is_file() and "_manifest" not in p.parts]
     assert {path.parent for path in files} == {folder}
     contents = sorted(row.content.encode() for row in archive.collect())
     assert sorted(path.read_bytes() for path in files) == contents
