@@ -7,11 +7,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
+
+# Spark's default sends 10,000 documents at once, which both the JVM and the worker then hold twice.
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_BYTES
 
 
 class Words(NamedTuple):
@@ -28,7 +31,13 @@ def text_function(
 
     `start` runs once per task and returns the worker. That gets the argument columns in slices of
     about `SLICE_BYTES` of text, a longer text being whole, and returns one value per row.
+
+    Unless the session has its own limit on the bytes of an Arrow batch, this sets one. Spark reads
+    it only when a query runs, so it stays set.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, _BATCH_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = None
@@ -36,6 +45,9 @@ def text_function(
             work = work or start()
             for rows in _slices(batch):
                 yield work(*rows.flatten()).cast(result)
+        # The worker lives on, and would carry this task's peak into the next operator's.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     # Spark would copy a deterministic function into each filter on its result and run it twice.
     function = F.arrow_udf(apply, from_arrow_type(result)).asNondeterministic()

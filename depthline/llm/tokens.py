@@ -15,9 +15,8 @@ from depthline.llm.expressions import SPACED_WORD
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker's memo has 64 MB. One half of a word's hash picks its slot, and the other is its tag.
-_MEMO_SLOTS, _MEMO_IDS = 2**20, 13
-_MEMO_SLOT = np.dtype([("tag", "u8"), ("count", "i4"), ("ids", ID_TYPE, _MEMO_IDS)])
+# One half of a word's hash picks its slot in a worker's memo, and the other is its tag there.
+_MEMO_SLOTS, _MEMO_IDS = 2**20, 11
 
 # Latin letters and then punctuation: two pieces that can go straight to the tokenizer's model.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!#$%&*,.:;?]*)")
@@ -53,14 +52,16 @@ class Encoder:
         self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = np.zeros(_MEMO_SLOTS, _MEMO_SLOT)
+        id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        slot = [("tag", "u8"), ("n", "u2"), ("ids", id_type, _MEMO_IDS)]
+        self._memo = np.zeros(_MEMO_SLOTS, slot)
         plain = filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
         self._spelling = {ord(character): self._spell(character) for character in plain}
 
     def whole(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, encoded in one piece."""
         encodings = (self._tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
-        return pa.array([np.array([*own.ids, self._end_id], ID_TYPE).tobytes() for own in encodings])
+        return pa.array([np.array([*e.ids, self._end_id], ID_TYPE).tobytes() for e in encodings])
 
     def word_by_word(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, put together from those of its words."""
@@ -79,7 +80,7 @@ class Encoder:
         digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, map(str.encode, words))), "u8")
         places, tags = (digests[::2] % _MEMO_SLOTS).astype(np.int64), digests[1::2]
         slots = self._memo.take(places)
-        is_new, counts = slots["tag"] != tags, slots["count"].copy()
+        is_new, counts = slots["tag"] != tags, slots["n"].astype(np.int64)
         new_ids, counts[is_new] = self._encode(words[is_new].tolist())
 
         pool = np.concatenate([slots["ids"].ravel(), new_ids])
@@ -88,7 +89,8 @@ class Encoder:
 
         kept = is_new & (counts <= _MEMO_IDS)
         rows = pool.take(starts[kept, None] + np.arange(_MEMO_IDS), mode="clip")
-        self._memo[places[kept]] = np.rec.fromarrays([tags[kept], counts[kept], rows], _MEMO_SLOT)
+        entries = np.rec.fromarrays([tags[kept], counts[kept], rows], self._memo.dtype)
+        self._memo[places[kept]] = entries
         return pool, starts, counts
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
