@@ -6,6 +6,16 @@ def _words(pattern: str) -> str:
     return f"regexp_extract_all(coalesce({lowered}, ''), '{pattern}')"
 
 
+def _runs(table: str, key: str, width: int) -> str:
+    """Each position `i` in a table's `words`, with the `run` of up to `width` words from there."""
+    following = ", ".join(f"lead(word, {offset}) OVER in_text" for offset in range(width))
+    return f"""(
+        SELECT {key}, i, n_words, concat_ws(' ', {following}) AS run
+        FROM (SELECT {key}, len(words) AS n_words, unnest(words) AS word,
+            unnest(range(len(words))) AS i FROM {table})
+        WINDOW in_text AS (PARTITION BY {key} ORDER BY i))"""
+
+
 _SPACED = r"[^\x20\x09-\x0D]+"
 _ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -16,9 +26,7 @@ WITH split AS (
         list_filter(string_split(body, chr(10)), lambda l: regexp_matches(l, '{_SPACED}')) AS lines
     FROM documents
 ), windows AS (
-    SELECT doc_id, unnest(list_transform(
-        range(1, len(words) - 3), lambda i: {{'i': i, 'run': words[i:i + 4]}}), max_depth := 2)
-    FROM split
+    FROM {_runs("split", "doc_id", 5)} WHERE i + 5 <= n_words
 ), repeats AS (
     SELECT doc_id, count(DISTINCT i + step) AS n
     FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1), range(5) steps(step)
@@ -50,14 +58,16 @@ FROM checked LEFT JOIN rates USING (source)
 """
 
 DUPLICATE_COMPONENTS = f"""
-WITH RECURSIVE sets AS (
-    SELECT doc_id, {_words(_SPACED)} AS words, list_distinct(list_transform(
-        range(greatest(len(words) - 3, least(len(words), 1))),
-        lambda i: array_to_string(words[i + 1:i + 4], ' '))) AS shingles, len(shingles) AS n
-    FROM documents
+WITH RECURSIVE docs AS (
+    SELECT doc_id, {_words(_SPACED)} AS words FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, run AS shingle
+    FROM {_runs("docs", "doc_id", 4)} WHERE i + 4 <= n_words OR i = 0
+), sets AS (
+    SELECT doc_id, count(shingle) AS n FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), entries AS (
-    SELECT doc_id, n, unnest(shingles) AS shingle FROM sets
-), links AS (
+    FROM shingles JOIN sets USING (doc_id)
+), links AS MATERIALIZED (
     SELECT a.doc_id, b.doc_id AS other FROM entries a JOIN entries b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 85 * (a.n + b.n - count(*))
 ), reached(doc_id, other) AS (
@@ -73,15 +83,14 @@ BENCHMARK_OVERLAP = f"""
 WITH docs AS (
     SELECT doc_id, {_words(_ALPHANUMERIC)} AS words FROM documents
 ), items AS (
-    SELECT item_id, {_words(_ALPHANUMERIC)} AS words, least(len(words), 10) AS width FROM benchmark
+    SELECT item_id, {_words(_ALPHANUMERIC)} AS words FROM benchmark
 ), wanted AS (
-    SELECT item_id, width, unnest(list_transform(
-        range(len(words) - width + 1), lambda i: words[i + 1:i + width])) AS run
-    FROM items WHERE width > 0
+    SELECT item_id, least(n_words, 10) AS width, run
+    FROM {_runs("items", "item_id", 10)} WHERE i + 10 <= n_words OR i = 0
 ), seen AS (
-    SELECT doc_id, unnest(list_transform(range(len(words) - width + 1),
-        lambda i: {{'i': i, 'run': words[i + 1:i + width]}}), max_depth := 2)
-    FROM docs, (SELECT DISTINCT width FROM wanted)
+    SELECT doc_id, i, array_to_string(string_split(run, ' ')[:width], ' ') AS run
+    FROM {_runs("docs", "doc_id", 10)}, (SELECT DISTINCT width FROM wanted)
+    WHERE i + width <= n_words
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n, list_sort(list(DISTINCT item_id::VARCHAR)) AS ids
     FROM (SELECT *, unnest(range(i, i + width)) AS word FROM seen JOIN wanted USING (run))
