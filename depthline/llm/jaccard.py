@@ -22,7 +22,8 @@ from depthline.llm.components import connected_components
 from depthline.llm.expressions import or_empty, with_fields
 from depthline.llm.shingles import shingle_set
 from depthline.operators.joins import attach
-from depthline.sources.workspace import stage
+from depthline.sources.tables import write_table
+from depthline.sources.workspace import scratch_path, scratch_scope, stage
 
 # The screen looks at so many times the share of shingles that it needs to find unique.
 _SCREEN_SURPLUS = 1.5
@@ -57,7 +58,11 @@ def near_duplicate_classes(
     `doc_id` joins no classes and repeated rows each get their result. A null `doc_id` links like
     any other but names no component. Other columns are ignored and no rows give no rows.
     """
-    return _classify(docs, shingle_words, min_percent).drop("text_key")
+    rows = _classify(docs, shingle_words, min_percent)
+    names = stage(rows.groupBy("class_key").agg(F.min("doc_id").alias("first")), "names").rows
+    component_id = F.coalesce("first", "doc_id").alias("component_id")
+    named = rows.join(names, "class_key", "left")
+    return named.select("doc_id", F.col("size").alias("n_shingles"), component_id, "class_key")
 
 
 def drop_near_duplicates(
@@ -92,29 +97,21 @@ def _text_key() -> Column:
 
 
 def _classify(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
+    """Store each row's `doc_id`, `text_key`, `size` and `class_key`; the large tables then go."""
     if width < 1 or not 0 < min_percent <= 100:
         raise ValueError("Shingles need a word, and the similarity must be 1 to 100 percent")
-    threshold = _Threshold(min_percent)
+    threshold, result_path = _Threshold(min_percent), scratch_path(docs.sparkSession, "classes")
     texts = docs.select("doc_id", _text_key(), or_empty("text").alias("text"))
     screened = shingle_set(F.col("text"), width, _SCREEN_SURPLUS * (101 - min_percent) / 100)
-    described = stage(with_fields(texts, screened).drop("text"), "shingle-screens").rows
-
-    sets = _linkable_sets(texts, described, width, threshold)
-    roots = _link(sets, threshold)
-
-    keys = sets.select(F.col("set_id").alias("node"), "set_key")
-    merged = roots.join(keys, "node").join(keys.toDF("root", "root_key"), "root")
     class_key = F.when(F.col("size") > 0, F.coalesce("root_key", "set_key")).alias("class_key")
-    rows = described.join(merged.select("set_key", "root_key"), "set_key", "left")
-    rows = stage(rows.select("doc_id", "text_key", "size", class_key), "classes").rows
-    names = stage(rows.groupBy("class_key").agg(F.min("doc_id").alias("first")), "names").rows
-    return rows.join(names, "class_key", "left").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("first", "doc_id").alias("component_id"),
-        "class_key",
-        "text_key",
-    )
+    with scratch_scope(docs.sparkSession):
+        described = stage(with_fields(texts, screened).drop("text"), "shingle-screens").rows
+        sets = _linkable_sets(texts, described, width, threshold)
+        keys = sets.select(F.col("set_id").alias("node"), "set_key")
+        merged = _link(sets, threshold).join(keys, "node")
+        merged = merged.join(keys.toDF("root", "root_key"), "root").select("set_key", "root_key")
+        rows = described.join(merged, "set_key", "left")
+        return write_table(rows.select("doc_id", "text_key", "size", class_key), result_path).rows
 
 
 def _linkable_sets(
