@@ -14,8 +14,8 @@ from depthline.llm.language import fit_dictionaries, identify_languages
 from depthline.llm.pii import find_pii, fit_pii, redact
 from depthline.llm.pii_examples import generated_examples
 from depthline.llm.queries import pack_for_training
-from depthline.sources.tables import read_table
-from depthline.sources.workspace import stage
+from depthline.sources.tables import read_table, write_table
+from depthline.sources.workspace import scratch_path, scratch_scope
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,7 +79,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each one's result is stored as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name).rows
+        result_path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = write_table(apply(spark, docs, sf_dir), result_path).rows
     return docs
 
 
