@@ -15,6 +15,8 @@ from depthline.operators.joins import attach
 from depthline.sources.workspace import stage
 
 SYMBOLS = r"[#*$%&|<>]"
+# A word of nothing but ASCII punctuation, as stands between the cells of a menu or a table.
+BARE_MARK = r"\p{Punct}(?<!\S\S)\p{Punct}*+(?!\S)"
 
 # The prior weighs as much as between one and this many documents of a host.
 MAX_PRIOR_STRENGTH = 1000.0
@@ -29,6 +31,8 @@ class QualityRules:
     max_repeat_percent: int = 20
     max_symbol_percent: int = 10
     max_duplicate_line_percent: int = 50
+    max_bare_mark_percent: int = 20
+    max_echo_percent: int = 30
     max_host_failure_rate: float = 0.5
 
 
@@ -38,8 +42,8 @@ def judge_quality(
     """One row per row of `docs`: `doc_id`, `host`, the `text_signals` and the verdicts.
 
     `failed_rules` names the rules that the document breaks: `too_short`, `repeated_words`,
-    `symbols` or `duplicate_lines`. `host_failure_rate` and `host_kept` judge its host, and `kept`
-    says that both pass. A value exactly at a limit passes.
+    `symbols`, `duplicate_lines`, `bare_marks` or `echoes`. `host_failure_rate` and `host_kept`
+    judge its host, and `kept` says that both pass. A value exactly at a limit passes.
 
     Texts are read once and never shuffled. A null text has no words and is too short. Documents
     with a null host have no host rate and answer only for themselves. Repeated rows each count,
@@ -88,6 +92,7 @@ def text_signals(text: Column, repeat_window: int = 5) -> Column:
 
     `n_lines` are those with a word, `n_dup_lines` those of them that equal an earlier one, and
     `n_repeat_words` the words inside windows that occur more than once, the first time included.
+    `n_bare_marks` are words of ASCII punctuation alone, and `n_echoes` equal the word before them.
     """
 
     def counts(words: Column, lines: Column) -> Column:
@@ -98,6 +103,8 @@ def text_signals(text: Column, repeat_window: int = 5) -> Column:
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words, repeat_window),
+            "n_bare_marks": F.regexp_count(text, F.lit(BARE_MARK)),
+            "n_echoes": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
 
@@ -144,5 +151,7 @@ def _failed_rules(rules: QualityRules) -> Column:
         "repeated_words": over("n_repeat_words", rules.max_repeat_percent, "n_words"),
         "symbols": over("n_symbols", rules.max_symbol_percent, "word_chars"),
         "duplicate_lines": over("n_dup_lines", rules.max_duplicate_line_percent, "n_lines"),
+        "bare_marks": over("n_bare_marks", rules.max_bare_mark_percent, "n_words"),
+        "echoes": over("n_echoes", rules.max_echo_percent, "n_words"),
     }
     return F.array_compact(F.array(*(F.when(failed, name) for name, failed in broken.items())))

@@ -38,7 +38,10 @@ WITH split AS (
         len(lines) - len(list_distinct(lines)) AS n_dup_lines,
         coalesce(n, 0) AS n_repeat_words,
         n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
-        base_failed OR 10 * n_symbols > word_chars OR 2 * n_dup_lines > len(lines) AS failed
+        len(list_filter(words, lambda w: regexp_full_match(w, '[[:punct:]]+'))) AS n_bare_marks,
+        len(list_filter(list_zip(words, words[2:]), lambda pair: pair[1] = pair[2])) AS n_echoes,
+        base_failed OR 10 * n_symbols > word_chars OR 2 * n_dup_lines > len(lines)
+            OR 5 * n_bare_marks > n_words OR 10 * n_echoes > 3 * n_words AS failed
     FROM split LEFT JOIN repeats USING (doc_id)
 ), hosts AS (
     SELECT source, count(*) AS n, count(*) FILTER (failed) AS k

@@ -2,7 +2,9 @@
 
 import random
 import re
+import string
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -13,6 +15,7 @@ from tests.llm.support import documents, in_any_order, prose, rows_of, table
 from tests.support import assert_same_rows, data_dir, run_sql
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+COUNTS += ("n_bare_marks", "n_echoes")
 
 
 def plain_counts(text):
@@ -22,7 +25,15 @@ def plain_counts(text):
     seen = Counter(windows)
     repeated = {at + k for at, window in enumerate(windows) if seen[window] > 1 for k in range(5)}
     n_symbols = sum(character in "#*$%&|<>" for character in text)
-    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
+    return (
+        len(words),
+        len("".join(words)),
+        n_symbols,
+        len(lines) - len(set(lines)),
+        len(repeated),
+        sum(not word.strip(string.punctuation) for word in words),
+        sum(word == following for word, following in pairwise(words)),
+    )
 
 
 def test_the_shared_documents(spark):
@@ -32,7 +43,7 @@ def test_the_shared_documents(spark):
 
 def test_counts_on_odd_rows(spark):
     draw = random.Random(7)
-    pieces = ["a ", "a ", "a\n", "A ", "😀#\x0b", "\n", "\xa0 "]
+    pieces = ["a ", "a ", "a\n", "A ", "😀#\x0b", "\n", "\xa0 ", "| ", "-", " "]
     texts = ["".join(draw.choices(pieces, k=3 * n)) for n in range(60)]
     texts += [None, "a " * 5, "a " * 6, prose(1, 60_000) + "\n" + prose(1, 7), "x " * 60_000]
     rows = [*enumerate(texts), (None, texts[9]), (None, texts[9])]
@@ -41,6 +52,18 @@ def test_counts_on_odd_rows(spark):
     assert rows_of(judged, "doc_id", *COUNTS) == expected
 
 
+def test_menus_and_echoes_fail_only_above_their_limits(spark):
+    words = prose(1, 40).split()
+    cases = [
+        (" - ".join(words), ["bare_marks"]),
+        (" ".join(words[:8]) + " - ...", []),
+        (" ".join(f"{word} {word}" for word in words), ["echoes"]),
+        (" ".join(sorted(words[:7] + words[:3])), []),
+    ]
+    judged = judge_quality(documents(spark, enumerate(text for text, _ in cases)))
+    assert rows_of(judged, "doc_id", "failed_rules") == list(enumerate(f for _, f in cases))
+
+
 def test_only_much_evidence_condemns_a_host(spark):
     failures = {f"fine{n}": (n % 3 + 1, 20) for n in range(20)}
     failures |= {"spam": (45, 50), "small": (2, 3), None: (9, 10)}
