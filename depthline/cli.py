@@ -11,16 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from depthline.config import (
     DEFAULT_FEATURES_PATH,
     DEFAULT_MODEL_PATH,
+    DEFAULT_PURGE_MODELS_PATH,
     MINUTE_FEATURES,
     FeatureConfig,
     ModelConfig,
 )
-from depthline.jobs import analysis, etl, forecasting, training
+from depthline.jobs import analysis, etl, forecasting, purging, training
 from depthline.jobs.daily import DEFAULT_SHARDS, DailyFeatureTable
+from depthline.operators.backtest import backtest
 from depthline.session import build_session
 from depthline.sources import storage
 from depthline.sources.snapshots import load_bars, load_snapshots
-from depthline.sources.tables import write_table
+from depthline.sources.tables import read_parquet, write_table
 from depthline.streaming.bar_feed import BATCH_BYTES, LiveForecasts, read_feed
 from depthline.streaming.job import LiveJob
 from depthline.streaming.landing import CaptureIngest
@@ -29,7 +31,11 @@ from depthline.streaming.ordering import FeedPolicy
 log = logging.getLogger(__name__)
 
 ROWS_SHOWN = 50
-DEFAULT_PATHS = {"features": DEFAULT_FEATURES_PATH, "model": DEFAULT_MODEL_PATH}
+DEFAULT_PATHS = {
+    "features": DEFAULT_FEATURES_PATH,
+    "model": DEFAULT_MODEL_PATH,
+    "models": DEFAULT_PURGE_MODELS_PATH,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -83,6 +89,18 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
     _deliver(run.forecasts, args)
 
 
+def _purge(spark: SparkSession, args: Namespace) -> None:
+    """Compare models fitted with and without a gap of one label horizon before the test bars."""
+    config = _config(ModelConfig, args)
+    _deliver(purging.compare_purging(spark, args.features, args.models, config).bars, args)
+
+
+def _backtest(spark: SparkSession, args: Namespace) -> None:
+    """Trade the confident signals of a prediction log, one position at a time."""
+    scores, bars = read_parquet(spark, args.input), load_bars(spark, args.features)
+    _deliver(backtest(scores, bars, args.threshold, args.horizon), args)
+
+
 def _study(spark: SparkSession, args: Namespace) -> None:
     """Relate imbalance to later returns."""
     _deliver(analysis.study_imbalance(spark, args.features), args)
@@ -150,6 +168,8 @@ def _parser() -> ArgumentParser:
     command(_score, "features model output", _threshold_option)
     command(_evaluate, "features model", _output_option)
     command(_forecast, "input features model", _feature_options, _model_options, _output_option)
+    command(_purge, "features models", _model_options, _output_option)
+    command(_backtest, "input features", _trade_options, _output_option)
     command(_study, "features", _output_option)
     command(_panels, "features output")
     command(_extend, "input table", _daily_options).add_argument(
@@ -185,6 +205,12 @@ def _threshold_option(parser: ArgumentParser) -> None:
     parser.add_argument("--threshold", type=float, help="confidence gate, if not the model's own")
 
 
+def _trade_options(parser: ArgumentParser) -> None:
+    gate, horizon = ModelConfig.confidence_threshold, ModelConfig.target_horizon_min
+    parser.add_argument("--threshold", type=float, default=gate, help="confidence gate")
+    parser.add_argument("--horizon", type=int, default=horizon, help="bars a position is held")
+
+
 def _output_option(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="write the result as Parquet instead of showing its top")
 
@@ -223,7 +249,7 @@ def _daily_table(spark: SparkSession, args: Namespace) -> DailyFeatureTable:
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
-        inputs = [vars(args)[name] for name in ("input", "features", "model") if name in args]
+        inputs = [vars(args)[name] for name in ("input", *DEFAULT_PATHS) if name in args]
         storage.require_separate(result.sparkSession, inputs, args.output)
         write_table(result, args.output)
     else:

@@ -10,6 +10,7 @@ Interval = str | timedelta
 
 # Where jobs and commands look when they are given no path, relative to the working folder.
 DEFAULT_FEATURES_PATH, DEFAULT_MODEL_PATH = "data/features", "models/direction"
+DEFAULT_PURGE_MODELS_PATH = "models/purge-comparison"
 
 
 def interval_micros(interval: Interval) -> int:

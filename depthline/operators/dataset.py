@@ -21,8 +21,10 @@ from depthline.functions.direction import (
 )
 from depthline.operators.checks import require_columns
 from depthline.operators.cleaning import tidy_bars
+from depthline.operators.joins import attach
 from depthline.operators.series import latest_bars, number_rows, with_day, with_offsets
 from depthline.schema import BAR_KEY, CLASSES, DAY, SYMBOL, TIME, lag_name, return_name
+from depthline.sources.workspace import stage
 
 
 def with_returns(bars: DataFrame, horizons: Sequence[int], keep: Iterable[str] = ()) -> DataFrame:
@@ -88,6 +90,17 @@ def split_by_time(matrix: DataFrame, test_size: float, usable: Column | None = N
     return numbered.withColumn("split", split).drop(DAY, "position", "series_length")
 
 
+def gap_starts(bars: DataFrame, test: DataFrame, horizon: int) -> DataFrame:
+    """Per instrument: `gap_start`, the first of the `horizon` bars before its first `test` bar.
+
+    The labels of those bars look into the test period.
+    """
+    firsts = stage(test.groupBy(SYMBOL).agg(F.min(TIME).alias("test_start")), "test-starts")
+    placed = attach(bars.select(*BAR_KEY), firsts, [SYMBOL], TIME)
+    gaps = latest_bars(placed.where(F.col(TIME) < F.col("test_start")), horizon)
+    return gaps.groupBy(SYMBOL).agg(F.min(TIME).alias("gap_start"))
+
+
 def class_counts(labelled: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per key and target that occurs: `n_bars`, beside the key's `n_labelled` and `n_classes`."""
     counts = [

@@ -100,3 +100,15 @@ SNAPSHOT_TRAINING_SET = f"""
 SELECT symbol, system_time, {INPUTS}, target
 FROM {with_inputs_and_target(feature_bars(KEPT_SNAPSHOTS))}
 WHERE target IS NOT NULL AND {HAS_ALL_INPUTS}"""
+
+PURGED_SPLIT = f"""
+WITH usable AS (
+    SELECT symbol, system_time, target, position,
+        row_number() OVER (PARTITION BY symbol ORDER BY position)
+            > floor(8e-1 * count(*) OVER (PARTITION BY symbol)) AS is_test
+    FROM {LABELLED_BARS} WHERE target IS NOT NULL AND {HAS_ALL_INPUTS})
+SELECT symbol, system_time, target,
+    CASE WHEN is_test THEN 'test'
+        WHEN position + 5 < min(position) FILTER (is_test) OVER (PARTITION BY symbol) THEN 'train'
+        ELSE 'purged' END AS split
+FROM usable"""

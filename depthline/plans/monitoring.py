@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from depthline.config import ModelConfig
 from depthline.functions.direction import input_names
 from depthline.operators import evaluation, signals
+from depthline.operators.backtest import backtest
 from depthline.operators.cleaning import first_deliveries
 from depthline.operators.dataset import complete_inputs
 from depthline.operators.drift import input_drift
@@ -16,7 +17,7 @@ from depthline.sources.tables import read_table
 from depthline.sources.workspace import stage
 
 DEFAULTS = ModelConfig()
-THRESHOLD = DEFAULTS.confidence_threshold
+THRESHOLD, HORIZON = DEFAULTS.confidence_threshold, DEFAULTS.target_horizon_min
 
 
 def decode_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,14 @@ def signal_realised_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.realised_returns(_judged(spark, data_dir), [MODEL, SYMBOL], THRESHOLD)
 
 
+def backtest_gated_signals(
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, horizon: int = HORIZON
+) -> DataFrame:
+    """Each model's trades, one position per instrument at a time, with profit and drawdown."""
+    log, bars = (read_table(spark, data_dir, name) for name in ("prediction_log", "feature_bars"))
+    return backtest(log, bars, threshold, horizon)
+
+
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's stated confidence against how often it was right."""
     return evaluation.calibration(_judged(spark, data_dir), [MODEL])

@@ -1,7 +1,9 @@
 """The results of the queries in `plans.monitoring`, stated in DuckDB SQL."""
 
 from depthline.plans.common_sql import (
+    BARS,
     HAS_ALL_INPUTS,
+    IN_TIME_ORDER,
     INPUTS,
     LABELLED_BARS,
     UTC_DAY,
@@ -10,6 +12,7 @@ from depthline.plans.common_sql import (
     each,
     finite,
     first_deliveries,
+    forward_return,
     period_start,
     quantile,
     sorted_values,
@@ -32,6 +35,7 @@ _JUDGED = f"""(
     FROM {_PREDICTIONS} JOIN {LABELLED_BARS} USING (symbol, system_time) WHERE r IS NOT NULL)"""
 
 _METRICS = ("precision", "recall", "f1")
+_BY_ACCOUNT = "PARTITION BY model_name, symbol ORDER BY entry_time"
 
 
 def class_metrics(keys: str) -> str:
@@ -110,6 +114,27 @@ SELECT model_name, symbol, prediction AS signal, count(*) AS n_signals,
     avg(prediction * r * 1e4) AS mean_gain_bps, min(prediction * r * 1e4) + 0 AS worst_gain_bps
 FROM {_JUDGED} WHERE prediction <> 0 AND confidence >= 6e-1 GROUP BY ALL"""
 
+TRADES = f"""
+WITH RECURSIVE held AS (
+    SELECT symbol, system_time, lead(system_time, 5) OVER w AS exit_time, {forward_return(5)} AS r,
+        5000 * (spread + lead(spread, 5) OVER w) / nullif(mid_price, 0) AS cost_bps
+    FROM {BARS} WINDOW w AS ({IN_TIME_ORDER})),
+signals AS (
+    SELECT model_name, symbol, system_time AS entry_time, exit_time, prediction AS side,
+        10000 * side * r AS gross_bps, gross_bps - cost_bps AS net_bps
+    FROM {_PREDICTIONS} JOIN held USING (symbol, system_time)
+    WHERE side <> 0 AND confidence >= 6e-1 AND isfinite(net_bps)),
+linked AS MATERIALIZED (
+    SELECT s.*, n.entry_time AS next_entry FROM signals s ASOF LEFT JOIN signals n
+    ON s.model_name = n.model_name AND s.symbol = n.symbol AND s.exit_time <= n.entry_time),
+trades AS (
+    FROM linked QUALIFY entry_time = min(entry_time) OVER (PARTITION BY model_name, symbol)
+    UNION ALL
+    SELECT n.* FROM trades t JOIN linked n
+    ON t.model_name = n.model_name AND t.symbol = n.symbol AND t.next_entry = n.entry_time)
+SELECT *, greatest(max(equity_bps) OVER ({_BY_ACCOUNT}), 0) - equity_bps AS drawdown_bps
+FROM (SELECT * EXCLUDE (next_entry), sum(net_bps) OVER ({_BY_ACCOUNT}) AS equity_bps FROM trades)"""
+
 CALIBRATION = f"""
 SELECT model_name, prediction,
     least(greatest(floor(confidence * 10), 0), 9)::INTEGER AS confidence_bin, count(*) AS n_scores,
