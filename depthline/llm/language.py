@@ -40,13 +40,16 @@ _BLANK_NON_LETTERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in ran
 
 
 def fit_dictionaries(
-    labelled: DataFrame, excerpts: int = 128, excerpt_chars: int = 2048
+    labelled: DataFrame, excerpts: int = 128, excerpt_chars: int = 2048, max_languages: int = 256
 ) -> dict[str, bytes]:
     """One dictionary per `lang`, from at most `excerpts` excerpts of `excerpt_chars` of its `text`.
 
     Texts are dealt to that many slots by their hash and each slot keeps one, so copies count once,
     the choice does not depend on partitioning and a dominant language is reduced before the
     shuffle. Rows with a null language or without a letter teach nothing; no rows give no languages.
+
+    `max_languages` bounds what is collected and later broadcast. More labels than that, as when
+    `lang` holds free text, are a `ValueError`; none is ever left out.
     """
     text = or_empty("text")
     middle = F.greatest(((F.length(text) - excerpt_chars) / 2).cast("int"), F.lit(0)) + 1
@@ -59,8 +62,10 @@ def fit_dictionaries(
         F.min_by("excerpt", "draw")
     )
     vocabularies = defaultdict(Counter)
-    for lang, _, excerpt in chosen.collect():
+    for lang, _, excerpt in chosen.take(max_languages * excerpts + 1):
         vocabularies[lang].update(set(_letters(excerpt).split()))
+    if len(vocabularies) > max_languages:
+        raise ValueError(f"`lang` has more than {max_languages} values; raise max_languages")
     # The commonest words come last, where references to them are shortest.
     return {
         lang: b" ".join([b"", *sorted(counts, key=lambda word: (counts[word], word)), b""])

@@ -2,6 +2,8 @@
 
 import zlib
 
+import pytest
+
 from depthline.llm.language import fit_dictionaries, identify_languages
 from depthline.llm.queries import document_languages
 from tests.llm.support import documents, physical_plan, prose, rows_of, shared_table
@@ -49,6 +51,13 @@ def test_copies_and_unlabelled_rows_do_not_change_dictionaries(spark):
     assert fit_dictionaries(documents(spark, rows, "draw", "excerpt")) == two_languages(spark)
 
 
+def test_labels_beyond_the_bound_are_refused_and_never_left_out(spark):
+    docs = documents(spark, [(n, prose(n, 5), f"label {n % 4}") for n in range(80)])
+    assert len(fit_dictionaries(docs, excerpts=2, max_languages=4)) == 4
+    with pytest.raises(ValueError, match="more than 3 values"):
+        fit_dictionaries(docs, excerpts=2, max_languages=3)
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     assert fit_dictionaries(empty) == {}
