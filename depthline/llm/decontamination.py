@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from depthline.llm import wu_manber
 from depthline.llm.batches import expand_ranges, split_words, text_function
 from depthline.llm.expressions import ALPHANUMERIC_WORD, or_empty, with_fields
+from depthline.operators.joins import attach
 from depthline.sources.workspace import stage
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -34,10 +36,13 @@ def find_contamination(
     - `hit_spans`: the maximal runs of words inside occurrences, as `start` and exclusive `end`.
     - `item_ids`: the distinct items that occur, as sorted strings.
 
-    Documents are never shuffled. The benchmark is measured and broadcast in shares of about
-    `pass_bytes`, with one pass over the documents for each. A null text has no words on either
-    side, and an empty benchmark hits nothing. An item with a null id hits words but is not listed.
-    Every row is searched alone, so repeated rows and null ids stay as they are.
+    The benchmark is measured and broadcast in shares of about `pass_bytes`, with one pass over the
+    documents for each. Only hits are stored between passes, and the documents are shuffled, once,
+    only if those outgrow a broadcast.
+
+    A null text has no words on either side, and an empty benchmark hits nothing. An item with a
+    null id hits words but is not listed. A row's result depends on its text alone, so repeated
+    rows and null ids stay as they are.
     """
     if window < 1:
         raise ValueError(f"window must be at least 1, not {window}")
@@ -47,14 +52,40 @@ def find_contamination(
     n_passes = math.ceil(n_bytes / pass_bytes)
     share_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes))
 
-    spans, ids = F.array().cast(from_arrow_type(_SPANS)), F.array().cast("array<string>")
-    for share in range(n_passes):
-        if share:
-            docs = stage(docs, "searched-documents").rows
-            spans, ids = F.col("hit_spans"), F.col("item_ids")
-        search = _search_function(items.where(share_of == share), window)
-        docs = with_fields(docs, search(or_empty("text"), spans, ids))
-    return docs
+    *earlier, last = (items.where(share_of == share) for share in range(n_passes))
+    known = _no_hits().values()
+    if earlier:
+        docs, known = _with_hits(docs, earlier, window), map(F.col, _no_hits())
+    return with_fields(docs, _search_function(last, window)(or_empty("text"), *known))
+
+
+def _no_hits() -> dict[str, Column]:
+    return {
+        "hit_spans": F.array().cast(from_arrow_type(_SPANS)),
+        "item_ids": F.array().cast("array<string>"),
+    }
+
+
+def _with_hits(docs: DataFrame, shares: list[DataFrame], window: int) -> DataFrame:
+    """`docs` with the `hit_spans` and `item_ids` of all these shares, unsorted and unmerged."""
+    text, empty = or_empty("text"), _no_hits()
+    text_key = F.unhex(F.sha2(text, 256)).alias("text_key")
+
+    def hits_of(items: DataFrame) -> DataFrame:
+        findings = _search_function(items, window)(text, *empty.values())
+        found = with_fields(docs.select("text"), findings).where(F.size("hit_spans") > 0)
+        return stage(found.select(text_key, *empty).distinct(), "share-hits").rows
+
+    by_text = reduce(lambda a, b: a.union(b), map(hits_of, shares)).groupBy("text_key")
+    pooled = by_text.agg(*(F.flatten(F.collect_list(name)).alias(name) for name in empty))
+    n_bytes = F.avg(F.octet_length(F.to_json(F.struct(*empty))))
+    hits = stage(pooled, "pooled-hits", metrics={"bytes": n_bytes})
+
+    task = F.spark_partition_id().alias("task")
+    keyed = docs.drop(*empty).select(F.struct("*").alias("row"), text_key, task)
+    row_bytes = 128 + 2 * int(hits.metrics["bytes"] or 0)
+    joined = attach(keyed, hits, ["text_key"], "task", "left", row_bytes)
+    return joined.select("row.*", *(F.coalesce(name, empty[name]).alias(name) for name in empty))
 
 
 def _search_function(items: DataFrame, window: int) -> Callable[..., Column]:

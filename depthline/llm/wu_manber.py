@@ -10,15 +10,16 @@ from depthline.llm.batches import expand_ranges
 LANE = 256
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_PREFIX_SLOTS = 2**32
 
 
 class Tables(NamedTuple):
-    """Distinct patterns in order of their last block's hash, and the tables over that hash."""
+    """Distinct patterns in order of their `keys`, and the shift for each hash of a block."""
 
     patterns: np.ndarray
     block: int
     shift: np.ndarray
-    bucket_bounds: np.ndarray
+    keys: np.ndarray
 
 
 def build_tables(patterns: np.ndarray) -> tuple[Tables, np.ndarray]:
@@ -34,9 +35,9 @@ def build_tables(patterns: np.ndarray) -> tuple[Tables, np.ndarray]:
         slots = _block_slots(distinct.ravel(), row_starts + end, block, n_slots)
         shift[slots] = length - end
 
-    order = np.argsort(slots, kind="stable")
-    bounds = np.searchsorted(slots[order], np.arange(n_slots + 1)).astype(np.int32)
-    return Tables(distinct[order], block, shift, bounds), np.argsort(order)[numbers.ravel()]
+    keys = _bucket_keys(distinct.ravel(), row_starts, length - block, slots)
+    order = np.argsort(keys, kind="stable")
+    return Tables(distinct[order], block, shift, keys[order]), np.argsort(order)[numbers.ravel()]
 
 
 def search(tables: Tables, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,16 +60,28 @@ def search(tables: Tables, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def _confirm(
     tables: Tables, symbols: np.ndarray, starts: np.ndarray, slots: np.ndarray
 ) -> np.ndarray:
-    """Compare each window with the patterns of its suffix bucket, symbol by symbol."""
-    firsts = tables.bucket_bounds[slots]
-    sizes = tables.bucket_bounds[slots + 1] - firsts
+    """Compare each window, symbol by symbol, with the patterns of its bucket that share its key."""
+    length = tables.patterns.shape[1]
+    keys = _bucket_keys(symbols, starts, length - tables.block, slots)
+    firsts = np.searchsorted(tables.keys, keys)
+    sizes = np.searchsorted(tables.keys, keys, "right") - firsts
     starts, numbers = np.repeat(starts, sizes), expand_ranges(firsts, sizes)
-    for offset in range(tables.patterns.shape[1]):
+    for offset in range(length):
         same = symbols[starts + offset] == tables.patterns[numbers, offset]
         starts, numbers = starts[same], numbers[same]
     return np.stack([starts, numbers])
 
 
+def _bucket_keys(
+    symbols: np.ndarray, starts: np.ndarray, prefix: int, slots: np.ndarray
+) -> np.ndarray:
+    """Each window's suffix bucket, and within that a hash of the `prefix` symbols before it.
+
+    Thousands of patterns may end in one stock phrase, and a window need not be tried on them all.
+    """
+    return slots * _PREFIX_SLOTS + _block_slots(symbols, starts + prefix, prefix, _PREFIX_SLOTS)
+
+
 def _block_slots(symbols: np.ndarray, ends: np.ndarray, block: int, n_slots: int) -> np.ndarray:
     """The table slot of the `block` symbols before each of `ends`."""
     hashes = np.zeros(len(ends), np.uint64)

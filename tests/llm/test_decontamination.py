@@ -9,6 +9,7 @@ from depthline.llm import wu_manber
 from depthline.llm.decontamination import find_contamination
 from depthline.llm.queries import benchmark_overlap
 from depthline.llm.queries_sql import BENCHMARK_OVERLAP
+from depthline.operators import joins
 from tests.llm.support import alphanumeric_words, documents, in_any_order, prose, table
 from tests.support import assert_same_rows, data_dir, run_sql
 
@@ -43,13 +44,31 @@ def test_search_finds_every_occurrence(length, n_symbols):
     assert sorted(zip(*wu_manber.search(tables, symbols))) == expected
 
 
+def test_patterns_that_end_alike_are_told_apart_before_comparing():
+    patterns = np.column_stack([np.arange(70_000).reshape(-1, 7), np.full((10_000, 3), 7)])
+    tables, numbers = wu_manber.build_tables(patterns)
+    assert np.unique(tables.keys, return_counts=True)[1].max() <= 2
+    found = sorted(zip(*wu_manber.search(tables, patterns.ravel())))
+    assert found == list(zip(range(0, patterns.size, 10), numbers))
+
+
 def test_the_shared_documents(spark):
     folder = data_dir("sf0.01")
     assert_same_rows(benchmark_overlap(spark, folder), run_sql(BENCHMARK_OVERLAP, folder))
 
 
-@pytest.mark.parametrize("pass_bytes", [2**20, 250])
-def test_odd_rows_in_one_pass_and_in_several(spark, pass_bytes):
+def test_no_text_is_stored_between_passes(spark):
+    items = benchmark(spark, [(n, prose(n, 12)) for n in range(6)])
+    docs = documents(spark, [(n, prose(n % 30, 12)) for n in range(300)])
+    found = find_contamination(docs, items, pass_bytes=250)
+    stored = spark.read.parquet(*found.inputFiles())
+    assert "text" not in stored.columns and 0 < stored.count() <= 6
+    assert found.where("size(item_ids) = 1").count() == 60
+
+
+@pytest.mark.parametrize("pass_bytes, broadcast_bytes", [(2**20, 2**20), (250, 2**20), (250, 1)])
+def test_odd_rows_in_one_pass_and_in_several(spark, monkeypatch, pass_bytes, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     draw = random.Random(9)
 
     def babble(n_words):
@@ -59,7 +78,7 @@ def test_odd_rows_in_one_pass_and_in_several(spark, pass_bytes):
     items += [(20, None), (21, "?"), (None, "lone"), (5, "two words"), (30, "two words"), items[0]]
     texts = [*map(babble, range(40)), None, "two", "words", "lone", prose(1, 40_000) + " two words"]
     rows = [*enumerate(texts), (None, texts[30]), (None, texts[30])]
-    docs = documents(spark, rows, "hit_spans", "item_ids")
+    docs = documents(spark, rows, "hit_spans", "item_ids", "text_key", "task", "row", "_salt")
     found = [
         (r.doc_id, r.n_words, [at for s in r.hit_spans for at in range(s.start, s.end)], r.item_ids)
         for r in find_contamination(docs, benchmark(spark, items), 5, pass_bytes).collect()
@@ -68,6 +87,8 @@ def test_odd_rows_in_one_pass_and_in_several(spark, pass_bytes):
 
 
 def test_empty_tables(spark):
-    assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).count() == 0
+    empty, items = documents(spark, []), benchmark(spark, [(1, "a")])
+    assert find_contamination(empty, items).count() == 0
+    assert find_contamination(empty, items, pass_bytes=10).count() == 0
     row = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])).first()
     assert (row.n_words, row.hit_spans, row.item_ids) == (2, [], [])
