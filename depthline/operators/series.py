@@ -167,19 +167,21 @@ def _pad_days(bars: DataFrame, before: int, after: int) -> DataFrame:
         .groupBy(SYMBOL, DAY)
         .agg(
             F.min(TIME).alias("_host"),
+            F.count("*").alias("n_bars"),
             F.sort_array(F.collect_list(F.when(F.col("_near_start"), bar))).alias("head"),
             F.sort_array(F.collect_list(F.when(F.col("_near_end"), bar))).alias("tail"),
         )
+        .withColumn("n_so_far", F.sum("n_bars").over(Window.partitionBy(SYMBOL).orderBy(DAY)))
     )
 
-    # Every day in the summary has a bar, so k neighbouring days hold the k nearest bars.
-    by_day = Window.partitionBy(SYMBOL).orderBy(DAY)
+    # A frame spans the bars wanted and one day's summary, however many days those are spread over.
+    by_bars, per_day = Window.partitionBy(SYMBOL).orderBy("n_so_far"), before + after
     sides = []
     if before:
-        tails = F.flatten(F.collect_list("tail").over(by_day.rowsBetween(-before, -1)))
+        tails = F.flatten(F.collect_list("tail").over(by_bars.rangeBetween(-before - per_day, -1)))
         sides.append(F.slice(F.reverse(tails), 1, before))
     if after:
-        heads = F.flatten(F.collect_list("head").over(by_day.rowsBetween(1, after)))
+        heads = F.flatten(F.collect_list("head").over(by_bars.rangeBetween(1, after + per_day)))
         sides.append(F.slice(heads, 1, after))
     padding = edges.select(SYMBOL, DAY, "_host", F.concat(*sides).alias("_padding"))
 

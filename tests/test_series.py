@@ -49,6 +49,21 @@ def test_offsets_equal_a_plain_window(spark, steps, back, ahead):
     assert_same_rows(actual.drop("utc_day"), expected)
 
 
+@pytest.mark.parametrize("back, ahead", [(30, 0), (0, 30), (24, 25), (100, 1), (1, 100)])
+def test_long_offsets_reach_over_full_and_sparse_days(spark, back, ahead):
+    hourly, daily = [(60, 0)] * 130, [(1440, 0)] * 28
+    rows = series(spark, hourly + daily + [(1, 0)] * 300 + daily + hourly)
+    rows = rows.withColumn("id", F.unix_seconds("system_time"))
+    lags, leads = ([k] if k else [] for k in (back, ahead))
+    whole = Window.partitionBy("symbol").orderBy("system_time")
+    expected = rows.select(
+        "*",
+        *(F.lag("id", k).over(whole).alias(f"id_lag_{k}") for k in lags),
+        *(F.lead("id", k).over(whole).alias(f"id_lead_{k}") for k in leads),
+    )
+    assert_same_rows(with_offsets(rows, {"id": lags}, {"id": leads}).drop("utc_day"), expected)
+
+
 @few_examples
 @given(steps=gaps_and_values)
 def test_runs_equal_a_plain_scan(spark, steps):
